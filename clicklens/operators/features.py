@@ -156,5 +156,6 @@ def feature_table(train: DataFrame, test: DataFrame, rates: bool = True, statist
     if composites:
         out = composite_features(out, ["log", S.GROUP])
         features += S.composite_features()
-    keys = ["log", S.GROUP, S.ITEM, S.LABEL]
+    # The shown position is no feature, but pairwise weights need the shown order.
+    keys = ["log", S.GROUP, S.ITEM, S.LABEL, "position"]
     return out.select(*keys, *features)

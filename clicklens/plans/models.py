@@ -198,3 +198,184 @@ def resume_from_state(spark: SparkSession, splits: str, state: str, folder: str,
     """Finish training from stored splits and state, then rank the stored test split."""
     fitted, te, _ = _boost_from_splits(spark, splits, state, params)
     return _rank_and_write(spark, score_test(fitted, te), folder, "boost_tree")
+
+
+# ---------------------------------------------------------------- stored models
+
+
+def stored_ensemble_example(spark: SparkSession):
+    """A three-tree ensemble of single splits, in the stored node-table form.
+
+    Tree 1 (weight 1): 0.5 if prop_location_score2 > 0.1, else -0.5, NULL to the else side.
+    Tree 2 (weight 0.5): 0.2 if price_usd <= 120, else -0.1.
+    Tree 3 (weight 1): 0.3 if promotion_flag = 1, else 0.
+    """
+    from clicklens.operators import trees as TR
+    rows = [
+        (0, 0, False, "prop_location_score2", 0.1, 1, 2, 0.0, True), (0, 1, True, None, None, None, None, -0.5, True),
+        (0, 2, True, None, None, None, None, 0.5, True),
+        (1, 0, False, "price_usd", 120.0, 1, 2, 0.0, False), (1, 1, True, None, None, None, None, 0.2, True),
+        (1, 2, True, None, None, None, None, -0.1, True),
+        (2, 0, False, "promotion_flag", 0.5, 1, 2, 0.0, True), (2, 1, True, None, None, None, None, 0.0, True),
+        (2, 2, True, None, None, None, None, 0.3, True),
+    ]
+    return (spark.createDataFrame(rows, TR.NODE_SCHEMA),
+            spark.createDataFrame([(0, 1.0), (1, 0.5), (2, 1.0)], TR.WEIGHT_SCHEMA))
+
+
+def score_stored_ensemble(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Score rows with the ensemble stored at ``path`` (nodes and weights tables)."""
+    from clicklens.operators import trees as TR
+    trees, weights = TR.from_tables(spark.read.parquet(os.path.join(path, "nodes")),
+                                    spark.read.parquet(os.path.join(path, "weights")))
+    return TR.score_ensemble(rows, trees, weights)
+
+
+def score_boosted_ranker(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every test impression with a stored tree ensemble (the example one by default)."""
+    if model_path is None:
+        model_path = os.path.join(run_folder(spark, "score_boosted_ranker"), "ensemble")
+        nodes, weights = stored_ensemble_example(spark)
+        nodes.write.mode("overwrite").parquet(os.path.join(model_path, "nodes"))
+        weights.write.mode("overwrite").parquet(os.path.join(model_path, "weights"))
+    test = read_test(spark, data_dir)
+    return score_stored_ensemble(spark, test, model_path).select(S.GROUP, S.ITEM, "price_usd", "score")
+
+
+SCORE_BOOSTED_RANKER_SQL = """
+SELECT srch_id, prop_id, price_usd,
+       1.0 * CASE WHEN prop_location_score2 > 0.1 THEN 0.5 ELSE -0.5 END
+       + 0.5 * CASE WHEN price_usd <= 120 THEN 0.2 ELSE -0.1 END
+       + 1.0 * CASE WHEN promotion_flag = 1 THEN 0.3 ELSE 0.0 END AS score
+FROM test_impressions
+"""
+
+
+def stored_network_example(spark: SparkSession):
+    """A 3-2-1 network in the stored layer-table form.
+
+    h1 = max(0, 0.5 x1 - 0.2 x2 + 1.0 x3 - 0.5); h2 = max(0, -0.3 x1 + 0.4 x2 + 0.1);
+    score = 1.5 h1 - 2.0 h2 + 0.25, with x1 = prop_starrating, x2 = prop_location_score1,
+    x3 = promotion_flag.
+    """
+    import numpy as np
+    from clicklens.operators.neural import NetworkModel
+    layers = [{"W": np.array([[0.5, -0.2, 1.0], [-0.3, 0.4, 0.0]]), "b": np.array([-0.5, 0.1]), "act": "relu"},
+              {"W": np.array([[1.5, -2.0]]), "b": np.array([0.25]), "act": "linear"}]
+    return NetworkModel(["prop_starrating", "prop_location_score1", "promotion_flag"], layers)
+
+
+def score_network(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every test impression with stored network weights (the example ones by default)."""
+    from clicklens.operators.neural import NetworkModel
+    if model_path is None:
+        model_path = os.path.join(run_folder(spark, "score_network"), "network")
+        stored_network_example(spark).save(spark, model_path)
+    model = NetworkModel.load(spark, model_path)
+    return model.score(read_test(spark, data_dir)).select(S.GROUP, S.ITEM, "score")
+
+
+SCORE_NETWORK_SQL = """
+SELECT srch_id, prop_id,
+       1.5 * greatest(0.0, 0.5 * prop_starrating - 0.2 * prop_location_score1 + 1.0 * promotion_flag - 0.5)
+       - 2.0 * greatest(0.0, -0.3 * prop_starrating + 0.4 * prop_location_score1 + 0.1) + 0.25 AS score
+FROM test_impressions
+"""
+
+
+# ---------------------------------------------------------------- neural rankers
+
+
+def _standardized(spark: SparkSession, parts: dict[str, DataFrame], features: list[str], stats_path: str):
+    pooled = None
+    for df in parts.values():
+        sel = df.select(*features)
+        pooled = sel if pooled is None else pooled.unionByName(sel)
+    D.fit_standardizer(pooled, features).write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
+    return {k: D.apply_standardizer(df, stats, features) for k, df in parts.items()}
+
+
+def _neural(spark: SparkSession, data_dir: str, name: str, params, features: list[str] | None = None):
+    from clicklens.operators.neural import NetworkModel, fit_network
+    folder = run_folder(spark, name)
+    tr, va, te = default_splits(spark, data_dir)
+    feats = features or S.default_features()
+    z = _standardized(spark, {"train": tr, "validation": va, "test": te}, feats, os.path.join(folder, "scaling"))
+    model = fit_network(spark, z["train"], feats, params, PARTITIONS)
+    model.save(spark, os.path.join(folder, "model"))
+    reloaded = NetworkModel.load(spark, os.path.join(folder, "model"))
+    return reloaded, z, folder
+
+
+def _per_item(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(S.GROUP, S.ITEM).agg(F.max("score").alias("score"))
+
+
+def fit_ranknet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RankNet: one hidden layer of 100 ReLU units, all unequal-label pairs, Adam, one epoch."""
+    from clicklens.operators.neural import NetworkParams
+    model, z, _ = _neural(spark, data_dir, "fit_ranknet", NetworkParams(hidden=(100,), activations=("relu",), epochs=1))
+    return _per_item(model.score(z["test"]))
+
+
+LAMBDARANK_NETWORK = dict(hidden=(128, 256), activations=("relu", "relu"), epochs=5, lambda_weights=True)
+
+
+def fit_lambdarank_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LambdaRank network: hidden layers 128 and 256, ReLU, Adam, five epochs, NDCG-weighted pairs."""
+    from clicklens.operators.neural import NetworkParams
+    model, z, _ = _neural(spark, data_dir, "fit_lambdarank_network", NetworkParams(**LAMBDARANK_NETWORK))
+    return _per_item(model.score(z["test"]))
+
+
+def train_neural_ranker_job(spark: SparkSession, data_dir: str, seed: int = SEED, model: str = "lambdarank") -> DataFrame:
+    """The alternative job: 69 standardized features, the LambdaRank network, the ranking file.
+
+    Scaling statistics (fitted on train, validation and test together) are
+    stored for reuse; validation NDCG@5 is reported beside the ranking.
+    """
+    from clicklens.operators.neural import NetworkParams, fit_network
+    from clicklens.sources.store import read_splits
+    _validate_job(model, 1)
+    params = NetworkParams(**LAMBDARANK_NETWORK, seed=seed)
+    params.validate()
+    folder = run_folder(spark, "train_neural_ranker_job")
+    splits = os.path.join(folder, "splits")
+    store_splits(spark, data_dir, splits, seed)
+    table, meta = read_splits(spark, splits)
+    feats = meta["features"]
+    parts = {s: table.where(F.col("split") == s) for s in ("train", "validation", "test")}
+    z = _standardized(spark, parts, feats, os.path.join(folder, "scaling"))
+    net = fit_network(spark, z["train"], feats, params, PARTITIONS)
+    net.save(spark, os.path.join(folder, "model"))
+    val = _per_item(net.score(z["validation"])).join(
+        z["validation"].groupBy(S.GROUP, S.ITEM).agg(F.max(S.LABEL).alias(S.LABEL)), [S.GROUP, S.ITEM])
+    v = R.mean_ndcg(R.group_dcg(val, [F.desc("score"), F.asc(S.ITEM)], k=5)).first()
+    write_json(spark, os.path.join(folder, "validation.json"), {"ndcg@5": v["mean_ndcg"], "searches": v["searches"]})
+    return _rank_and_write(spark, _per_item(net.score(z["test"])), folder, model)
+
+
+def sentinel_network_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration run: second cleaning recipe, one-epoch LambdaRank network on all labelled rows.
+
+    Inputs are z-scored before the network (prices reach the millions and
+    the hotel id is a feature). Scored and evaluated in sample; the in-sample
+    NDCG@5 is stored beside the scores.
+    """
+    from clicklens.operators.neural import NetworkParams, fit_network
+    from clicklens.sources.logs import read_train
+    folder = run_folder(spark, "sentinel_network_training_run")
+    raw = read_train(spark, data_dir)
+    cleaned = C.clean_sentinel(raw.withColumn("_pos", F.col("position"))).withColumn("_item", F.col(S.ITEM))
+    feats = [c for c in cleaned.columns if c not in (S.GROUP, S.LABEL, "_pos", "_item")]
+    z = _standardized(spark, {"all": cleaned}, feats, os.path.join(folder, "scaling"))["all"]
+    z = z.withColumn("position", F.col("_pos")).withColumn(S.ITEM + "_key", F.col("_item"))
+    params = NetworkParams(**{**LAMBDARANK_NETWORK, "epochs": 1})
+    net = fit_network(spark, z, feats, params, PARTITIONS,
+                      rank_order=[F.asc("position"), F.asc(S.ITEM + "_key")])
+    scored = _per_item(net.score(z).withColumn(S.ITEM, F.col(S.ITEM + "_key")))
+    labels = cleaned.groupBy(S.GROUP, S.ITEM).agg(F.max(S.LABEL).alias(S.LABEL))
+    ev = R.mean_ndcg(R.group_dcg(scored.join(labels, [S.GROUP, S.ITEM]), [F.desc("score"), F.asc(S.ITEM)], k=5)).first()
+    write_json(spark, os.path.join(folder, "in_sample.json"), {"ndcg@5": ev["mean_ndcg"]})
+    return scored

@@ -78,3 +78,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A stable folder for a job whose stored state is meant to be reused."""
     return os.path.join(shared_root(spark), job)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context).
+
+    Jobs that run Python inside tasks (Arrow-batched network training and
+    scoring) pickle functions by reference to this package. When the package
+    is not installed on the executors, a zip of it is added with
+    ``addPyFile``, which Spark distributes to every worker.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_clicklens_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="clicklens-pyfiles-"), "clicklens.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    sc._clicklens_shipped = True
