@@ -47,6 +47,8 @@ def _brackets(values: DataFrame, keys: list[str], targets: list[Target], width:
     m = len(targets)
     out = []
     for r in rows:
+        if r["_br"] is None:
+            continue
         n = int(r["_n"])
         br = list(r["_br"])
         out.append({**{k: r[k] for k in keys}, "_n": n,
@@ -74,7 +76,7 @@ def _search(values: DataFrame, keys: list[str], brackets: list[dict], m: int) ->
         rows.append(key + tuple(lo for lo, _ in uniq) + tuple(hi for _, hi in uniq))
     del spans
     br = spark.createDataFrame(rows, T.StructType(fields))
-    joined = values.join(F.broadcast(br), keys)
+    joined = values.join(F.broadcast(br), keys) if keys else values.crossJoin(F.broadcast(br))
     inside = None
     for j in range(width):
         c = (F.col("_v") >= F.col(f"_l{j}")) & (F.col("_v") <= F.col(f"_h{j}"))

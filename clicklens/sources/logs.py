@@ -58,8 +58,8 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType | None = N
 
 def read_csv_log(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read a CSV search log with a header; the text NULL, empty cells and NaN read as NULL."""
-    df = spark.read.csv(path, schema=declared, header=True, nullValue="NULL", nanValue="NaN",
-                        timestampNTZFormat="yyyy-MM-dd HH:mm:ss", enforceSchema=False)
+    df = (spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+          .csv(path, schema=declared, header=True, nullValue="NULL", nanValue="NaN", enforceSchema=False))
     return nan_to_null(df)
 
 

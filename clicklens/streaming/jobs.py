@@ -26,7 +26,7 @@ from clicklens.functions.columns import exp_gain, relevance
 from clicklens.operators.profile import month_label
 from clicklens.plans.tables import validate_log
 from clicklens.session import run_folder
-from clicklens.sources.keyed import KeyedTable, replace_by_key
+from clicklens.sources.keyed import KeyedTable, delta_merge, replace_by_key
 from clicklens.sources.logs import nan_to_null
 from clicklens.sources.store import write_json
 
@@ -105,13 +105,22 @@ def streaming_item_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_searches_stream(spark: SparkSession, source: StreamSource, folder: str) -> DataFrame:
-    """Searches per month: a search is counted once (its id is kept in state), in its own month."""
-    firsts = source.read(spark).select(S.GROUP, S.TIME).dropDuplicates([S.GROUP])
-    per = firsts.groupBy(F.year(S.TIME).alias("year"), F.month(S.TIME).alias("month")).agg(
-        F.count(F.lit(1)).alias("searches"))
-    out = os.path.join(folder, "monthly")
-    _overwrite_each_batch(per, out, os.path.join(folder, "checkpoint"))
-    res = spark.read.parquet(out)
+    """Searches per month, each search counted once in the month of its earliest time.
+
+    The streaming state keeps each search's earliest time; every batch moves
+    the searches it touched between month counts by exact deltas.
+    """
+    firsts = source.read(spark).groupBy(S.GROUP).agg(F.min(S.TIME).alias("_ts"))
+    searches = KeyedTable(spark, os.path.join(folder, "searches"), [S.GROUP], 16)
+    months = KeyedTable(spark, os.path.join(folder, "months"), ["year", "month"], 4)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(S.GROUP, F.year("_ts").alias("year"), F.month("_ts").alias("month"))
+        delta_merge(searches, rows, months, ["year", "month"], [], f"batch-{batch_id}")
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(update)
+         .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
+    res = months.read().where(F.col("searches") > 0)
     return res.select("year", "month", month_label(F.col("year"), F.col("month")).alias("label"), "searches")
 
 
@@ -191,9 +200,9 @@ def daily_quality_stream(spark: SparkSession, source: StreamSource, folder: str)
     """Per search day and ordering type: searches, clicks, bookings and mean NDCG@5 of the shown order.
 
     A search's rows are kept in state (a list no longer than its result
-    list); each batch recomputes the searches it touched, upserts them into a
-    per-search table bucketed by day, and rewrites the day rows of the days
-    touched. Late rows revise their own day.
+    list); each batch recomputes the searches it touched and moves their
+    contribution between (day, ordering) totals by exact deltas, so late rows
+    revise their own day.
     """
     rows = source.read(spark).withColumn(S.LABEL, relevance())
     per_search = rows.groupBy(S.GROUP).agg(
@@ -201,26 +210,21 @@ def daily_quality_stream(spark: SparkSession, source: StreamSource, folder: str)
                                 S.LABEL)).alias("items"),
         F.min(F.to_date(S.TIME)).alias("day"), F.max("random_bool").alias("random_bool"),
         F.count_if(F.col("click_bool") == 1).alias("clicks"), F.count_if(F.col("booking_bool") == 1).alias("bookings"))
-    def day_bucket():
-        return F.datediff(F.col("day"), F.lit("1970-01-01")).cast("int")
-    searches = KeyedTable(spark, os.path.join(folder, "searches"), [S.GROUP], bucket_expr=day_bucket)
-    days = KeyedTable(spark, os.path.join(folder, "days"), ["day", "random_bool"], bucket_expr=day_bucket)
+    searches = KeyedTable(spark, os.path.join(folder, "searches"), [S.GROUP], 16)
+    days = KeyedTable(spark, os.path.join(folder, "days"), ["day", "random_bool"], 16)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.select(S.GROUP, "day", "random_bool", "clicks", "bookings", list_ndcg(F.col("items")).alias("ndcg"))
-        if not searches.merge(scored, replace_by_key([S.GROUP]), batch_id=f"batch-{batch_id}"):
-            return
-        touched = [r[0] for r in scored.select("day").distinct().collect()]
-        current = searches.read().where(F.col("day").isin(touched))
-        agg = current.groupBy("day", "random_bool").agg(
-            F.count(F.lit(1)).alias("searches"), F.sum("clicks").alias("clicks"), F.sum("bookings").alias("bookings"),
-            F.avg("ndcg").alias("mean_ndcg"))
-        days.merge(agg, replace_by_key(["day", "random_bool"]), batch_id=f"batch-{batch_id}")
+        scored = batch.select(S.GROUP, "day", "random_bool", "clicks", "bookings",
+                              list_ndcg(F.col("items")).alias("ndcg_sum"))
+        delta_merge(searches, scored, days, ["day", "random_bool"], ["clicks", "bookings", "ndcg_sum"],
+                    f"batch-{batch_id}")
 
     _run(per_search.writeStream.outputMode("update").foreachBatch(update)
          .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
-    return days.read().select("day", F.col("random_bool").cast("int"), F.col("searches").cast("long"),
-                              F.col("clicks").cast("long"), F.col("bookings").cast("long"), "mean_ndcg")
+    res = days.read().where(F.col("searches") > 0)
+    return res.select("day", F.col("random_bool").cast("int"), F.col("searches").cast("long"),
+                      F.col("clicks").cast("long"), F.col("bookings").cast("long"),
+                      (F.col("ndcg_sum") / F.col("searches")).alias("mean_ndcg"))
 
 
 def daily_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
