@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ACCURACY = 10_000
+# Distinct values inside the brackets that may be brought to the driver; above
+# this, the brackets are narrowed by value histograms first.
+MAX_CANDIDATES = 200_000
+HISTOGRAM_BINS = 1_000
 # Order statistics are meant for reports over a bounded number of groups
 # (logs x columns); per-item medians use Spark's median, whose per-group
 # buffer is a value count.
@@ -87,6 +91,12 @@ def _search(values: DataFrame, keys: list[str], brackets: list[dict], m: int) ->
     agg = joined.groupBy(*keys, slot.alias("_s")).agg(
         F.count(F.lit(1)).alias("_c"),
         *[F.count_if(F.col("_v") < F.col(f"_l{j}")).alias(f"_b{j}") for j in range(width)])
+    agg = agg.persist()
+    if agg.where(F.col("_s").isNotNull()).count() > MAX_CANDIDATES:
+        below_rows = {tuple(r[k] for k in keys): [r[f"_b{j}"] for j in range(width)]
+                      for r in agg.groupBy(*keys).agg(*[F.sum(f"_b{j}").alias(f"_b{j}") for j in range(width)]).collect()}
+        agg.unpersist()
+        return _narrowed(joined, keys, per_group, slots, below_rows, m)
     got: dict = {}
     below_rows: dict = {}
     for r in agg.collect():
@@ -103,6 +113,7 @@ def _search(values: DataFrame, keys: list[str], brackets: list[dict], m: int) ->
         extra = below_rows.pop(("_in",) + key, [0] * width)
         base = below_rows.get(key, [0] * width)
         below_rows[key] = [a + e for a, e in zip(base, extra)]
+    agg.unpersist()
     results = []
     for key, b in per_group.items():
         vals = sorted(got.get(key, []))
@@ -126,6 +137,60 @@ def _search(values: DataFrame, keys: list[str], brackets: list[dict], m: int) ->
     return results
 
 
+def _narrowed(joined: DataFrame, keys: list[str], per_group: dict, slots: dict, below_rows: dict,
+              m: int) -> list[dict]:
+    """Find each target's value by splitting its bracket into equal-width value bins, pass by pass.
+
+    Each pass counts the values per bin (at most HISTOGRAM_BINS rows per
+    target reach the driver) and keeps the bin that holds the rank; values
+    are assigned to bins by one fixed formula, so the chain of chosen bins
+    defines the remaining set exactly. Once it holds few distinct values,
+    they are counted one by one.
+    """
+    results = []
+    for key, b in per_group.items():
+        key_cond = F.lit(True)
+        for k, v in zip(keys, key):
+            key_cond = key_cond & (F.col(k) == F.lit(v))
+        out = []
+        for i in range(m):
+            ix = b["_ix"][i]
+            if not 0 <= ix < b["_n"]:
+                out.append(None)
+                continue
+            j = slots[key].index((b["_lo"][i], b["_hi"][i]))
+            lo, hi = slots[key][j]
+            below = below_rows.get(key, [0] * len(slots[key]))[j]
+            cond = key_cond & (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi))
+            value = None
+            for _ in range(64):
+                sub = joined.where(cond)
+                stats = sub.agg(F.approx_count_distinct("_v").alias("d"), F.min("_v").alias("a"),
+                                F.max("_v").alias("z")).first()
+                if stats["d"] is None or stats["d"] <= MAX_CANDIDATES // 10 or stats["a"] == stats["z"]:
+                    run = below
+                    for r in sorted(sub.groupBy("_v").count().collect()):
+                        if run <= ix < run + r["count"]:
+                            value = r["_v"]
+                            break
+                        run += r["count"]
+                    break
+                a, z = stats["a"], stats["z"]
+                bin_ = F.least(F.floor((F.col("_v") - F.lit(a)) / F.lit(z - a) * HISTOGRAM_BINS),
+                               F.lit(HISTOGRAM_BINS - 1))
+                counts = sorted((r[0], r[1]) for r in sub.groupBy(bin_.alias("_bin")).count().collect())
+                run = below
+                for bn, c in counts:
+                    if run <= ix < run + c:
+                        below = run
+                        cond = cond & (bin_ == F.lit(bn))
+                        break
+                    run += c
+            out.append(value)
+        results.append({**{k: b[k] for k in keys}, "_n": b["_n"], "_vals": out, "_ix": b["_ix"]})
+    return results
+
+
 def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
                      targets: list[Target]) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values) and, per target, the value at its 0-based rank.

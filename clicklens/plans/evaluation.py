@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ SELECT srch_id,
        CASE WHEN (srch_id % 2 + ai % 2 + bi % 2) % 2 = 1 THEN ai ELSE bi END AS left_prop_id,
        CASE WHEN (srch_id % 2 + ai % 2 + bi % 2) % 2 = 1 THEN bi ELSE ai END AS right_prop_id,
        CAST(CASE WHEN (srch_id % 2 + ai % 2 + bi % 2) % 2 = 1 THEN 1 ELSE 0 END AS INTEGER) AS target,
-       1.0 AS weight
+       CAST(1.0 AS DOUBLE) AS weight
 FROM p
 """
 
@@ -157,7 +159,12 @@ def booking_rate_ranking(spark: SparkSession, data_dir: str, k: int = 5, out_fol
     train, test = read_logs(spark, data_dir)
     scored = apply_item_rates(_test_items(test), fit_item_rates(train)).select(S.GROUP, S.ITEM, "book_probability")
     ranked = R.rank_within_group(scored, "book_probability", k=k).withColumn("rank", F.col("rank").cast("int"))
-    write_ranking(ranked, out_folder or run_folder(spark, "rankings"), "booking_rate")
+    folder = out_folder or run_folder(spark, "rankings")
+    # Store the ranking once; the CSV file and the returned table both read it.
+    stored = os.path.join(folder, "booking_rate_top")
+    ranked.write.mode("overwrite").parquet(stored)
+    ranked = spark.read.parquet(stored)
+    write_ranking(ranked, folder, "booking_rate")
     return ranked
 
 

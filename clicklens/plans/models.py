@@ -136,6 +136,9 @@ def _validate_job(model: str, rounds: int) -> None:
 
 def _rank_and_write(spark: SparkSession, scored: DataFrame, folder: str, model: str) -> DataFrame:
     ranked = R.rank_within_group(scored, "score").withColumn("rank", F.col("rank").cast("int"))
+    stored = os.path.join(folder, "ranked")
+    ranked.select(S.GROUP, S.ITEM, "score", "rank").write.mode("overwrite").parquet(stored)
+    ranked = spark.read.parquet(stored)
     write_ranking(ranked, os.path.join(folder, "rankings"), model)
     return ranked.select(S.GROUP, S.ITEM, "rank")
 
@@ -244,9 +247,9 @@ def score_boosted_ranker(spark: SparkSession, data_dir: str, model_path: str | N
 
 SCORE_BOOSTED_RANKER_SQL = """
 SELECT srch_id, prop_id, price_usd,
-       1.0 * CASE WHEN prop_location_score2 > 0.1 THEN 0.5 ELSE -0.5 END
+       CAST(1.0 * CASE WHEN prop_location_score2 > 0.1 THEN 0.5 ELSE -0.5 END
        + 0.5 * CASE WHEN price_usd <= 120 THEN 0.2 ELSE -0.1 END
-       + 1.0 * CASE WHEN promotion_flag = 1 THEN 0.3 ELSE 0.0 END AS score
+       + 1.0 * CASE WHEN promotion_flag = 1 THEN 0.3 ELSE 0.0 END AS DOUBLE) AS score
 FROM test_impressions
 """
 

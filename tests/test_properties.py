@@ -124,3 +124,14 @@ def test_keyed_table_idempotent_and_order_free(spark, tmp_path):
     t.merge(spark.createDataFrame([(1, 5)], "k int, v int"), replace_by_key(["k"]), "x")
     t.merge(spark.createDataFrame([(1, 7)], "k int, v int"), replace_by_key(["k"]), "y")
     assert t.read().collect()[0]["v"] == 7
+
+
+def test_order_statistics_exact_when_brackets_hold_too_many_values(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ACCURACY", 10)
+    monkeypatch.setattr(Q, "MAX_CANDIDATES", 20)
+    monkeypatch.setattr(Q, "HISTOGRAM_BINS", 4)
+    rng = np.random.default_rng(9)
+    vals = np.concatenate([rng.normal(100, 30, 3000), np.full(500, 87.5)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    res = Q.interpolated_quantiles(df, [], "x", [0.25, 0.5, 0.97], ["a", "b", "c"]).first()
+    assert [res["a"], res["b"], res["c"]] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.97])))
