@@ -124,25 +124,31 @@ def fit_categorical_index(train: DataFrame, test: DataFrame, features: list[str]
     counts = (long(train, True).unionByName(long(test, False))
               .where(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.sum("_t").cast("long").alias("train_rows")))
-    w = Window.partitionBy("feature")
     w_code = Window.partitionBy("feature").orderBy(F.desc("train_rows"), F.asc("value"))
     seen = counts.where(F.col("train_rows") > 0)
     coded = seen.withColumn("code", (F.row_number().over(w_code) - 1).cast("int"))
     m = seen.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("_m"))
     unseen = counts.where(F.col("train_rows") == 0).join(m, "feature", "left").select(
         "feature", "value", "train_rows", F.coalesce("_m", F.lit(0)).alias("code"))
-    del w
     return coded.unionByName(unseen)
 
 
+BROADCAST_CODES = 1_000_000
+
+
 def apply_categorical_index(df: DataFrame, index: DataFrame, features: list[str], suffix: str = "") -> DataFrame:
-    """Replace each categorical feature by its code; unseen values get the shared code m."""
+    """Replace each categorical feature by its code; unseen values get the shared code m.
+
+    A feature's code table is broadcast when it has at most BROADCAST_CODES
+    values; a larger one is joined by a shuffle.
+    """
     out = df
     for f in features:
         fi = index.where(F.col("feature") == f)
         m = fi.where(F.col("train_rows") > 0).agg(F.count(F.lit(1)).cast("int").alias("_m"))
         codes = fi.where(F.col("train_rows") > 0).select(F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}"))
-        out = (out.join(F.broadcast(codes), F.col(f).cast("long") == F.col(f"_v_{f}"), "left")
+        small = codes.limit(BROADCAST_CODES + 1).count() <= BROADCAST_CODES
+        out = (out.join(F.broadcast(codes) if small else codes, F.col(f).cast("long") == F.col(f"_v_{f}"), "left")
                .crossJoin(F.broadcast(m.withColumnRenamed("_m", f"_m_{f}")))
                .withColumn(f + suffix, F.coalesce(F.col(f"_c_{f}"), F.col(f"_m_{f}")))
                .drop(f"_v_{f}", f"_c_{f}", f"_m_{f}"))

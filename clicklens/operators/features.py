@@ -44,7 +44,7 @@ def reciprocal_price_rank(df: DataFrame, group: list[str] | str = S.GROUP, price
 
 
 def composite_features(df: DataFrame, group: list[str] | str = S.GROUP) -> DataFrame:
-    """The five composite gaps, in the reference order."""
+    """The five composite gaps, in feature-table order."""
     out = rating_gaps(df)
     out = spend_gap(out)
     out = reciprocal_price_rank(out, group)
@@ -129,12 +129,12 @@ def item_rates(train: DataFrame, test: DataFrame, item: str = S.ITEM) -> DataFra
 
 def feature_table(train: DataFrame, test: DataFrame, rates: bool = True, statistics: bool = True,
                   composites: bool = True, positions: bool = False) -> DataFrame:
-    """The full feature table of both logs, tagged by ``log``, in the reference order.
+    """The full feature table of both logs, tagged by ``log``, in a fixed feature order.
 
     Labels, cleaning per log (date parts, price cap, fills), then optionally
     item rates from the labelled log, item statistics over both cleaned logs
     and the composite gaps on cleaned values (fills and the cap come first,
-    as in the reference). Position statistics are an extra group, off by
+    so fill values enter the statistics). Position statistics are an extra group, off by
     default.
     """
     from clicklens.functions.columns import relevance

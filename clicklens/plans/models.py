@@ -2,7 +2,7 @@
 
 Training rounds are Spark jobs over search-partitioned rows. ``ROUNDS`` is
 the number of boosting rounds the registered jobs run; the estimator's own
-default is the reference's 2,000 rounds (see BoostingParams).
+default is 2,000 rounds (see BoostingParams).
 """
 
 from __future__ import annotations

@@ -89,7 +89,7 @@ _IMPUTE_COLS = list(S.FILL_CONSTANTS) + S.FILL_MEAN_COLUMNS + S.COMPETITOR_COLUM
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill both logs' missing values with the reference constants and per-log column means."""
+    """Fill both logs' missing values with fixed constants and per-log column means."""
     train, test = read_logs(spark, data_dir)
     cols = [S.GROUP, S.ITEM] + _IMPUTE_COLS
     both = tagged_union(train.select(*cols), test.select(*cols))

@@ -124,3 +124,26 @@ def test_stored_ensemble_scores_the_example(spark):
     assert TR.score_ensemble(row, trees, w).first()["score"] == pytest.approx(0.6)
     null_row = spark.createDataFrame([(None, 100.0, 0)], "prop_location_score2 double, price_usd double, promotion_flag int")
     assert TR.score_ensemble(null_row, trees, w).first()["score"] == pytest.approx(-0.4)
+
+
+def test_vectorised_pairs_match_loops():
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(1, 9, 30)
+    groups = np.repeat(np.arange(30), sizes)
+    labels = rng.choice([0.0, 1.0, 5.0], len(groups))
+    ranks = np.concatenate([np.arange(1, n + 1) for n in sizes]).astype(float)
+    a, b, w = N._group_pairs(groups, labels, ranks, True)
+    got = sorted(zip(a.tolist(), b.tolist(), np.round(w, 12).tolist()))
+    want = []
+    start = 0
+    for n in sizes:
+        lab = labels[start:start + n]
+        gain = 2.0 ** lab - 1
+        disc = 1 / np.log2(ranks[start:start + n] + 1)
+        ideal = sum(g / np.log2(i + 2) for i, g in enumerate(sorted(gain, reverse=True)))
+        for i in range(n):
+            for j in range(n):
+                if lab[i] > lab[j]:
+                    want.append((start + i, start + j, round(abs((gain[i] - gain[j]) * (disc[i] - disc[j])) / ideal, 12)))
+        start += n
+    assert got == sorted(want)
