@@ -169,3 +169,29 @@ def complete_columns(df: DataFrame) -> list[tuple[str, int]]:
 def drop_incomplete_columns(df: DataFrame) -> DataFrame:
     """Keep only the columns that have no missing value."""
     return df.select(*[c for c, _ in complete_columns(df)])
+
+
+def filter_log(df: DataFrame, random_order: bool | None = None, clicked: bool | None = None,
+               booked: bool | None = None, group: int | None = None) -> DataFrame:
+    """Rows of one ordering type, outcome class or search; unset arguments do not filter.
+
+    Equality filters on stored columns, so they reach the Parquet scan as
+    pushed filters.
+    """
+    cond = F.lit(True)
+    if random_order is not None:
+        cond = cond & (F.col("random_bool") == (1 if random_order else 0))
+    if clicked is not None:
+        cond = cond & (F.col("click_bool") == (1 if clicked else 0))
+    if booked is not None:
+        cond = cond & (F.col("booking_bool") == (1 if booked else 0))
+    if group is not None:
+        cond = cond & (F.col(S.GROUP) == F.lit(group))
+    return df.where(cond)
+
+
+def drop_non_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Keep keys (and ``keep``) beside the feature columns; time, outcomes and the label are not features."""
+    keep = list(keep if keep is not None else [S.GROUP, S.ITEM])
+    non = set(S.NON_FEATURES) | {S.LABEL}
+    return df.select(*keep, *[c for c in df.columns if c not in non and c not in keep])

@@ -154,3 +154,18 @@ def test_correlation_constant_column_is_null(spark):
     assert res[("a", "a")] == pytest.approx(1.0) and res[("a", "c")] is None
     assert res[("a", "b")] == pytest.approx(res[("b", "a")]) and -1 <= res[("a", "b")] <= 1
     assert not math.isnan(res[("a", "b")])
+
+
+def test_filter_log_pushes_equality_filters(spark):
+    from conftest import data_dir
+    from clicklens.sources.logs import read_train
+    df = C.filter_log(read_train(spark, data_dir("sf0.001")), random_order=False, clicked=True)
+    assert df.where("random_bool <> 0 OR click_bool <> 1").count() == 0
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(random_bool,0)" in plan
+
+
+def test_drop_non_features_keeps_keys_and_features(spark):
+    df = spark.createDataFrame([(1, 2, 3, 0, 1, 5.0)], "srch_id long, prop_id long, position int, click_bool int, "
+                                                       "label int, price_usd double")
+    assert C.drop_non_features(df).columns == ["srch_id", "prop_id", "price_usd"]
