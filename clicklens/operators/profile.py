@@ -17,14 +17,25 @@ from clicklens.operators.quantiles import interpolated_quantiles
 
 
 def long_values(df: DataFrame, columns: list[str], keys: list[str] | None = None,
-                extra: list[str] | None = None) -> DataFrame:
-    """Unpivot ``columns`` to (keys..., column_name, value double); NULL values are kept."""
+                extra: list[str] | None = None, coded: bool = False) -> DataFrame:
+    """Unpivot ``columns`` to (keys..., column_name, value double); NULL values are kept.
+
+    With ``coded`` the column is named by its position (an int ``column_name``),
+    which keeps shuffled and cached rows small; ``name_column`` maps it back.
+    """
     keys = list(keys or [])
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    structs = [F.struct((F.lit(i) if coded else F.lit(c)).alias("column_name"), F.col(c).cast("double").alias("value"))
+               for i, c in enumerate(columns)]
     return df.select(*keys, *(extra or []), F.explode(F.array(*structs)).alias("_kv")).select(
         *keys, *(extra or []), "_kv.column_name", "_kv.value")
 
 
+def name_column(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace a positional ``column_name`` code by the column's name."""
+    names = F.array(*[F.lit(c) for c in columns])
+    return df.withColumn("column_name", F.element_at(names, F.col("column_name") + 1))
+
+
 def table_shape(df: DataFrame) -> tuple[int, int]:
     return df.count(), len(df.columns)
 
@@ -137,21 +148,32 @@ def flag_shares(df: DataFrame, flags: list[str] = S.SHARE_FLAGS) -> DataFrame:
         "s.flag", "s.share_true", (F.lit(1.0) - F.col("s.share_true")).alias("share_false"))
 
 
-def describe(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
-    """Exact summary per column: count, mean, sample std, min, interpolated quartiles, max."""
+def describe(df: DataFrame, columns: list[str], keys: list[str] | None = None,
+             columns_by_key: dict | None = None) -> DataFrame:
+    """Exact summary per column: count, mean, sample std, min, interpolated quartiles, max.
+
+    One pass computes the moments together with the quantile brackets, a
+    second finds the exact quartiles. ``columns_by_key`` limits, per value of
+    a single key, which columns get a row (a column with no value gets
+    count 0 and NULL statistics).
+    """
     keys = list(keys or [])
-    vals = long_values(df, columns, keys).where(F.col("value").isNotNull())
+    vals = long_values(df, columns, keys, coded=True).where(F.col("value").isNotNull())
     gk = keys + ["column_name"]
-    moments = vals.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = interpolated_quantiles(vals, gk, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    # Columns with no value at all still get a row, with count 0 and NULL statistics.
-    names = df.select(*keys).distinct() if keys else df.sparkSession.range(1).select()
-    grid = names.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")))
-    res = grid.join(moments, gk, "left").join(q.drop("n"), gk, "left")
-    return res.select(*gk, F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean",
-                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max")
+    q = name_column(interpolated_quantiles(vals, gk, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"],
+                                           moments=True), columns)
+    spark = df.sparkSession
+    if columns_by_key is not None:
+        grid = spark.createDataFrame([(k, c) for k, cols in columns_by_key.items() for c in cols],
+                                     f"{keys[0]} string, column_name string")
+    elif keys:
+        grid = df.select(*keys).distinct().crossJoin(
+            F.broadcast(spark.createDataFrame([(c,) for c in columns], "column_name string")))
+    else:
+        grid = spark.createDataFrame([(c,) for c in columns], "column_name string")
+    res = grid.join(q, gk, "left")
+    return res.select(*gk, F.coalesce("n", F.lit(0)).cast("long").alias("count"), "mean",
+                      F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,7 +1,12 @@
 """Exact order statistics and quantiles without collecting a column into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer. Here a first pass finds, per group and target rank, a narrow bracket
+buffer. Here one pass counts each (group, value) pair (map-side combined);
+the distinct count, minimum, maximum and moments of every group are read off
+that table. Groups with at most EXACT_DISTINCT distinct values are ranked
+exactly with a running sum over their distinct values, a window partition
+bounded by that count. Larger groups take the bracket path: a pass finds,
+per group and target rank, a narrow bracket
 of values with ``percentile_approx`` (rank error at most n / accuracy). The
 bracket table has one row per group; it is collected (its size is checked)
 and broadcast. A second pass counts the values below each bracket and keeps
@@ -26,6 +31,8 @@ ACCURACY = 10_000
 # this, the brackets are narrowed by value histograms first.
 MAX_CANDIDATES = 200_000
 HISTOGRAM_BINS = 1_000
+# Groups with at most this many distinct values are ranked from value counts.
+EXACT_DISTINCT = 200_000
 # Order statistics are meant for reports over a bounded number of groups
 # (logs x columns); per-item medians use Spark's median, whose per-group
 # buffer is a value count.
@@ -40,11 +47,14 @@ class Target:
     index: Callable[[int], int]
 
 
-def _brackets(values: DataFrame, keys: list[str], targets: list[Target], width: float) -> list[dict]:
+def _brackets(values: DataFrame, keys: list[str], targets: list[Target], width: float,
+              extra: dict | None = None) -> list[dict]:
     lo = [max(0.0, t.approx - width) for t in targets]
     hi = [min(1.0, t.approx + width) for t in targets]
+    extra = extra or {}
     rows = (values.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lo + hi, ACCURACY).alias("_br"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lo + hi, ACCURACY).alias("_br"),
+                 *[fn(F.col("_v")).alias(f"_x_{name}") for name, fn in extra.items()])
             .limit(MAX_GROUPS + 1).collect())
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"order_statistics is for at most {MAX_GROUPS} groups")
@@ -191,31 +201,106 @@ def _narrowed(joined: DataFrame, keys: list[str], per_group: dict, slots: dict,
     return results
 
 
+def _exact_by_counts(counts: DataFrame, keys: list[str], groups: list[dict], m: int) -> list[dict]:
+    from pyspark.sql import Window
+    spark = counts.sparkSession
+    key_fields = [f for f in counts.schema.fields if f.name in keys]
+    tschema = T.StructType(key_fields + [T.StructField("_t", T.IntegerType()), T.StructField("_ix", T.LongType())])
+    trows = [tuple(g[k] for k in keys) + (i, int(ix)) for g in groups for i, ix in enumerate(g["_ix"])
+             if 0 <= ix < g["_n"]]
+    if not trows:
+        return [{**{k: g[k] for k in keys}, "_n": g["_n"], "_vals": [None] * m, "_ix": g["_ix"]} for g in groups]
+    targets = F.broadcast(spark.createDataFrame(trows, tschema))
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_run", F.sum("_c").over(w))
+    joined = ranked.join(targets, keys) if keys else ranked.crossJoin(targets)
+    hits = joined.where((F.col("_run") - F.col("_c") <= F.col("_ix")) & (F.col("_ix") < F.col("_run")))
+    found = {}
+    for r in hits.select(*keys, "_t", "_v").collect():
+        found[(tuple(r[k] for k in keys), r["_t"])] = r["_v"]
+    out = []
+    for g in groups:
+        key = tuple(g[k] for k in keys)
+        out.append({**{k: g[k] for k in keys}, "_n": g["_n"], "_ix": g["_ix"],
+                    "_vals": [found.get((key, i)) for i in range(m)]})
+    return out
+
+
+def _restrict(values: DataFrame, keys: list[str], groups: list[dict], all_groups: int) -> DataFrame:
+    if len(groups) == all_groups or not keys:
+        return values
+    key_fields = [f for f in values.schema.fields if f.name in keys]
+    sel = values.sparkSession.createDataFrame([tuple(g[k] for k in keys) for g in groups], T.StructType(key_fields))
+    return values.join(F.broadcast(sel), keys, "left_semi")
+
+
+MOMENTS = ("mean", "std", "min", "max")
+
+
 def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
-                     targets: list[Target]) -> DataFrame:
+                     targets: list[Target], moments: bool = False) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values) and, per target, the value at its 0-based rank.
 
     Ties count: the value at rank i is the (i+1)-th smallest with repeats.
     A target rank outside 0..n-1 gives NULL. The result has one row per
-    group that has at least one value.
+    group that has at least one value. With ``moments`` it also has mean,
+    sample std (NULL below two values), min and max, from the same counts.
     """
     v = F.col(value) if isinstance(value, str) else value
     values = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     m = len(targets)
-    brackets = _brackets(values, keys, targets, 3.0 / ACCURACY)
-    results = _search(values, keys, brackets, m) if brackets else []
-    missed = [r for r in results if any(v is None and 0 <= ix < r["_n"] for v, ix in zip(r["_vals"], r["_ix"]))]
-    if missed:
-        miss_keys = {tuple(r[k] for k in keys) for r in missed}
-        wide = [{**b, "_lo": [float("-inf")] * m, "_hi": [float("inf")] * m} for b in brackets
-                if tuple(b[k] for k in keys) in miss_keys]
-        redo = {tuple(r[k] for k in keys): r for r in _search(values, keys, wide, m)}
-        results = [redo.get(tuple(r[k] for k in keys), r) for r in results]
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).persist()
+    rows = (counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.sum(F.col("_v") * F.col("_c")).alias("_s1")).limit(MAX_GROUPS + 1).collect())
+    if len(rows) > MAX_GROUPS:
+        counts.unpersist()
+        raise ValueError(f"order_statistics is for at most {MAX_GROUPS} groups")
+    groups = [{**{k: r[k] for k in keys}, "_n": int(r["_n"]), "_d": int(r["_d"]),
+               "_extra": {"min": r["_min"], "max": r["_max"], "mean": r["_s1"] / r["_n"]},
+               "_ix": [int(t.index(int(r["_n"]))) for t in targets]} for r in rows if r["_n"]]
+    if moments and groups:
+        key_fields = [f for f in values.schema.fields if f.name in keys]
+        means = values.sparkSession.createDataFrame(
+            [tuple(g[k] for k in keys) + (float(g["_extra"]["mean"]),) for g in groups],
+            T.StructType(key_fields + [T.StructField("_mean", T.DoubleType())]))
+        j = counts.join(F.broadcast(means), keys) if keys else counts.crossJoin(F.broadcast(means))
+        ss = {tuple(r[k] for k in keys): r["_ss"] for r in j.groupBy(*keys).agg(
+            F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) * (F.col("_v") - F.col("_mean"))).alias("_ss")).collect()}
+        for g in groups:
+            n = g["_n"]
+            g["_extra"]["std"] = (ss[tuple(g[k] for k in keys)] / (n - 1)) ** 0.5 if n >= 2 else None
+    small = [g for g in groups if g["_d"] <= EXACT_DISTINCT]
+    large = [g for g in groups if g["_d"] > EXACT_DISTINCT]
+    results = []
+    if small:
+        results += _exact_by_counts(_restrict(counts, keys, small, len(groups)), keys, small, m)
+    if large:
+        sub = _restrict(values, keys, large, len(groups))
+        brackets = _brackets(sub, keys, targets, 3.0 / ACCURACY)
+        found = _search(sub, keys, brackets, m) if brackets else []
+        missed = [r for r in found if any(x is None and 0 <= ix < r["_n"] for x, ix in zip(r["_vals"], r["_ix"]))]
+        if missed:
+            miss_keys = {tuple(r[k] for k in keys) for r in missed}
+            wide = [{**b, "_lo": [float("-inf")] * m, "_hi": [float("inf")] * m} for b in brackets
+                    if tuple(b[k] for k in keys) in miss_keys]
+            redo = {tuple(r[k] for k in keys): r for r in _search(sub, keys, wide, m)}
+            found = [redo.get(tuple(r[k] for k in keys), r) for r in found]
+        results += found
+    counts.unpersist()
     key_fields = [f for f in values.schema.fields if f.name in keys]
+    names = list(MOMENTS) if moments else []
     schema = T.StructType(key_fields + [T.StructField("n", T.LongType())] +
-                          [T.StructField(t.name, T.DoubleType()) for t in targets])
-    rows = [tuple(r[k] for k in keys) + (r["_n"],) + tuple(r["_vals"]) for r in results]
-    return df.sparkSession.createDataFrame(rows, schema)
+                          [T.StructField(t.name, T.DoubleType()) for t in targets] +
+                          [T.StructField(name, T.DoubleType()) for name in names])
+    extras = {tuple(g[k] for k in keys): g["_extra"] for g in groups}
+    out = []
+    for r in results:
+        key = tuple(r[k] for k in keys)
+        ex = extras[key]
+        out.append(key + (r["_n"],) + tuple(r["_vals"]) +
+                   tuple(None if ex[name] is None else float(ex[name]) for name in names))
+    return df.sparkSession.createDataFrame(out, schema)
 
 
 def quantile_targets(probs: list[float]) -> list[Target]:
@@ -229,13 +314,13 @@ def quantile_targets(probs: list[float]) -> list[Target]:
 
 
 def interpolated_quantiles(df: DataFrame, keys: list[str], value: str | Column,
-                           probs: list[float], names: list[str]) -> DataFrame:
+                           probs: list[float], names: list[str], moments: bool = False) -> DataFrame:
     """Per group: ``n`` and the quantiles at place p x (n - 1), interpolating linearly.
 
     This is the default of pandas, NumPy and Spark's ``percentile``.
     """
-    res = order_statistics(df, keys, value, quantile_targets(probs))
-    out = [F.col(k) for k in keys] + [F.col("n")]
+    res = order_statistics(df, keys, value, quantile_targets(probs), moments)
+    out = [F.col(k) for k in keys] + [F.col("n")] + [F.col(name) for name in (MOMENTS if moments else ())]
     for j, (p, name) in enumerate(zip(probs, names)):
         h = F.lit(p) * (F.col("n") - 1)
         frac = h - F.floor(h)

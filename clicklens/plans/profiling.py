@@ -203,11 +203,9 @@ FLAG_SHARES_SQL = union_all([
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, std, min, quartiles and max per column of each log."""
     train, test = read_logs(spark, data_dir)
-    parts = []
-    for log, df in (("train", train), ("test", test)):
-        cols = [c for c in df.columns if c != S.TIME]
-        parts.append(P.describe(df, cols).select(F.lit(log).alias("log"), "*"))
-    return parts[0].unionByName(parts[1])
+    by_log = {"train": [c for c in train.columns if c != S.TIME], "test": [c for c in test.columns if c != S.TIME]}
+    both = tagged_union(train, test)
+    return P.describe(both, by_log["train"], ["log"], by_log)
 
 
 def _summary_sql() -> str:

@@ -34,6 +34,7 @@ def test_interpolated_quantiles_match_numpy(spark, values):
 
 
 def test_order_statistics_exact_with_narrow_brackets(spark, monkeypatch):
+    monkeypatch.setattr(Q, "EXACT_DISTINCT", 0)
     # A tiny accuracy makes the first brackets wide of the mark for large n; results stay exact.
     monkeypatch.setattr(Q, "ACCURACY", 20)
     rng = np.random.default_rng(3)
@@ -127,6 +128,7 @@ def test_keyed_table_idempotent_and_order_free(spark, tmp_path):
 
 
 def test_order_statistics_exact_when_brackets_hold_too_many_values(spark, monkeypatch):
+    monkeypatch.setattr(Q, "EXACT_DISTINCT", 0)
     monkeypatch.setattr(Q, "ACCURACY", 10)
     monkeypatch.setattr(Q, "MAX_CANDIDATES", 20)
     monkeypatch.setattr(Q, "HISTOGRAM_BINS", 4)
@@ -135,3 +137,13 @@ def test_order_statistics_exact_when_brackets_hold_too_many_values(spark, monkey
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     res = Q.interpolated_quantiles(df, [], "x", [0.25, 0.5, 0.97], ["a", "b", "c"]).first()
     assert [res["a"], res["b"], res["c"]] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.97])))
+
+
+def test_order_statistics_bracket_path_matches_count_path(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.lognormal(2, 1, 4000), 2)
+    df = spark.createDataFrame([(float(v), int(i % 2)) for i, v in enumerate(vals)], "x double, g int")
+    exact = Q.interpolated_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], ["a", "b", "c"]).orderBy("g").collect()
+    monkeypatch.setattr(Q, "EXACT_DISTINCT", 0)
+    bracket = Q.interpolated_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], ["a", "b", "c"]).orderBy("g").collect()
+    assert [tuple(r) for r in exact] == [tuple(r) for r in bracket]
