@@ -40,9 +40,7 @@ def default_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> tupl
 
 def score_test(model: BoostedModel, test: DataFrame) -> DataFrame:
     """One score per distinct (search, hotel) of the test log; re-sent rows keep one version."""
-    from clicklens.operators.boosting import MISSING
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in model.features]
-    scored = model.score(test.select(S.GROUP, S.ITEM, *cols))
+    scored = model.score(model.prepare(test, [S.GROUP, S.ITEM]))
     return scored.groupBy(S.GROUP, S.ITEM).agg(F.max("score").alias("score"))
 
 
@@ -52,7 +50,8 @@ def _train(spark: SparkSession, data_dir: str, name: str, params: BoostingParams
     folder = run_folder(spark, name)
     tr, va, test = default_splits(spark, data_dir, params.seed)
     feats = features or S.default_features()
-    model = BoostedRanker(params, feats, os.path.join(folder, "state")).fit(spark, tr, va, PARTITIONS)
+    model = BoostedRanker(params, feats, os.path.join(folder, "state"), S.CATEGORICAL_FEATURES).fit(
+        spark, tr, va, PARTITIONS)
     model.save(spark, os.path.join(folder, "model"))
     return model, test, folder
 
@@ -151,7 +150,8 @@ def _boost_from_splits(spark: SparkSession, splits: str, state: str, params: Boo
     tr = table.where(F.col("split") == "train").drop("split")
     va = table.where(F.col("split") == "validation").drop("split")
     te = table.where(F.col("split") == "test").drop("split")
-    model = BoostedRanker(params, feats, state).fit(spark, tr, va, PARTITIONS, stop_after=stop_after)
+    model = BoostedRanker(params, feats, state, meta.get("categorical")).fit(spark, tr, va, PARTITIONS,
+                                                                              stop_after=stop_after)
     return model, te, feats
 
 
@@ -215,12 +215,15 @@ def stored_ensemble_example(spark: SparkSession):
     """
     from clicklens.operators import trees as TR
     rows = [
-        (0, 0, False, "prop_location_score2", 0.1, 1, 2, 0.0, True), (0, 1, True, None, None, None, None, -0.5, True),
-        (0, 2, True, None, None, None, None, 0.5, True),
-        (1, 0, False, "price_usd", 120.0, 1, 2, 0.0, False), (1, 1, True, None, None, None, None, 0.2, True),
-        (1, 2, True, None, None, None, None, -0.1, True),
-        (2, 0, False, "promotion_flag", 0.5, 1, 2, 0.0, True), (2, 1, True, None, None, None, None, 0.0, True),
-        (2, 2, True, None, None, None, None, 0.3, True),
+        (0, 0, False, "prop_location_score2", 0.1, 1, 2, 0.0, True, None),
+        (0, 1, True, None, None, None, None, -0.5, True, None),
+        (0, 2, True, None, None, None, None, 0.5, True, None),
+        (1, 0, False, "price_usd", 120.0, 1, 2, 0.0, False, None),
+        (1, 1, True, None, None, None, None, 0.2, True, None),
+        (1, 2, True, None, None, None, None, -0.1, True, None),
+        (2, 0, False, "promotion_flag", 0.5, 1, 2, 0.0, True, None),
+        (2, 1, True, None, None, None, None, 0.0, True, None),
+        (2, 2, True, None, None, None, None, 0.3, True, None),
     ]
     return (spark.createDataFrame(rows, TR.NODE_SCHEMA),
             spark.createDataFrame([(0, 1.0), (1, 0.5), (2, 1.0)], TR.WEIGHT_SCHEMA))

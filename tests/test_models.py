@@ -39,6 +39,34 @@ def test_boosted_ranker_beats_item_id_order_and_reloads(spark):
     assert sum(counts.values()) == internal
 
 
+def test_categorical_feature_splits_into_category_sets(spark, tmp_path):
+    # Made-up searches: hotels in sites 10 and 30 are booked, sites 20 and 40 never are, so one
+    # split must put {10, 30} on one side; no threshold on the site codes can do that. Site 50
+    # appears only in the scored rows and a NULL site is scored too.
+    from clicklens.operators.boosting import BoostedRanker
+    rows = []
+    for search in range(1, 41):
+        for item, site in enumerate((10, 20, 30, 40)):
+            rows.append((search, search * 10 + item, 5 if site in (10, 30) else 0, float(site), float(item % 2)))
+    df = spark.createDataFrame(rows, "srch_id int, prop_id int, label int, site_id double, noise double")
+    train, validation = df.where("srch_id <= 30"), df.where("srch_id > 30")
+    params = BoostingParams(rounds=1, dart=False, max_depth=1, min_instances=1, patience=None)
+    model = BoostedRanker(params, ["site_id", "noise"], str(tmp_path / "state"), ["site_id"]).fit(
+        spark, train, validation, partitions=4)
+    root = model.trees[0].nodes[0]
+    assert root["feature"] == "site_id" and root["categories"] is not None and root["threshold"] is None
+    assert {c["split"]: c["ndcg"] for c in model.curve} == {"train": 1.0, "validation": 1.0}
+    model.save(spark, str(tmp_path / "model"))
+    reloaded = BoostedModel.load(spark, str(tmp_path / "model"))
+    fresh = spark.createDataFrame([(1, 1, 10.0, 0.0), (1, 2, 20.0, 1.0), (1, 3, 30.0, 0.0), (1, 4, 40.0, 1.0),
+                                   (1, 5, 50.0, 0.0), (1, 6, None, 1.0)],
+                                  "srch_id int, prop_id int, site_id double, noise double")
+    for m in (model, reloaded):
+        got = {r["prop_id"]: r["score"] for r in m.score(m.prepare(fresh, ["srch_id", "prop_id"])).collect()}
+        assert got[1] == got[3] and got[2] == got[4] and got[1] > got[2]
+        assert got[5] == got[6]
+
+
 def test_resume_after_stop_gives_the_same_ranking(spark):
     folder = data_dir("sf0.001")
     resumed = M.resume_ranking_after_stop(spark, folder, rounds=3, stop_at=1)
