@@ -50,7 +50,7 @@ def test_categorical_feature_splits_into_category_sets(spark, tmp_path):
             rows.append((search, search * 10 + item, 5 if site in (10, 30) else 0, float(site), float(item % 2)))
     df = spark.createDataFrame(rows, "srch_id int, prop_id int, label int, site_id double, noise double")
     train, validation = df.where("srch_id <= 30"), df.where("srch_id > 30")
-    params = BoostingParams(rounds=1, dart=False, max_depth=1, min_instances=1, patience=None)
+    params = BoostingParams(rounds=1, dart=False, max_depth=1, min_instances=1, patience=None, min_category_rows=1)
     model = BoostedRanker(params, ["site_id", "noise"], str(tmp_path / "state"), ["site_id"]).fit(
         spark, train, validation, partitions=4)
     root = model.trees[0].nodes[0]
@@ -67,6 +67,19 @@ def test_categorical_feature_splits_into_category_sets(spark, tmp_path):
         assert got[5] == got[6]
 
 
+def test_rare_categories_share_the_unseen_code(spark):
+    from clicklens.operators import datasets as D
+    train = spark.createDataFrame([(1,), (1,), (1,), (2,), (5,), (5,)], "site_id int")
+    other = spark.createDataFrame([(3,), (1,)], "site_id int")
+    index = D.fit_categorical_index(train, other, ["site_id"], min_rows=2)
+    codes = {r["value"]: r["code"] for r in index.collect()}
+    assert codes == {1: 0, 5: 1, 2: 2, 3: 2}
+    rows = spark.createDataFrame([(1,), (2,), (3,), (4,), (5,), (None,)], "site_id int")
+    applied = D.apply_categorical_index(rows.withColumn("v", F.col("site_id")), index, ["site_id"], min_rows=2)
+    got = sorted((r["v"] is None, r["v"] or 0, r["site_id"]) for r in applied.collect())
+    assert [g[2] for g in got] == [0, 2, 2, 2, 1, 2]
+
+
 def test_resume_after_stop_gives_the_same_ranking(spark):
     folder = data_dir("sf0.001")
     resumed = M.resume_ranking_after_stop(spark, folder, rounds=3, stop_at=1)
