@@ -24,7 +24,14 @@ from clicklens.sources.store import write_json, write_ranking
 
 ROUNDS = 10
 SEED = 42
-PARTITIONS = 8
+
+
+def training_partitions(spark: SparkSession) -> int:
+    """Partitions of the search-partitioned training rows: the session's shuffle partition count.
+
+    Results of a seeded run are repeatable for a fixed count.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def default_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -51,7 +58,7 @@ def _train(spark: SparkSession, data_dir: str, name: str, params: BoostingParams
     tr, va, test = default_splits(spark, data_dir, params.seed)
     feats = features or S.default_features()
     model = BoostedRanker(params, feats, os.path.join(folder, "state"), S.CATEGORICAL_FEATURES).fit(
-        spark, tr, va, PARTITIONS)
+        spark, tr, va, training_partitions(spark))
     model.save(spark, os.path.join(folder, "model"))
     return model, test, folder
 
@@ -150,8 +157,8 @@ def _boost_from_splits(spark: SparkSession, splits: str, state: str, params: Boo
     tr = table.where(F.col("split") == "train").drop("split")
     va = table.where(F.col("split") == "validation").drop("split")
     te = table.where(F.col("split") == "test").drop("split")
-    model = BoostedRanker(params, feats, state, meta.get("categorical")).fit(spark, tr, va, PARTITIONS,
-                                                                              stop_after=stop_after)
+    ranker = BoostedRanker(params, feats, state, meta.get("categorical"))
+    model = ranker.fit(spark, tr, va, training_partitions(spark), stop_after=stop_after)
     return model, te, feats
 
 
@@ -308,7 +315,7 @@ def _neural(spark: SparkSession, data_dir: str, name: str, params, features: lis
     tr, va, te = default_splits(spark, data_dir)
     feats = features or S.default_features()
     z = _standardized(spark, {"train": tr, "validation": va, "test": te}, feats, os.path.join(folder, "scaling"))
-    model = fit_network(spark, z["train"], feats, params, PARTITIONS)
+    model = fit_network(spark, z["train"], feats, params, training_partitions(spark))
     model.save(spark, os.path.join(folder, "model"))
     reloaded = NetworkModel.load(spark, os.path.join(folder, "model"))
     return reloaded, z, folder
@@ -353,7 +360,7 @@ def train_neural_ranker_job(spark: SparkSession, data_dir: str, seed: int = SEED
     feats = meta["features"]
     parts = {s: table.where(F.col("split") == s) for s in ("train", "validation", "test")}
     z = _standardized(spark, parts, feats, os.path.join(folder, "scaling"))
-    net = fit_network(spark, z["train"], feats, params, PARTITIONS)
+    net = fit_network(spark, z["train"], feats, params, training_partitions(spark))
     net.save(spark, os.path.join(folder, "model"))
     val = _per_item(net.score(z["validation"])).join(
         z["validation"].groupBy(S.GROUP, S.ITEM).agg(F.max(S.LABEL).alias(S.LABEL)), [S.GROUP, S.ITEM])
@@ -378,7 +385,7 @@ def sentinel_network_training_run(spark: SparkSession, data_dir: str) -> DataFra
     z = _standardized(spark, {"all": cleaned}, feats, os.path.join(folder, "scaling"))["all"]
     z = z.withColumn("position", F.col("_pos")).withColumn(S.ITEM + "_key", F.col("_item"))
     params = NetworkParams(**{**LAMBDARANK_NETWORK, "epochs": 1})
-    net = fit_network(spark, z, feats, params, PARTITIONS,
+    net = fit_network(spark, z, feats, params, training_partitions(spark),
                       rank_order=[F.asc("position"), F.asc(S.ITEM + "_key")])
     scored = _per_item(net.score(z).withColumn(S.ITEM, F.col(S.ITEM + "_key")))
     labels = cleaned.groupBy(S.GROUP, S.ITEM).agg(F.max(S.LABEL).alias(S.LABEL))
