@@ -67,6 +67,17 @@ def test_categorical_feature_splits_into_category_sets(spark, tmp_path):
         assert got[5] == got[6]
 
 
+def test_boosted_ranker_scores_every_key_of_the_odd_tables(spark):
+    from clicklens.sources.logs import read_test
+    folder = data_dir("odd")
+    scored = M.fit_boosted_ranker(spark, folder, rounds=2)
+    keys = read_test(spark, folder).select("srch_id", "prop_id").distinct()
+    assert scored.columns == ["srch_id", "prop_id", "score"]
+    assert scored.count() == keys.count() == scored.select("srch_id", "prop_id").distinct().count()
+    assert scored.where(F.col("score").isNull() | F.isnan("score")).count() == 0
+    assert keys.join(scored, ["srch_id", "prop_id"], "left_anti").count() == 0
+
+
 def test_rare_categories_share_the_unseen_code(spark):
     from clicklens.operators import datasets as D
     train = spark.createDataFrame([(1,), (1,), (1,), (2,), (5,), (5,)], "site_id int")
