@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from clicklens.session import ensure_checkpoint_dir
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or is the centre of its component."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return not ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").take(1)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of ``links`` (columns ``a``, ``b``).
 
     Each round hangs the neighbours of every node under the smallest of them, first those above the node,
-    then those below it, until nothing changes. Every step is an aggregate with a partial sum per task and
+    then those below it, until every component is a star. Every step is an aggregate with a partial sum per task and
     a join that Spark can split, so one node may have any number of links.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        up = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        up = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = up.groupBy("a").agg(F.min("b").alias("low"))
         down = up.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").unionByName(low.toDF("a", "b"))
         links = down.distinct().checkpoint()
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
-            break
-        before = now
     return links.toDF("node", "component").unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
