@@ -141,7 +141,7 @@ def mixture(tally: dict[int, int], distinct: int, passes: int = 100) -> np.ndarr
         share = weights[where] * p
         share *= (n / share.sum(1))[:, None]
         weights = 1 + np.stack([np.bincount(where, share[:, k], TOP_BUCKET + 1) for k in range(3)], 1)
-        weights /= weights.sum(1, keepdims=True)
+        weights = weights / weights.sum(1, keepdims=True)
     weights[0] = [0, *(weights[0, 1:] / weights[0, 1:].sum())]
     return weights
 
