@@ -60,8 +60,8 @@ def key_overlap(train: DataFrame, test: DataFrame, columns: list[str]) -> DataFr
     marking membership, then by column.
     """
     def long(df, flag):
-        return long_values(df, columns).select("column_name", F.col("value").cast("long").alias("value"),
-                                               F.lit(flag).alias("_f"))
+        return (df.select(*[F.col(c).cast("long").alias(c) for c in columns])
+                .unpivot([], columns, "column_name", "value").withColumn("_f", F.lit(flag)))
     both = long(train, 1).unionByName(long(test, 2)).where(F.col("value").isNotNull())
     per_value = both.groupBy("column_name", "value").agg(F.bit_or("_f").alias("_m"))
     return per_value.groupBy("column_name").agg(
@@ -79,7 +79,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
                  *[F.count_if(null_or_nan(f.name, f.dataType)).alias(f"_m{i}") for i, f in enumerate(fields)])
     rows = agg.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
-                 (F.col(f"_m{i}") / F.col("_rows")).cast("double").alias("missing"))
+                 F.try_divide(F.col(f"_m{i}"), F.col("_rows")).cast("double").alias("missing"))
         for i, f in enumerate(fields)])).alias("m")).select("m.*")
     w = Window.orderBy("missing", F.col("column_name").cast("binary"))
     return rows.withColumn("ordinal", F.row_number().over(w).cast("int"))
@@ -91,6 +91,7 @@ def box_summaries(df: DataFrame, columns: list[str], keys: list[str] | None = No
 
     Quartiles interpolate linearly at place p x (n - 1); whiskers are the
     furthest values within 1.5 IQR of the quartiles; outliers lie beyond.
+    A column without values gets a row with n 0.
     Returns (summary, outlier rows with ``outlier_cols``, column_name, value).
     """
     keys = list(keys or [])
@@ -106,8 +107,12 @@ def box_summaries(df: DataFrame, columns: list[str], keys: list[str] | None = No
         F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
         F.count_if(~inside).alias("outliers"),
     )
-    summary = q.join(wh, gk).select(*gk, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                                    "lower_whisker", "upper_whisker", F.col("outliers").cast("long"))
+    grid = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    if keys:
+        grid = df.select(*keys).distinct().crossJoin(F.broadcast(grid))
+    summary = grid.join(q.join(wh, gk), gk, "left").select(
+        *gk, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker",
+        F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers"))
     outliers = joined.where(~inside).select(*keys, *(outlier_cols or []), "column_name", "value")
     return summary, outliers
 
@@ -143,7 +148,7 @@ def flag_shares(df: DataFrame, flags: list[str] = S.SHARE_FLAGS) -> DataFrame:
     """Per flag: sum / row count and its complement."""
     agg = df.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f"_s{i}") for i, f in enumerate(flags)])
     return agg.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("flag"), (F.col(f"_s{i}") / F.col("_n")).cast("double").alias("share_true"))
+        F.struct(F.lit(f).alias("flag"), F.try_divide(F.col(f"_s{i}"), F.col("_n")).cast("double").alias("share_true"))
         for i, f in enumerate(flags)])).alias("s")).select(
         "s.flag", "s.share_true", (F.lit(1.0) - F.col("s.share_true")).alias("share_false"))
 
@@ -181,20 +186,27 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     MLlib's Correlation sums a k x k co-moment matrix per partition and merges
     the partials in a tree aggregate, so only the k x k result reaches the
-    driver; it is returned as one row per ordered pair.
+    driver; it is returned as one row per ordered pair. Columns are first shifted
+    and scaled to [-1, 1], so that very small values keep their precision.
     """
     import math
 
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
-    vec = VectorAssembler(inputCols=columns, outputCol="_x", handleInvalid="keep").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
-    mat = Correlation.corr(vec, "_x", "pearson").first()[0].toArray()
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    ends = numbers.agg(*[f(c).alias(f"{n}{i}") for i, c in enumerate(columns) for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    varied = [i for i in range(len(columns)) if ends[f"lo{i}"] is not None and ends[f"lo{i}"] < ends[f"hi{i}"]]
+    place = {i: n for n, i in enumerate(varied)}
+    if varied:
+        half = {i: (ends[f"hi{i}"] - ends[f"lo{i}"]) / 2 for i in varied}
+        scaled = numbers.select(*[((F.col(columns[i]) - ends[f"lo{i}"]) / half[i] - 1).alias(columns[i]) for i in varied])
+        vec = VectorAssembler(inputCols=[columns[i] for i in varied], outputCol="_x", handleInvalid="keep").transform(scaled)
+        mat = Correlation.corr(vec, "_x", "pearson").first()[0].toArray()
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            v = float(mat[i, j])
+            v = float(mat[place[i], place[j]]) if i in place and j in place else math.nan
             rows.append((a, b, None if math.isnan(v) else max(-1.0, min(1.0, v))))
     return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, corr double")
 
@@ -226,21 +238,7 @@ def test_only_items(train: DataFrame, test: DataFrame, item: str = S.ITEM, group
     """Items of the unlabelled log never seen in the labelled one, with their rows and searches."""
     per = test.groupBy(item).agg(F.count(F.lit(1)).alias("test_rows"),
                                  F.count_distinct(group).alias("test_searches"))
-    return per.join(train.select(item), item, "left_anti")
-
-
-def duplicate_profile(df: DataFrame, key: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Exact repeats and conflicting re-sends.
-
-    Returns (distinct rows, conflicting keys with their distinct-row count,
-    one-row counts). Distinct treats NULL as equal to NULL; it aggregates
-    map-side first, so a heavily repeated row never reaches one task whole.
-    """
-    key = key or [S.GROUP, S.ITEM]
-    distinct = df.distinct()
-    per_key = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))
-    conflicts = per_key.where(F.col("versions") > 1)
-    return distinct, conflicts, per_key
+    return per.join(train.select(item).distinct(), item, "left_anti")
 
 
 def numeric_columns(df: DataFrame, exclude: list[str]) -> list[str]:

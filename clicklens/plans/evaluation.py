@@ -264,8 +264,7 @@ EVALUATE_RANKER_SQL = _evaluate_sql()
 
 def lambda_gradients_first_round(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per labelled row, the first-round NDCG@5 boosting gradient g and curvature h (all scores 0)."""
-    g = R.first_round_gradients(_labelled(spark, data_dir), k=k)
-    return g.withColumns({"g": F.round("g", 12) + F.lit(0.0), "h": F.round("h", 12) + F.lit(0.0)})
+    return R.first_round_gradients(_labelled(spark, data_dir), k=k)
 
 
 LAMBDA_GRADIENTS_FIRST_ROUND_SQL = f"""
@@ -280,7 +279,7 @@ c AS (SELECT srch_id, ra AS rank, 0.5 * delta AS g, 0.25 * delta AS h FROM p
       UNION ALL SELECT srch_id, rb AS rank, -0.5 * delta AS g, 0.25 * delta AS h FROM p),
 s AS (SELECT srch_id, rank, sum(g) AS g, sum(h) AS h FROM c GROUP BY srch_id, rank)
 SELECT d.srch_id, d.prop_id, CAST(d.label AS INTEGER) AS label, CAST(d.rank AS INTEGER) AS rank,
-       round(coalesce(s.g, 0.0), 12) + 0.0 AS g, round(coalesce(s.h, 0.0), 12) + 0.0 AS h
+       coalesce(s.g, 0.0) AS g, coalesce(s.h, 0.0) AS h
 FROM d LEFT JOIN s ON d.srch_id = s.srch_id AND d.rank = s.rank
 """
 

@@ -1,8 +1,7 @@
 """Ranker training jobs: boosted trees and pairwise networks, from logs to rankings.
 
 Training rounds are Spark jobs over search-partitioned rows. ``ROUNDS`` is
-the number of boosting rounds the registered jobs run; the estimator's own
-default is 2,000 rounds (see BoostingParams).
+the number of boosting rounds the jobs run unless told otherwise.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from clicklens.session import ensure_checkpoint_dir, run_folder
 from clicklens.sources.logs import read_logs, read_test
 from clicklens.sources.store import write_json, write_ranking
 
-ROUNDS = 10
+ROUNDS = 2000
 SEED = 42
 
 
@@ -314,7 +313,7 @@ def _neural(spark: SparkSession, data_dir: str, name: str, params, features: lis
     folder = run_folder(spark, name)
     tr, va, te = default_splits(spark, data_dir)
     feats = features or S.default_features()
-    z = _standardized(spark, {"train": tr, "validation": va, "test": te}, feats, os.path.join(folder, "scaling"))
+    z = _standardized(spark, {"train": tr.unionByName(va), "test": te}, feats, os.path.join(folder, "scaling"))
     model = fit_network(spark, z["train"], feats, params, training_partitions(spark))
     model.save(spark, os.path.join(folder, "model"))
     reloaded = NetworkModel.load(spark, os.path.join(folder, "model"))

@@ -318,19 +318,20 @@ SELECT 'test' AS log, srch_id, CAST(count(*) AS BIGINT) AS rows FROM test_impres
 def dedupe_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and conflicting re-sends per log.
 
-    Writes a deduplicated copy of each log and the conflicting (search,
-    hotel) keys aside, then counts from the written tables.
+    Writes a deduplicated copy of each log and, aside, all versions of the
+    impressions that were sent with different values, then counts both.
     """
     out = run_folder(spark, "dedupe_impressions")
     train, test = read_logs(spark, data_dir)
     rows = []
     for log, df in (("train", train), ("test", test)):
-        distinct, conflicts, _ = P.duplicate_profile(df)
-        distinct.write.mode("overwrite").parquet(f"{out}/deduplicated/{log}")
+        df.distinct().write.parquet(f"{out}/deduplicated/{log}")
         stored = spark.read.parquet(f"{out}/deduplicated/{log}")
-        _, conflicts, per_key = P.duplicate_profile(stored)
-        conflicts.write.mode("overwrite").parquet(f"{out}/conflicting/{log}")
-        c = spark.read.parquet(f"{out}/conflicting/{log}")
+        per_key = stored.groupBy(S.GROUP, S.ITEM).agg(F.count(F.lit(1)).alias("versions"))
+        again = per_key.where("versions > 1").withColumnsRenamed({S.GROUP: "_g", S.ITEM: "_i"})
+        same = stored[S.GROUP].eqNullSafe(again["_g"]) & stored[S.ITEM].eqNullSafe(again["_i"])
+        stored.join(again, same).drop("_g", "_i").write.parquet(f"{out}/conflicting/{log}")
+        c = spark.read.parquet(f"{out}/conflicting/{log}").select(S.GROUP, S.ITEM).distinct()
         counts = (df.agg(F.count(F.lit(1)).alias("rows"))
                   .crossJoin(stored.agg(F.count(F.lit(1)).alias("distinct_rows")))
                   .crossJoin(per_key.agg(F.count(F.lit(1)).alias("impressions")))

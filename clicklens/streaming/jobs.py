@@ -45,8 +45,11 @@ class StreamSource:
 
 
 def log_source(data_dir: str) -> StreamSource:
-    """The labelled log of a table folder, as a stream."""
-    return StreamSource(data_dir, "train_impressions.parquet")
+    """The labelled log of a table folder, as a stream.
+
+    Written as a pattern, the name matches a single file as well as a folder of part files.
+    """
+    return StreamSource(os.path.join(data_dir, "train_impressions.parque[t]"))
 
 
 def _run(query) -> None:
