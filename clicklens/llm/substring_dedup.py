@@ -103,7 +103,7 @@ def _strings(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 def repeated_windows(strings: list[tuple[bytes, bytes, int]], size: int) -> list[tuple[bytes, list[int]]]:
-    """For each string (id, words, number of places) of one bucket: which of its windows occur at two places or more."""
+    """For each string (id, words, places, 2 for several) of one bucket: which of its windows occur at two places or more."""
     windows = []
     for n, (_, string, places) in enumerate(strings):
         cuts = [-1, *(i for i, c in enumerate(string) if c == 32), len(string)]
@@ -155,6 +155,13 @@ def _remove(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
 
+def _at_two_places(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key with ``places``: 2 if it begins at several places (text and start), else 1. Copies of a text are one place."""
+    ends = [f(c).alias(f"{n}_{c}") for c in ("text", "start") for n, f in (("low", F.min), ("high", F.max))]
+    several = F.expr("low_text < high_text OR low_start < high_start")
+    return rows.groupBy(*keys).agg(*ends).select(*keys, F.when(several, 2).otherwise(1).alias("places"))
+
+
 def remove_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed`` and ``kept``, its other words joined by one space."""
     spark = docs.sparkSession
@@ -166,16 +173,15 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
         return spark.read.parquet(os.path.join(folder, name))
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("text"))
-    begins = stored(docs.select("text", "body").mapInArrow(lambda b: _minimisers(b, size), "minimiser long, text long, start int"), "minimisers").distinct()
-    again = begins.groupBy("minimiser").count().where("count > 1").select("minimiser")
+    begins = stored(docs.select("text", "body").mapInArrow(lambda b: _minimisers(b, size), "minimiser long, text long, start int"), "minimisers")
+    again = _at_two_places(begins, "minimiser").where("places > 1").select("minimiser")
     marks = begins.join(again, "minimiser").groupBy("text").agg(F.collect_set("start").alias("marks"))
     copies = docs.groupBy("text").agg(F.count("*").alias("copies"), F.min("id").alias("one"))
     asked = stored(copies.join(marks, "text", "left").where("copies > 1 OR marks IS NOT NULL"), "marks")
     chosen = docs.join(asked.where("marks IS NOT NULL").select("text", "one", "marks"), "text").where("id <=> one").select("text", "body", "marks")
     strings = stored(chosen.mapInArrow(lambda b: _strings(b, size), "minimiser long, string_id binary, string binary, text long, start int"), "strings")
     places = strings.select("string_id", "text", "start").distinct()
-    merged = (strings.groupBy("minimiser", "string_id", "string", "text", "start").agg(F.lit(1).alias("one"))
-              .groupBy("minimiser", "string", "string_id").agg(F.sum("one").alias("places")).select("minimiser", "string_id", "string", "places"))
+    merged = _at_two_places(strings, "minimiser", "string_id", "string")
     counted = (merged.repartition("minimiser").sortWithinPartitions("minimiser")
                .mapInArrow(lambda b: _count(b, size), "string_id binary, windows array<int>"))
     repeats = (places.join(counted, "string_id").select("text", F.transform("windows", lambda w: w + F.col("start")).alias("windows"))
