@@ -8,8 +8,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklens.llm import bpe, language_id, pii, quality_rules
