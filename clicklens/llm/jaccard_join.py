@@ -34,6 +34,8 @@ from clicklens.session import ensure_checkpoint_dir, ship_package
 KEYS, ROWS_PER_KEY = 48, 6
 #: Texts searched together in one task.
 POOL_ROWS = 1000
+#: Candidates of one search from which on all its lists are merged.
+MANY = 50
 
 _DRAW = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _DRAW.integers(0, 2**31, KEYS * ROWS_PER_KEY, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -113,7 +115,17 @@ def search_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
             continue
         merged, found = np.unique(np.concatenate([lists[begin[t]:begin[t + 1]] for t in short if length[t] > 1]), return_counts=True)
         able = (group[merged] != group[q]) & (100 * np.minimum(sizes[merged], sizes[q]) >= percent * np.maximum(sizes[merged], sizes[q]))
-        for c, shared in zip(merged[able], found[able]):
+        merged, found = merged[able], found[able]
+        if len(merged) > MANY:
+            # With so many candidates, merging the long lists too is cheaper than probing them for each.
+            shared = np.bincount(np.concatenate([lists[begin[t]:begin[t + 1]] for t in own]), minlength=len(sets))[merged]
+            near = 100 * shared >= percent * (sizes[q] + sizes[merged] - shared)
+            for c in merged[near]:
+                if group[c] != group[q]:
+                    links.append((ids[q], ids[c]))
+                    group[group == group[c]] = group[q]
+            continue
+        for c, shared in zip(merged, found):
             if group[c] == group[q]:
                 continue
             place = np.searchsorted(mine[c], long)
