@@ -160,8 +160,8 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys"))
     keyed = classes.select("id", F.posexplode("keys").alias("place", "key"))
     shared = keyed.groupBy("place", "key").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("b < top").drop("top")
-    near = keyed.join(shared, ["place", "key"]).where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    member = connected_components(near).checkpoint()
+    near = keyed.join(shared, ["place", "key"]).where("id > b").select(F.col("id").alias("a"), "b")
+    member = connected_components(near)
 
     pool_size = member.groupBy("component").agg(F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / POOL_ROWS).cast("long")
@@ -176,7 +176,7 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         # A pool over the size of a task was searched in parts. One text of each component found so far
         # links the parts; only where a pool still falls apart are its parts compared two by two.
         for last in (False, True):
-            done = connected_components(links.unionByName(large.select(F.col("node").alias("a"), F.col("node").alias("b"))))
+            done = connected_components(links)
             now = large.join(done, "node", "left").select("node", large["component"], "parts", "part", F.coalesce(done["component"], "node").alias("label"))
             if not last:
                 heads = now.where("label = node").select(F.col("node").alias("id"), block("parts", "parts"))
