@@ -178,6 +178,43 @@ def test_stored_ensemble_scores_the_example(spark):
     assert TR.score_ensemble(null_row, trees, w).first()["score"] == pytest.approx(-0.4)
 
 
+def _random_tree(rng, depth):
+    """A full tree over two numeric features and one category, with random splits."""
+    from clicklens.operators.trees import Tree
+    nodes = {}
+    for i in range(2 ** (depth + 1) - 1):
+        leaf, feature = i >= 2 ** depth - 1, str(rng.choice(["x", "y", "kind"]))
+        cats = None if leaf or feature != "kind" else sorted(rng.choice(6, 3, replace=False).astype(float).tolist())
+        nodes[i] = {"node_id": i, "is_leaf": leaf, "feature": None if leaf else feature, "left": 2 * i + 1, "right": 2 * i + 2,
+                    "threshold": None if leaf or cats else float(rng.normal()), "value": float(rng.normal()),
+                    "default_left": bool(rng.integers(2)), "categories": cats}
+    return Tree(nodes)
+
+
+def test_large_ensembles_score_like_single_trees(spark):
+    from clicklens.operators import trees as TR
+    rng = np.random.default_rng(11)
+    rows = [tuple(None if rng.random() < 0.1 else v for v in (float(rng.normal()), float(rng.normal()), int(rng.integers(8))))
+            for _ in range(300)] + [(None, None, None), (float("nan"), 0.0, 9)]
+    df = spark.createDataFrame(rows, "x double, y double, kind int")
+    trees = [_random_tree(rng, 4) for _ in range(2000)]
+    few = df.select(TR.ensemble_expression(trees[:3], [0.5, 0.0, -2.0]).alias("got"),
+                    (0.5 * trees[0].expression() - 2.0 * trees[2].expression()).alias("want")).collect()
+    assert [r.got for r in few] == pytest.approx([r.want for r in few])
+
+    def walk(tree, row, i=0):
+        n = tree.nodes[i]
+        if n["is_leaf"]:
+            return n["value"]
+        v = row[n["feature"]]
+        left = n["default_left"] if v is None else v in n["categories"] if n["categories"] else v <= n["threshold"]
+        return walk(tree, row, n["left"] if left else n["right"])
+
+    scored = TR.score_ensemble(df, trees, [0.1] * len(trees)).collect()
+    assert len(scored) == len(rows)
+    assert [r.score for r in scored] == pytest.approx([sum(0.1 * walk(t, r) for t in trees) for r in scored])
+
+
 def test_vectorised_pairs_match_loops():
     rng = np.random.default_rng(4)
     sizes = rng.integers(1, 9, 30)
