@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicklens import schema as S
+from clicklens.sources.store import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -67,22 +68,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str, declared: T.StructType) -> DataFrame:
+    """A log stored as Parquet or, where there is none, as CSV (``name.csv``, a file or a folder of part files)."""
+    path, csv = table_path(data_dir, name), os.path.join(data_dir, f"{name}.csv")
+    if not path_exists(spark, path) and path_exists(spark, csv):
+        return read_csv_log(spark, csv, declared)
+    return read_table(spark, path, declared, name)
+
+
 def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled search log."""
-    return read_table(spark, table_path(data_dir, "train_impressions"), S.TRAIN_SCHEMA,
-                      "train_impressions")
+    return read_log(spark, data_dir, "train_impressions", S.TRAIN_SCHEMA)
 
 
 def read_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled search log."""
-    return read_table(spark, table_path(data_dir, "test_impressions"), S.TEST_SCHEMA,
-                      "test_impressions")
+    return read_log(spark, data_dir, "test_impressions", S.TEST_SCHEMA)
 
 
 def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late outcomes of the unlabelled log, one row per (search, hotel) shown."""
-    return read_table(spark, table_path(data_dir, "test_outcomes"), S.OUTCOMES_SCHEMA,
-                      "test_outcomes")
+    return read_log(spark, data_dir, "test_outcomes", S.OUTCOMES_SCHEMA)
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ from clicklens.operators import datasets as D
 from clicklens.operators import features as FE
 from clicklens.operators import profile as P
 from clicklens.operators import ranking as R
+from conftest import data_dir
 
 
 def test_relevance_booking_wins_and_null_flag(spark):
@@ -143,6 +144,16 @@ def test_csv_null_empty_and_nan_read_as_null(spark, tmp_path):
     assert got == [None, None, None, 2.5]
 
 
+def test_logs_read_alike_from_csv_and_parquet(spark, tmp_path):
+    from clicklens.sources.logs import read_logs
+    stored = read_logs(spark, data_dir("odd"))
+    for name, log in zip(("train_impressions", "test_impressions"), stored):
+        log.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(str(tmp_path / f"{name}.csv"), header=True, nullValue="NULL")
+    for log, copy in zip(stored, read_logs(spark, str(tmp_path))):
+        assert copy.dtypes == log.dtypes and copy.count() == log.count() > 0
+        assert copy.exceptAll(log).count() == 0
+
+
 def test_complete_columns_counts_nan_as_missing(spark):
     df = spark.createDataFrame([(1.0, float("nan")), (2.0, 1.0)], "a double, b double")
     assert C.complete_columns(df) == [("a", 1)]
@@ -157,7 +168,6 @@ def test_correlation_constant_column_is_null(spark):
 
 
 def test_filter_log_pushes_equality_filters(spark):
-    from conftest import data_dir
     from clicklens.sources.logs import read_train
     df = C.filter_log(read_train(spark, data_dir("sf0.001")), random_order=False, clicked=True)
     assert df.where("random_bool <> 0 OR click_bool <> 1").count() == 0
