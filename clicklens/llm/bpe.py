@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,10 @@ from clicklens.session import ship_package
 END, END_MARK = "\n", "</w>"
 #: Stands for the token before a word's first.
 START = 1 << 31
-#: Words remembered per worker; beyond that the memory starts afresh.
+#: Words of recent use remembered per worker, and as many older ones.
 REMEMBERED_WORDS = 250_000
-BATCH_CHARS = 4 << 20
+#: Bytes of ids that are decoded and passed on together.
+BATCH_BYTES = 4 << 20
 
 _NEVER = float("inf")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -55,11 +57,12 @@ class Encoder:
     def __init__(self, definition: str):
         stored = json.loads(definition)
         vocabulary = stored["model"]["vocab"]
-        self.tokens = dict(sorted((i, t.encode()) for t, i in vocabulary.items()))
+        tokens = {i: t for t, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        self.tokens |= {i: t.encode() for t, i in self.special.items()}
+        tokens |= {i: t for t, i in self.special.items()}
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._packed = {i: i.to_bytes(4, "little") for i in self.tokens}
+        self._packed = {i: i.to_bytes(4, "little") for i in tokens}
+        self._strings = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
         self._letters = dict(enumerate(_byte_letters()))
         text_of = {i: t.removesuffix(END_MARK) + END * t.endswith(END_MARK) for t, i in vocabulary.items() if t not in self.special}
         ids = {t: i for i, t in text_of.items()}
@@ -137,7 +140,7 @@ class Encoder:
         if chunk.isascii() and chunk.isalpha():
             return self._pieces[chunk.lower()]
         ids = []
-        for part in self._specials.split(chunk) if self._specials else [chunk]:
+        for part in self._specials.split(chunk) if any(map(chunk.__contains__, self.special)) else [chunk]:
             if part in self.special:
                 ids.append(self._packed[self.special[part]])
             elif part:
@@ -151,21 +154,28 @@ class Encoder:
         chunks = _SPACE.split(text) if _ODD_SPACE.search(text) else text.split()
         return b"".join(map(self._words.__getitem__, chunks))
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' strings, joined by one space."""
-        return b" ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode()
+    def decode(self, texts: list[bytes]) -> pa.Array:
+        """For the ids of each text, the tokens' strings, joined by one space."""
+        ids = np.frombuffer(b"".join(texts), "<u4")
+        ends = (np.cumsum([0, *map(len, texts)]) // 4).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self._strings.take(pa.array(ids))), " ")
 
 
 class _Remembered(dict):
+    """Results by key. When full, those not asked for since the last time it was full are forgotten."""
+
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) < 100:
+            if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
+                self.clear()
             self[key] = value
         return value
 
@@ -196,14 +206,13 @@ def tokenize(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            lo, size, ids, texts = 0, 0, [], []
+            lo, size, ids = 0, 0, []
             for row, text in enumerate(batch.column(1)):
                 ids.append(encoder.encode(text.as_py()))
-                texts.append(encoder.decode(ids[-1]))
-                size += len(texts[-1])
-                if size > BATCH_CHARS or row + 1 == len(batch):
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, len(ids)), pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["id", "token_ids", "decoded"])
-                    lo, size, ids, texts = row + 1, 0, [], []
+                size += len(ids[-1])
+                if size > BATCH_BYTES or row + 1 == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, len(ids)), pa.array(ids, pa.binary()), encoder.decode(ids)], ["id", "token_ids", "decoded"])
+                    lo, size, ids = row + 1, 0, []
 
     key = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     out = key.mapInArrow(run, f"id {key.schema[0].dataType.simpleString()}, token_ids binary, decoded string")

@@ -58,7 +58,7 @@ def test_encoding_equals_the_tokenizers_library(odd_docs, no_docs):
         text = "".join(pick.choices(list("abeiothn  \n\t'sTRÉéß中ΣİǺ̂\xa0\x85\x1c12½!?#<|>🙂ﬁ"), k=pick.randint(0, 40))) + pick.choice(["", "<|endoftext|>", "aaaaaa", "'ll"])
         ids = theirs.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids
-        assert own.decode(own.encode(text)) == theirs.decode(ids, skip_special_tokens=False)
+        assert own.decode([own.encode(text)]).to_pylist() == [theirs.decode(ids, skip_special_tokens=False)]
     texts = Counter((r.doc_id, np.array(theirs.encode(r.text or "", add_special_tokens=False).ids, "<u4").tobytes()) for r in odd_docs.collect())
     assert Counter((r.doc_id, bytes(r.token_ids)) for r in bpe.tokenize(odd_docs, definition).collect()) == texts
     assert bpe.tokenize(no_docs, definition).count() == 0
