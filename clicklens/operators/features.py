@@ -128,14 +128,14 @@ def item_rates(train: DataFrame, test: DataFrame, item: str = S.ITEM) -> DataFra
 
 
 def feature_table(train: DataFrame, test: DataFrame, rates: bool = True, statistics: bool = True,
-                  composites: bool = True, positions: bool = False) -> DataFrame:
+                  composites: bool = True, positions: bool = False, rate_rows: DataFrame | None = None) -> DataFrame:
     """The full feature table of both logs, tagged by ``log``, in a fixed feature order.
 
     Labels, cleaning per log (date parts, price cap, fills), then optionally
     item rates from the labelled log, item statistics over both cleaned logs
     and the composite gaps on cleaned values (fills and the cap come first,
     so fill values enter the statistics). Position statistics are an extra group, off by
-    default.
+    default. ``rate_rows`` are the labelled rows that rates are learnt from, all by default.
     """
     from clicklens.functions.columns import relevance
     train = train.withColumn(S.LABEL, relevance())
@@ -144,7 +144,7 @@ def feature_table(train: DataFrame, test: DataFrame, rates: bool = True, statist
     out = clean(tagged, keys=["log"])
     features = list(S.default_features())
     if rates:
-        fitted = fit_item_rates(train)
+        fitted = fit_item_rates(train if rate_rows is None else rate_rows)
         out = apply_item_rates(out, fitted)
         features += S.rate_features()
     if positions:

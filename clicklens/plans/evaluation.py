@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens import schema as S
@@ -14,7 +14,7 @@ from clicklens.operators.features import apply_item_rates, fit_item_rates
 from clicklens.plans.preparation import LABEL_EXPRESSION
 from clicklens.session import run_folder
 from clicklens.sources.logs import read_logs, read_outcomes, read_test, read_train
-from clicklens.sources.store import write_ranking
+from clicklens.sources.store import read_lines, write_ranking, write_ranking_file
 
 _SHOWN = "position, prop_id, price_usd NULLS LAST, label DESC"
 
@@ -296,3 +296,69 @@ c AS (SELECT srch_id, count(*) AS rows, count(*) FILTER (WHERE label = 0) AS n0,
 SELECT srch_id, CAST(rows AS BIGINT) AS rows, CAST(n0 AS BIGINT) AS n0, CAST(n1 AS BIGINT) AS n1,
        CAST(n5 AS BIGINT) AS n5, CAST(n0 * n1 + n0 * n5 + n1 * n5 AS BIGINT) AS pairs FROM c
 """
+
+
+def ranking_file(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every test search's hotels by train booking rate to one CSV file; return the file's lines."""
+    train, test = read_logs(spark, data_dir)
+    scored = apply_item_rates(_test_items(test), fit_item_rates(train))
+    ranked = R.rank_within_group(scored, "book_probability")
+    return read_lines(spark, write_ranking_file(ranked, folder or run_folder(spark, "rankings"), "booking_rate"))
+
+
+RANKING_FILE_SQL = """
+WITH r AS (SELECT prop_id, CAST(count(*) FILTER (WHERE booking_bool = 1) AS DOUBLE) / count(*) AS b
+           FROM train_impressions GROUP BY prop_id),
+t AS (SELECT DISTINCT srch_id, prop_id FROM test_impressions),
+s AS (SELECT srch_id, t.prop_id, coalesce(b, (SELECT avg(b) FROM r)) AS b FROM t LEFT JOIN r ON t.prop_id = r.prop_id)
+SELECT CAST(1 AS BIGINT) AS line, 'srch_id,prop_id' AS text
+UNION ALL SELECT 1 + row_number() OVER (ORDER BY srch_id, b DESC, prop_id), srch_id || ',' || prop_id FROM s
+"""
+
+
+def monthly_rate_backtest(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Rank each month's searches by the booking rates of earlier months; NDCG and share of unseen hotels.
+
+    Bookings are counted once per hotel and month. Running sums over a hotel's months give its rate
+    before each of them, so the log is not read again for every month.
+    """
+    train = read_train(spark, data_dir).select(S.GROUP, S.ITEM, S.TIME, "booking_bool", relevance().alias(S.LABEL))
+    months = train.groupBy(S.GROUP).agg(F.trunc(F.min(S.TIME), "month").alias("month"))
+    rows = train.join(months.where("month IS NOT NULL"), S.GROUP)
+    past = Window.partitionBy(S.ITEM).orderBy("month")
+    earlier = past.rowsBetween(Window.unboundedPreceding, -1)
+    hotels = rows.groupBy(S.ITEM, "month").agg(F.count("*").alias("n"), F.count_if(F.col("booking_bool") == 1).alias("b")).select(
+        S.ITEM, "month", (F.sum("b").over(earlier) / F.sum("n").over(earlier)).alias("known"),
+        (F.sum("b").over(past) / F.sum("n").over(past)).alias("rate"), F.lead("month").over(past).alias("next"))
+    # A hotel's rate holds from the next month up to the hotel's next one, or to the end of the log.
+    last = months.agg(F.max("month").alias("last"))
+    held = F.explode(F.expr("sequence(add_months(month, 1), coalesce(next, last), interval 1 month)"))
+    means = (hotels.crossJoin(F.broadcast(last)).where("month < last").select("rate", held.alias("month"))
+             .groupBy("month").agg(F.avg("rate").alias("mean_rate")))
+    items = (rows.groupBy(S.GROUP, S.ITEM, "month").agg(F.max(S.LABEL).alias(S.LABEL))
+             .join(hotels.select(S.ITEM, "month", "known"), [S.ITEM, "month"]).join(means, "month")
+             .withColumn("score", F.coalesce("known", "mean_rate")))
+    searches = R.group_dcg(items, [F.desc("score"), F.asc(S.ITEM)], k=k, extra=[
+        F.first("month").alias("month"), F.count("*").alias("items"), F.count_if(F.col("known").isNull()).alias("unseen")])
+    return searches.groupBy("month").agg(F.count("*").alias("searches"), (F.sum("unseen") / F.sum("items")).alias("unseen_share"),
+                                         F.avg("ndcg").alias("mean_ndcg"))
+
+
+MONTHLY_RATE_BACKTEST_SQL = f"""
+WITH s AS (SELECT srch_id, CAST(date_trunc('month', min(date_time)) AS DATE) AS month FROM train_impressions GROUP BY srch_id),
+l AS (SELECT t.srch_id, prop_id, month, booking_bool, {LABEL_EXPRESSION} AS label FROM train_impressions t JOIN s ON t.srch_id = s.srch_id),
+m AS (SELECT DISTINCT month FROM s),
+h AS (SELECT m.month, prop_id, CAST(count(*) FILTER (WHERE booking_bool = 1) AS DOUBLE) / count(*) AS rate
+      FROM m JOIN l ON l.month < m.month GROUP BY m.month, prop_id),
+f AS (SELECT month, avg(rate) AS mean_rate FROM h GROUP BY month),
+i AS (SELECT srch_id, prop_id, month, max(label) AS label FROM l GROUP BY srch_id, prop_id, month),
+k AS (SELECT i.*, pow(2.0, label) - 1 AS g, CASE WHEN rate IS NULL THEN 1 ELSE 0 END AS unseen,
+             row_number() OVER (PARTITION BY srch_id ORDER BY coalesce(rate, mean_rate) DESC, i.prop_id) AS rk,
+             row_number() OVER (PARTITION BY srch_id ORDER BY label DESC) AS ri
+      FROM i JOIN f ON i.month = f.month LEFT JOIN h ON i.month = h.month AND i.prop_id = h.prop_id),
+n AS (SELECT srch_id, month, count(*) AS items, sum(unseen) AS unseen, sum(CASE WHEN rk <= 5 THEN g / log2(rk + 1) ELSE 0 END) AS dcg,
+             sum(CASE WHEN ri <= 5 THEN g / log2(ri + 1) ELSE 0 END) AS ideal FROM k GROUP BY srch_id, month)
+SELECT month, CAST(count(*) AS BIGINT) AS searches, CAST(sum(unseen) AS DOUBLE) / sum(items) AS unseen_share,
+       avg(CASE WHEN ideal > 0 THEN dcg / ideal ELSE 0.0 END) AS mean_ndcg
+FROM n GROUP BY month
+"""

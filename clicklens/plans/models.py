@@ -121,17 +121,32 @@ def prepare_ranking_splits(spark: SparkSession, data_dir: str, seed: int = SEED,
         .withColumn("features", F.lit(len(meta["features"])))
 
 
-def store_splits(spark: SparkSession, data_dir: str, folder: str, seed: int = SEED) -> None:
+def store_splits(spark: SparkSession, data_dir: str, folder: str, seed: int = SEED, honest_rates: bool = False) -> None:
+    """Store the feature table in its three splits.
+
+    With ``honest_rates`` the hotel rates are learnt from the training searches alone, so outcomes of
+    validation searches do not reach any feature.
+    """
     from clicklens.operators.features import feature_table
     from clicklens.sources.store import write_splits
     train, test = read_logs(spark, data_dir)
-    table = feature_table(train, test)
     split = D.group_split(train, 0.85, seed)
+    learnt = train.join(split.where("split = 'train'"), S.GROUP, "left_semi") if honest_rates else None
+    table = feature_table(train, test, rate_rows=learnt)
     rows = table.join(split, S.GROUP, "left").withColumn(
         "split", F.when(F.col("log") == "test", F.lit("test")).otherwise(F.col("split"))).drop("log")
     write_splits(spark, folder, rows, S.full_features(), S.CATEGORICAL_FEATURES)
 
 
+def leak_free_splits(spark: SparkSession, data_dir: str, seed: int = SEED, folder: str | None = None) -> DataFrame:
+    """Store the three splits with rates learnt from training searches only; return every item's rates."""
+    from clicklens.sources.store import read_splits
+    folder = folder or os.path.join(run_folder(spark, "leak_free_splits"), "splits")
+    store_splits(spark, data_dir, folder, seed, honest_rates=True)
+    table, _ = read_splits(spark, folder)
+    return table.select("split", S.GROUP, S.ITEM, *S.rate_features()).distinct()
+
+
 def _validate_job(model: str, rounds: int) -> None:
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; choose one of {MODELS}")
@@ -368,6 +383,43 @@ def train_neural_ranker_job(spark: SparkSession, data_dir: str, seed: int = SEED
     return _rank_and_write(spark, _per_item(net.score(z["test"])), folder, model)
 
 
+def feature_sets() -> dict[str, list[str]]:
+    """The default features alone, with each optional group, and with all of them."""
+    base = S.default_features()
+    return {"base": base, "rates": base + S.rate_features(), "statistics": base + S.item_stat_features(),
+            "composites": base + S.composite_features(), "all": S.full_features()}
+
+
+def validation_ndcg(net, rows: DataFrame) -> float:
+    """Mean NDCG@5 of a network's ranking of labelled searches."""
+    labels = rows.groupBy(S.GROUP, S.ITEM).agg(F.max(S.LABEL).alias(S.LABEL))
+    scored = _per_item(net.score(rows)).join(labels, [S.GROUP, S.ITEM])
+    return R.mean_ndcg(R.group_dcg(scored, [F.desc("score"), F.asc(S.ITEM)], k=5)).first()["mean_ndcg"]
+
+
+def compare_feature_groups(spark: SparkSession, data_dir: str, sets: dict[str, list[str]] | None = None, seed: int = SEED) -> DataFrame:
+    """Train the LambdaRank network once per feature set and rank the test searches with each.
+
+    All sets share one stored feature table and its scaling. The number of features and the
+    validation NDCG@5 of every set are stored beside the rankings.
+    """
+    from clicklens.operators.neural import NetworkParams, fit_network
+    from clicklens.sources.store import read_splits
+    folder = run_folder(spark, "compare_feature_groups")
+    store_splits(spark, data_dir, os.path.join(folder, "splits"), seed)
+    table, meta = read_splits(spark, os.path.join(folder, "splits"))
+    parts = {s: table.where(F.col("split") == s) for s in ("train", "validation", "test")}
+    z = _standardized(spark, parts, meta["features"], os.path.join(folder, "scaling"))
+    quality = []
+    for name, features in (sets or feature_sets()).items():
+        net = fit_network(spark, z["train"], features, NetworkParams(**LAMBDARANK_NETWORK, seed=seed), training_partitions(spark))
+        quality.append((name, len(features), validation_ndcg(net, z["validation"])))
+        ranked = R.rank_within_group(_per_item(net.score(z["test"])), "score")
+        ranked.select(S.GROUP, S.ITEM, F.col("rank").cast("int")).write.parquet(os.path.join(folder, "rankings", f"feature_set={name}"))
+    spark.createDataFrame(quality, "feature_set string, features int, validation_ndcg double").write.parquet(os.path.join(folder, "comparison"))
+    return spark.read.parquet(os.path.join(folder, "rankings")).select("feature_set", S.GROUP, S.ITEM, "rank")
+
+
 def sentinel_network_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration run: second cleaning recipe, one-epoch LambdaRank network on all labelled rows.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -91,3 +92,34 @@ def write_ranking(ranked: DataFrame, folder: str, model: str, group: str = "srch
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def write_ranking_file(ranked: DataFrame, folder: str, model: str, group: str = "srch_id", item: str = "prop_id",
+                       rank: str = "rank") -> str:
+    """Write the ranking as one CSV file, submission_MODEL_TIME.csv, and return its path.
+
+    Lines go by group, then rank. One task writes the file, as several cannot; the sort before it is
+    distributed. A file of the same second gets the next free second, so no earlier file is replaced.
+    """
+    spark = ranked.sparkSession
+    work = os.path.join(folder, "_writing", uuid.uuid4().hex)
+    ranked.orderBy(group, rank).select(group, item).coalesce(1).write.option("header", True).csv(work)
+    part = next(name for name in child_names(spark, work) if name.startswith("part-"))
+    when = _dt.datetime.now(_dt.timezone.utc)
+    while path_exists(spark, path := os.path.join(folder, f"submission_{model}_{when:%Y_%m_%d-%H_%M_%S}.csv")):
+        when += _dt.timedelta(seconds=1)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(os.path.join(work, part))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hadoop.Path(path)):
+        raise OSError(f"could not move the ranking to {path}")
+    return path
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, numbered from 1. Lines are counted per block of the file, so no task sees all."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_block_start").alias("block"),
+                                         F.monotonically_increasing_id().alias("place"))
+    before = F.sum("n").over(Window.orderBy("block")) - F.col("n")
+    blocks = lines.groupBy("block").agg(F.count("*").alias("n")).select("block", before.alias("before"))
+    number = F.row_number().over(Window.partitionBy("block").orderBy("place")) + F.col("before")
+    return lines.join(blocks, "block").select(number.cast("long").alias("line"), F.col("value").alias("text"))

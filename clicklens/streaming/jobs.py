@@ -20,10 +20,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicklens import schema as S
 from clicklens.functions.columns import exp_gain, relevance
+from clicklens.operators.datasets import split_column
 from clicklens.operators.profile import month_label
+from clicklens.operators.ranking import rank_within_group
+from clicklens.plans.models import score_stored_ensemble, stored_ensemble_example
 from clicklens.plans.tables import validate_log
 from clicklens.session import run_folder
 from clicklens.sources.keyed import KeyedTable, delta_merge, replace_by_key
@@ -37,9 +41,10 @@ class StreamSource:
     folder: str
     pattern: str = "*.parquet"
     files_per_batch: int = 1
+    schema: StructType = S.TRAIN_SCHEMA
 
     def read(self, spark: SparkSession) -> DataFrame:
-        df = (spark.readStream.schema(S.TRAIN_SCHEMA).option("pathGlobFilter", self.pattern)
+        df = (spark.readStream.schema(self.schema).option("pathGlobFilter", self.pattern)
               .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder))
         return nan_to_null(df)
 
@@ -235,6 +240,63 @@ def daily_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quality_stream(spark, log_source(data_dir), run_folder(spark, "daily_search_quality"))
 
 
+def search_split_stream(spark: SparkSession, source: StreamSource, folder: str, ratio: float = 0.85, seed: int = 42) -> DataFrame:
+    """Append each arriving row once to the split of its search; return each search's split and rows.
+
+    The split is a seeded hash of the search id, so rows that arrive later join the earlier ones.
+    """
+    out = os.path.join(folder, "splits")
+    rows = source.read(spark).withColumn("split", split_column(S.GROUP, ratio, seed))
+    _run(rows.writeStream.format("parquet").outputMode("append").partitionBy("split").option("path", out)
+         .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
+    return spark.read.parquet(out).groupBy(S.GROUP, "split").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def streaming_search_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign the searches of the streamed labelled log to training or validation, never cutting one."""
+    return search_split_stream(spark, log_source(data_dir), run_folder(spark, "streaming_search_split"))
+
+
+def rank_searches_stream(spark: SparkSession, source: StreamSource, folder: str, model_path: str) -> DataFrame:
+    """Score arriving rows with the stored ensemble and keep every search ranked.
+
+    A hotel's best score counts. Each batch ranks the searches that it adds to anew and leaves the others as they are.
+    """
+    table = KeyedTable(spark, os.path.join(folder, "rankings"), [S.GROUP], 16)
+
+    def rank(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
+        if existing is not None:
+            updates = updates.unionByName(existing.select(*updates.columns))
+        return rank_within_group(updates.groupBy(S.GROUP, S.ITEM).agg(F.max("score").alias("score")))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        scored = score_stored_ensemble(spark, batch, model_path).select(S.GROUP, S.ITEM, "score")
+        table.merge(scored, rank, batch_id=f"batch-{batch_id}")
+
+    _run(source.read(spark).writeStream.foreachBatch(update).option("checkpointLocation", os.path.join(folder, "checkpoint"))
+         .trigger(availableNow=True).start())
+    return table.read().select(S.GROUP, S.ITEM, "score", F.col("rank").cast("int"))
+
+
+def streaming_rank_searches(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Rank the hotels of the streamed unlabelled searches with a stored tree ensemble (the example one by default)."""
+    folder = run_folder(spark, "streaming_rank_searches")
+    if model_path is None:
+        model_path = os.path.join(folder, "ensemble")
+        for part, name in zip(stored_ensemble_example(spark), ("nodes", "weights")):
+            part.write.parquet(os.path.join(model_path, name))
+    source = StreamSource(os.path.join(data_dir, "test_impressions.parque[t]"), schema=S.TEST_SCHEMA)
+    return rank_searches_stream(spark, source, folder, model_path)
+
+
+STREAMING_RANK_SEARCHES_SQL = """
+WITH s AS (SELECT srch_id, prop_id, max(CAST(
+             CASE WHEN prop_location_score2 > 0.1 AND NOT isnan(prop_location_score2) THEN 0.5 ELSE -0.5 END
+             + CASE WHEN price_usd <= 120 THEN 0.1 ELSE -0.05 END + CASE WHEN promotion_flag = 1 THEN 0.3 ELSE 0.0 END AS DOUBLE)) AS score
+           FROM test_impressions GROUP BY srch_id, prop_id)
+SELECT srch_id, prop_id, score, CAST(row_number() OVER (PARTITION BY srch_id ORDER BY round(score, 9) DESC, prop_id) AS INTEGER) AS rank FROM s
+"""
+
 STREAMING_POSITION_BIAS_SQL = """
 SELECT random_bool, position, CAST(count(*) AS BIGINT) AS impressions,
        CAST(count(*) FILTER (WHERE click_bool = 1) AS DOUBLE) / count(*) AS click_rate,
