@@ -34,8 +34,7 @@ def price_cap(df: DataFrame, value: str = "price_usd", keys: list[str] | None =
               upper: float = S.PRICE_CAP_UPPER) -> DataFrame:
     """Per group: n non-null values and cap = the k-th smallest, k = n - floor(upper x n)."""
     keys = list(keys or [])
-    import math
-    target = Target("cap", 1.0 - upper, lambda n: n - math.floor(upper * n) - 1)
+    target = Target("cap", lambda n: n - F.floor(F.lit(upper) * n) - 1)
     return order_statistics(df, keys, value, [target])
 
 

@@ -157,8 +157,7 @@ def describe(df: DataFrame, columns: list[str], keys: list[str] | None = None,
              columns_by_key: dict | None = None) -> DataFrame:
     """Exact summary per column: count, mean, sample std, min, interpolated quartiles, max.
 
-    One pass computes the moments together with the quantile brackets, a
-    second finds the exact quartiles. ``columns_by_key`` limits, per value of
+    Moments and quartiles come from one count of equal values. ``columns_by_key`` limits, per value of
     a single key, which columns get a row (a column with no value gets
     count 0 and NULL statistics).
     """

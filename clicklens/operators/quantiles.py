@@ -1,240 +1,39 @@
-"""Exact order statistics and quantiles without collecting a column into one task.
+"""Exact order statistics and quantiles without holding a column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer. Here one pass counts each (group, value) pair (map-side combined);
-the distinct count, minimum, maximum and moments of every group are read off
-that table. Groups with at most EXACT_DISTINCT distinct values are ranked
-exactly with a running sum over their distinct values, a window partition
-bounded by that count. Larger groups take the bracket path: a pass finds,
-per group and target rank, a narrow bracket
-of values with ``percentile_approx`` (rank error at most n / accuracy). The
-bracket table has one row per group; it is collected (its size is checked)
-and broadcast. A second pass counts the values below each bracket and keeps
-the distinct values inside it with their counts; the value holding the rank
-is read off that short sorted list. The answer is exact; the work that is
-not a plain scan is bounded by the bracket width, not by the column's
-distinct count. A bracket that misses its rank (Spark's error bound rules
-it out, but it is checked) is recomputed unbounded for that group.
+buffer. Here equal values are counted first, and the counts are partitioned by
+range of value. The sums of the partitions before one tell which ranks lie in
+it, so a value at a given rank is found by a running sum over just the
+partition that holds it. All of it is aggregates and windows; nothing but the
+result's one row per group has to fit anywhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ACCURACY = 10_000
-# Distinct values inside the brackets that may be brought to the driver; above
-# this, the brackets are narrowed by value histograms first.
-MAX_CANDIDATES = 200_000
-HISTOGRAM_BINS = 1_000
-# Groups with at most this many distinct values are ranked from value counts.
-EXACT_DISTINCT = 200_000
-# Order statistics are meant for reports over a bounded number of groups
-# (logs x columns); per-item medians use Spark's median, whose per-group
-# buffer is a value count.
-MAX_GROUPS = 100_000
+from clicklens.session import ensure_checkpoint_dir
+
+MOMENTS = ("mean", "std", "min", "max")
 
 
 @dataclass(frozen=True)
 class Target:
-    """A 0-based rank to find: ``index(n)`` exactly, near fraction ``approx`` of n."""
+    """A named 0-based rank to find, as an expression of the number of values."""
     name: str
-    approx: float
-    index: Callable[[int], int]
-
-
-def _brackets(values: DataFrame, keys: list[str], targets: list[Target], width: float,
-              extra: dict | None = None) -> list[dict]:
-    lo = [max(0.0, t.approx - width) for t in targets]
-    hi = [min(1.0, t.approx + width) for t in targets]
-    extra = extra or {}
-    rows = (values.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lo + hi, ACCURACY).alias("_br"),
-                 *[fn(F.col("_v")).alias(f"_x_{name}") for name, fn in extra.items()])
-            .limit(MAX_GROUPS + 1).collect())
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"order_statistics is for at most {MAX_GROUPS} groups")
-    m = len(targets)
-    out = []
-    for r in rows:
-        if r["_br"] is None:
-            continue
-        n = int(r["_n"])
-        br = list(r["_br"])
-        out.append({**{k: r[k] for k in keys}, "_n": n,
-                    "_lo": [float(br[i]) for i in range(m)], "_hi": [float(br[m + i]) for i in range(m)],
-                    "_ix": [int(t.index(n)) for t in targets]})
-    return out
-
-
-def _search(values: DataFrame, keys: list[str], brackets: list[dict], m: int) -> list[dict]:
-    spark = values.sparkSession
-    key_fields = [f for f in values.schema.fields if f.name in keys]
-    # Targets near the same fraction share one bracket.
-    spans = sorted({(b["_lo"][i], b["_hi"][i]) for b in brackets for i in range(m)})
-    per_group = {}
-    for b in brackets:
-        per_group[tuple(b[k] for k in keys)] = b
-    width = max(len({(b["_lo"][i], b["_hi"][i]) for i in range(m)}) for b in brackets)
-    fields = key_fields + [T.StructField(f"_l{j}", T.DoubleType()) for j in range(width)] + \
-        [T.StructField(f"_h{j}", T.DoubleType()) for j in range(width)]
-    rows, slots = [], {}
-    for key, b in per_group.items():
-        uniq = sorted({(b["_lo"][i], b["_hi"][i]) for i in range(m)})
-        uniq += [(float("inf"), float("-inf"))] * (width - len(uniq))
-        slots[key] = uniq
-        rows.append(key + tuple(lo for lo, _ in uniq) + tuple(hi for _, hi in uniq))
-    del spans
-    br = spark.createDataFrame(rows, T.StructType(fields))
-    joined = values.join(F.broadcast(br), keys) if keys else values.crossJoin(F.broadcast(br))
-    inside = None
-    for j in range(width):
-        c = (F.col("_v") >= F.col(f"_l{j}")) & (F.col("_v") <= F.col(f"_h{j}"))
-        inside = c if inside is None else (inside | c)
-    # One pass: values inside a bracket are kept with their counts; all other
-    # rows fold into one row per group that counts what lies below each bracket.
-    slot = F.when(inside, F.col("_v"))
-    agg = joined.groupBy(*keys, slot.alias("_s")).agg(
-        F.count(F.lit(1)).alias("_c"),
-        *[F.count_if(F.col("_v") < F.col(f"_l{j}")).alias(f"_b{j}") for j in range(width)])
-    agg = agg.persist()
-    if agg.where(F.col("_s").isNotNull()).count() > MAX_CANDIDATES:
-        below_rows = {tuple(r[k] for k in keys): [r[f"_b{j}"] for j in range(width)]
-                      for r in agg.groupBy(*keys).agg(*[F.sum(f"_b{j}").alias(f"_b{j}") for j in range(width)]).collect()}
-        agg.unpersist()
-        return _narrowed(joined, keys, per_group, slots, below_rows, m)
-    got: dict = {}
-    below_rows: dict = {}
-    for r in agg.collect():
-        key = tuple(r[k] for k in keys)
-        if r["_s"] is None:
-            below_rows[key] = [r[f"_b{j}"] for j in range(width)]
-        else:
-            got.setdefault(key, []).append((r["_s"], r["_c"]))
-            # Values inside one bracket can lie below another one.
-            acc = below_rows.setdefault(("_in",) + key, [0] * width)
-            for j in range(width):
-                acc[j] += r[f"_b{j}"]
-    for key in per_group:
-        extra = below_rows.pop(("_in",) + key, [0] * width)
-        base = below_rows.get(key, [0] * width)
-        below_rows[key] = [a + e for a, e in zip(base, extra)]
-    agg.unpersist()
-    results = []
-    for key, b in per_group.items():
-        vals = sorted(got.get(key, []))
-        out = []
-        for i in range(m):
-            ix = b["_ix"][i]
-            value = None
-            if 0 <= ix < b["_n"]:
-                j = slots[key].index((b["_lo"][i], b["_hi"][i]))
-                lo, hi = slots[key][j]
-                run = below_rows.get(key, [0] * width)[j]
-                for v, c in vals:
-                    if v < lo or v > hi:
-                        continue
-                    if run <= ix < run + c:
-                        value = v
-                        break
-                    run += c
-            out.append(value)
-        results.append({**{k: b[k] for k in keys}, "_n": b["_n"], "_vals": out, "_ix": b["_ix"]})
-    return results
-
-
-def _narrowed(joined: DataFrame, keys: list[str], per_group: dict, slots: dict, below_rows: dict,
-              m: int) -> list[dict]:
-    """Find each target's value by splitting its bracket into equal-width value bins, pass by pass.
+    index: Callable[[Column], Column]
 
-    Each pass counts the values per bin (at most HISTOGRAM_BINS rows per
-    target reach the driver) and keeps the bin that holds the rank; values
-    are assigned to bins by one fixed formula, so the chain of chosen bins
-    defines the remaining set exactly. Once it holds few distinct values,
-    they are counted one by one.
-    """
-    results = []
-    for key, b in per_group.items():
-        key_cond = F.lit(True)
-        for k, v in zip(keys, key):
-            key_cond = key_cond & (F.col(k) == F.lit(v))
-        out = []
-        for i in range(m):
-            ix = b["_ix"][i]
-            if not 0 <= ix < b["_n"]:
-                out.append(None)
-                continue
-            j = slots[key].index((b["_lo"][i], b["_hi"][i]))
-            lo, hi = slots[key][j]
-            below = below_rows.get(key, [0] * len(slots[key]))[j]
-            cond = key_cond & (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi))
-            value = None
-            for _ in range(64):
-                sub = joined.where(cond)
-                stats = sub.agg(F.approx_count_distinct("_v").alias("d"), F.min("_v").alias("a"),
-                                F.max("_v").alias("z")).first()
-                if stats["d"] is None or stats["d"] <= MAX_CANDIDATES // 10 or stats["a"] == stats["z"]:
-                    run = below
-                    for r in sorted(sub.groupBy("_v").count().collect()):
-                        if run <= ix < run + r["count"]:
-                            value = r["_v"]
-                            break
-                        run += r["count"]
-                    break
-                a, z = stats["a"], stats["z"]
-                bin_ = F.least(F.floor((F.col("_v") - F.lit(a)) / F.lit(z - a) * HISTOGRAM_BINS),
-                               F.lit(HISTOGRAM_BINS - 1))
-                counts = sorted((r[0], r[1]) for r in sub.groupBy(bin_.alias("_bin")).count().collect())
-                run = below
-                for bn, c in counts:
-                    if run <= ix < run + c:
-                        below = run
-                        cond = cond & (bin_ == F.lit(bn))
-                        break
-                    run += c
-            out.append(value)
-        results.append({**{k: b[k] for k in keys}, "_n": b["_n"], "_vals": out, "_ix": b["_ix"]})
-    return results
-
-
-def _exact_by_counts(counts: DataFrame, keys: list[str], groups: list[dict], m: int) -> list[dict]:
-    from pyspark.sql import Window
-    spark = counts.sparkSession
-    key_fields = [f for f in counts.schema.fields if f.name in keys]
-    tschema = T.StructType(key_fields + [T.StructField("_t", T.IntegerType()), T.StructField("_ix", T.LongType())])
-    trows = [tuple(g[k] for k in keys) + (i, int(ix)) for g in groups for i, ix in enumerate(g["_ix"])
-             if 0 <= ix < g["_n"]]
-    if not trows:
-        return [{**{k: g[k] for k in keys}, "_n": g["_n"], "_vals": [None] * m, "_ix": g["_ix"]} for g in groups]
-    targets = F.broadcast(spark.createDataFrame(trows, tschema))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_run", F.sum("_c").over(w))
-    joined = ranked.join(targets, keys) if keys else ranked.crossJoin(targets)
-    hits = joined.where((F.col("_run") - F.col("_c") <= F.col("_ix")) & (F.col("_ix") < F.col("_run")))
-    found = {}
-    for r in hits.select(*keys, "_t", "_v").collect():
-        found[(tuple(r[k] for k in keys), r["_t"])] = r["_v"]
-    out = []
-    for g in groups:
-        key = tuple(g[k] for k in keys)
-        out.append({**{k: g[k] for k in keys}, "_n": g["_n"], "_ix": g["_ix"],
-                    "_vals": [found.get((key, i)) for i in range(m)]})
-    return out
 
-
-def _restrict(values: DataFrame, keys: list[str], groups: list[dict], all_groups: int) -> DataFrame:
-    if len(groups) == all_groups or not keys:
-        return values
-    key_fields = [f for f in values.schema.fields if f.name in keys]
-    sel = values.sparkSession.createDataFrame([tuple(g[k] for k in keys) for g in groups], T.StructType(key_fields))
-    return values.join(F.broadcast(sel), keys, "left_semi")
-
-
-MOMENTS = ("mean", "std", "min", "max")
+def _join(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join by ``keys``, NULL equal to NULL; keeps the keys of ``rows``."""
+    other = other.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[c for c in other.columns if c not in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)], F.lit(True))
+    return rows.join(other, same, how).drop(*[f"_k{i}" for i in range(len(keys))])
 
 
 def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
@@ -246,70 +45,43 @@ def order_statistics(df: DataFrame, keys: list[str], value: str | Column,
     group that has at least one value. With ``moments`` it also has mean,
     sample std (NULL below two values), min and max, from the same counts.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     v = F.col(value) if isinstance(value, str) else value
     values = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    m = len(targets)
-    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).persist()
-    rows = (counts.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.sum(F.col("_v") * F.col("_c")).alias("_s1")).limit(MAX_GROUPS + 1).collect())
-    if len(rows) > MAX_GROUPS:
-        counts.unpersist()
-        raise ValueError(f"order_statistics is for at most {MAX_GROUPS} groups")
-    groups = [{**{k: r[k] for k in keys}, "_n": int(r["_n"]), "_d": int(r["_d"]),
-               "_extra": {"min": r["_min"], "max": r["_max"], "mean": r["_s1"] / r["_n"]},
-               "_ix": [int(t.index(int(r["_n"]))) for t in targets]} for r in rows if r["_n"]]
-    if moments and groups:
-        key_fields = [f for f in values.schema.fields if f.name in keys]
-        means = values.sparkSession.createDataFrame(
-            [tuple(g[k] for k in keys) + (float(g["_extra"]["mean"]),) for g in groups],
-            T.StructType(key_fields + [T.StructField("_mean", T.DoubleType())]))
-        j = counts.join(F.broadcast(means), keys) if keys else counts.crossJoin(F.broadcast(means))
-        ss = {tuple(r[k] for k in keys): r["_ss"] for r in j.groupBy(*keys).agg(
-            F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) * (F.col("_v") - F.col("_mean"))).alias("_ss")).collect()}
-        for g in groups:
-            n = g["_n"]
-            g["_extra"]["std"] = (ss[tuple(g[k] for k in keys)] / (n - 1)) ** 0.5 if n >= 2 else None
-    small = [g for g in groups if g["_d"] <= EXACT_DISTINCT]
-    large = [g for g in groups if g["_d"] > EXACT_DISTINCT]
-    results = []
-    if small:
-        results += _exact_by_counts(_restrict(counts, keys, small, len(groups)), keys, small, m)
-    if large:
-        sub = _restrict(values, keys, large, len(groups))
-        brackets = _brackets(sub, keys, targets, 3.0 / ACCURACY)
-        found = _search(sub, keys, brackets, m) if brackets else []
-        missed = [r for r in found if any(x is None and 0 <= ix < r["_n"] for x, ix in zip(r["_vals"], r["_ix"]))]
-        if missed:
-            miss_keys = {tuple(r[k] for k in keys) for r in missed}
-            wide = [{**b, "_lo": [float("-inf")] * m, "_hi": [float("inf")] * m} for b in brackets
-                    if tuple(b[k] for k in keys) in miss_keys]
-            redo = {tuple(r[k] for k in keys): r for r in _search(sub, keys, wide, m)}
-            found = [redo.get(tuple(r[k] for k in keys), r) for r in found]
-        results += found
-    counts.unpersist()
-    key_fields = [f for f in values.schema.fields if f.name in keys]
-    names = list(MOMENTS) if moments else []
-    schema = T.StructType(key_fields + [T.StructField("n", T.LongType())] +
-                          [T.StructField(t.name, T.DoubleType()) for t in targets] +
-                          [T.StructField(name, T.DoubleType()) for name in names])
-    extras = {tuple(g[k] for k in keys): g["_extra"] for g in groups}
-    out = []
-    for r in results:
-        key = tuple(r[k] for k in keys)
-        ex = extras[key]
-        out.append(key + (r["_n"],) + tuple(r["_vals"]) +
-                   tuple(None if ex[name] is None else float(ex[name]) for name in names))
-    return df.sparkSession.createDataFrame(out, schema)
+    # Stored, as the borders of the partitions are drawn from a sample and must not change between uses.
+    counts = (values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(*keys, "_v")
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    parts = counts.groupBy(*keys, "_part").agg(F.sum("_c").alias("_size"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"),
+                                               F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    groups = parts.groupBy(*keys).agg(F.sum("_size").alias("n"), (F.sum("_sum") / F.sum("_size")).alias("mean"),
+                                      F.min("_min").alias("min"), F.max("_max").alias("max")).where("n > 0")
+
+    through = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_part"))
+    total = F.sum("_size").over(Window.partitionBy(*keys))
+    asked = F.explode(F.array(*[F.struct(F.lit(i).alias("target"), t.index(F.col("_n")).cast("long").alias("rank")) for i, t in enumerate(targets)]))
+    places = (parts.select(*keys, "_part", "_size", (through - F.col("_size")).alias("_before"), total.alias("_n"))
+              .select(*keys, "_part", "_size", "_before", asked.alias("_asked"))
+              .select(*keys, "_part", "_asked.target", (F.col("_asked.rank") - F.col("_before")).alias("_rest"), "_size")
+              .where("_rest >= 0 AND _rest < _size").drop("_size"))
+    run = F.sum("_c").over(Window.partitionBy(*keys, "_part", "target").orderBy("_v"))
+    hits = (_join(counts, places, [*keys, "_part"]).withColumn("_run", run)
+            .where("_rest < _run AND _rest >= _run - _c").groupBy(*keys)
+            .agg(*[F.max(F.when(F.col("target") == i, F.col("_v"))).alias(t.name) for i, t in enumerate(targets)]))
+    out = _join(groups, hits, keys, "left")
+    if moments:
+        apart = F.col("_v") - F.col("mean")
+        spread = (_join(counts, groups.select(*keys, "mean", "n"), keys).groupBy(*keys)
+                  .agg(F.when(F.first("n") > 1, F.sqrt(F.sum(F.col("_c") * apart * apart) / (F.first("n") - 1))).alias("std")))
+        out = _join(out, spread, keys, "left")
+    return out.select(*keys, "n", *[t.name for t in targets], *(MOMENTS if moments else ())).checkpoint()
 
 
 def quantile_targets(probs: list[float]) -> list[Target]:
     """Targets for linear interpolation at place p x (n - 1): the values at floor and ceil."""
-    import math
     out = []
     for j, p in enumerate(probs):
-        out.append(Target(f"_q{j}_lo", p, lambda n, p=p: math.floor(p * (n - 1))))
-        out.append(Target(f"_q{j}_hi", p, lambda n, p=p: math.ceil(p * (n - 1))))
+        out.append(Target(f"_q{j}_lo", lambda n, p=p: F.floor(F.lit(p) * (n - 1))))
+        out.append(Target(f"_q{j}_hi", lambda n, p=p: F.ceil(F.lit(p) * (n - 1))))
     return out
 
 

@@ -33,19 +33,22 @@ def test_interpolated_quantiles_match_numpy(spark, values):
     assert [r["a"], r["b"], r["c"]] == pytest.approx(list(exp))
 
 
-def test_order_statistics_exact_with_narrow_brackets(spark, monkeypatch):
-    monkeypatch.setattr(Q, "EXACT_DISTINCT", 0)
-    # A tiny accuracy makes the first brackets wide of the mark for large n; results stay exact.
-    monkeypatch.setattr(Q, "ACCURACY", 20)
+def test_order_statistics_per_group(spark):
+    """Groups of unlike size (one of them NULL), many ties, and a group of one value."""
     rng = np.random.default_rng(3)
-    vals = np.round(rng.lognormal(3, 1.5, 5000), 1)
-    df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(vals)], "x double, g int")
-    t = Q.Target("k", 0.97, lambda n: n - int(np.floor(0.03 * n)) - 1)
-    got = {r["g"]: r["k"] for r in Q.order_statistics(df, ["g"], "x", [t]).collect()}
-    for g in range(3):
-        part = np.sort(vals[np.arange(len(vals)) % 3 == g])
+    vals = np.concatenate([np.round(rng.lognormal(3, 1.5, 5000), 1), np.full(500, 87.5), [4.0]])
+    group = np.concatenate([np.arange(5000) % 3, np.zeros(500, int), [9]])
+    df = spark.createDataFrame([(float(v), None if g == 2 else int(g)) for v, g in zip(vals, group)], "x double, g int").repartition(5)
+    cap = Q.Target("k", lambda n: n - F.floor(F.lit(0.03) * n) - 1)
+    beyond = Q.Target("none", lambda n: n)
+    got = {r["g"]: r for r in Q.order_statistics(df, ["g"], "x", [cap, beyond], moments=True).collect()}
+    assert len(got) == 4
+    for g in (0, 1, 2, 9):
+        part, r = np.sort(vals[group == g]), got[None if g == 2 else g]
         n = len(part)
-        assert got[g] == part[n - int(np.floor(0.03 * n)) - 1]
+        assert (r["n"], r["k"], r["none"], r["min"], r["max"]) == (n, part[n - int(np.floor(0.03 * n)) - 1], None, part[0], part[-1])
+        assert r["mean"] == pytest.approx(part.mean())
+        assert r["std"] == (pytest.approx(part.std(ddof=1)) if n > 1 else None)
 
 
 def test_group_split_exact_disjoint_and_seeded(spark):
@@ -125,25 +128,3 @@ def test_keyed_table_idempotent_and_order_free(spark, tmp_path):
     t.merge(spark.createDataFrame([(1, 5)], "k int, v int"), replace_by_key(["k"]), "x")
     t.merge(spark.createDataFrame([(1, 7)], "k int, v int"), replace_by_key(["k"]), "y")
     assert t.read().collect()[0]["v"] == 7
-
-
-def test_order_statistics_exact_when_brackets_hold_too_many_values(spark, monkeypatch):
-    monkeypatch.setattr(Q, "EXACT_DISTINCT", 0)
-    monkeypatch.setattr(Q, "ACCURACY", 10)
-    monkeypatch.setattr(Q, "MAX_CANDIDATES", 20)
-    monkeypatch.setattr(Q, "HISTOGRAM_BINS", 4)
-    rng = np.random.default_rng(9)
-    vals = np.concatenate([rng.normal(100, 30, 3000), np.full(500, 87.5)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    res = Q.interpolated_quantiles(df, [], "x", [0.25, 0.5, 0.97], ["a", "b", "c"]).first()
-    assert [res["a"], res["b"], res["c"]] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.97])))
-
-
-def test_order_statistics_bracket_path_matches_count_path(spark, monkeypatch):
-    rng = np.random.default_rng(5)
-    vals = np.round(rng.lognormal(2, 1, 4000), 2)
-    df = spark.createDataFrame([(float(v), int(i % 2)) for i, v in enumerate(vals)], "x double, g int")
-    exact = Q.interpolated_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], ["a", "b", "c"]).orderBy("g").collect()
-    monkeypatch.setattr(Q, "EXACT_DISTINCT", 0)
-    bracket = Q.interpolated_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9], ["a", "b", "c"]).orderBy("g").collect()
-    assert [tuple(r) for r in exact] == [tuple(r) for r in bracket]
