@@ -8,6 +8,11 @@ reach the required overlap are probed in the long lists by binary search
 (DivideSkip). Sets already in one component are not compared again, so a group
 of thousands of near copies needs about one search each.
 
+A pool too large for one task is searched in parts. Groups found there are merged
+through one text of each, in rounds. Texts still apart meet only in pairs that
+share a rare n-gram (prefix filter) and a min-hash key, so many different pages
+on one template cost little more than their own length.
+
 Two texts whose index is just at the threshold share no key, and so are missed,
 with a probability below one in a million.
 
@@ -34,6 +39,8 @@ from clicklens.session import ensure_checkpoint_dir, ship_package
 KEYS, ROWS_PER_KEY = 48, 6
 #: Texts searched together in one task.
 POOL_ROWS = 1000
+#: Texts of large pools whose n-grams are counted to tell common from rare ones, and how many common ones are kept.
+COUNTED_TEXTS, COMMON_GRAMS = 5000, 200_000
 #: Candidates of one search from which on all its lists are merged.
 MANY = 50
 
@@ -149,6 +156,101 @@ def _search(docs: DataFrame, pools: DataFrame, size: int, percent: int) -> DataF
     return docs.join(pools, "id").select("pool", "id", "body").groupBy("pool").applyInArrow(run, "a long, b long")
 
 
+def _common_grams(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that several texts of a sample have, sorted, and in how many. They decide what is searched first, not what is found."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for s in shingle_sets(batch.column(0), size):
+                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["gram"])
+
+    step = max(1, texts.count() // COUNTED_TEXTS)
+    sample = texts.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(step)) == 0)
+    counted = sample.select("body").mapInArrow(grams, "gram long").groupBy("gram").count().where("count > 1")
+    table = counted.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).toArrow()
+    found, counts = table["gram"].to_numpy().view(np.uint64), table["count"].to_numpy()
+    order = np.argsort(found)
+    return found[order], counts[order]
+
+
+def rare_grams(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
+    """The rarest n-grams of a set, and how many of them count when the other set is larger.
+
+    With one order for all sets, two whose Jaccard index is at least ``percent``/100 share one of the larger
+    set's n-grams returned here and of the smaller set's counted ones.
+    """
+    n, times = len(grams), np.zeros(len(grams), np.int64)
+    if len(common[0]):
+        near = np.minimum(np.searchsorted(common[0], grams), len(common[0]) - 1)
+        times = np.where(common[0][near] == grams, common[1][near], 0)
+    return grams[np.lexsort((grams, times))][:n + 1 - -(-percent * n // 100)], n + 1 - -(-2 * percent * n // (100 + percent))
+
+
+def _candidates(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts with different labels that share a rare n-gram; ``texts`` has ``id``, ``label`` and ``body``."""
+    common = _common_grams(texts, size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column(2), size)
+            found = [rare_grams(s, common, percent) for s in sets]
+            many = np.array([len(rare) if len(s) else 0 for s, (rare, _) in zip(sets, found)], np.int64)
+            yield pa.RecordBatch.from_arrays([
+                *(pa.array(np.repeat(x, many)) for x in (batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.array([len(s) for s in sets], np.int64))),
+                pa.array(np.concatenate([np.zeros(0, np.uint64), *(rare for rare, _ in found)]).view(np.int64)),
+                pa.array(np.concatenate([np.zeros(0, bool), *(np.arange(n) < short for n, (_, short) in zip(many, found))]))],
+                ["id", "label", "n", "gram", "short"])
+
+    grams = texts.select("id", "label", "body").mapInArrow(run, "id long, label long, n long, gram long, short boolean")
+    shared = grams.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
+    grams = grams.join(shared, "gram").checkpoint()
+    # Texts of an n-gram's largest group are only paired with the others, never with each other.
+    main = grams.groupBy("gram", "label").count().groupBy("gram").agg(F.max_by("label", "count").alias("main"))
+    rest = grams.join(main, "gram").where("label <> main").drop("main")
+    reaches = "({0}.short AND ({0}.n < {1}.n OR {0}.n = {1}.n AND {0}.id < {1}.id) AND 100 * {0}.n >= %d * {1}.n)" % percent
+    pairs = rest.alias("x").join(grams.alias("y"), F.expr(f"x.gram = y.gram AND x.label <> y.label AND ({reaches.format('x', 'y')} OR {reaches.format('y', 'x')})"))
+    return pairs.select(F.expr("least(x.id, y.id)").alias("a"), F.expr("greatest(x.id, y.id)").alias("b")).distinct()
+
+
+def _compare(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose Jaccard index is at least ``percent``/100."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for x, y in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size)):
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                near.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    left, right = docs.select(F.col("id").alias("a"), F.col("body").alias("x")), docs.select(F.col("id").alias("b"), F.col("body").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+
+def _link_parts(docs: DataFrame, keys: DataFrame, large: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+    """``links`` and those between the parts of large pools; ``large`` has ``node`` and ``component``, ``keys`` the min-hash keys by ``id``."""
+    before = None
+    while True:
+        done = connected_components(links).withColumnRenamed("component", "label")
+        now = large.join(done, "node", "left").select("node", "component", F.coalesce("label", "node").alias("label")).checkpoint()
+        groups = now.groupBy("component", "label").count().where("count > 1")
+        heads = groups.join(groups.groupBy("component").agg(F.count("*").alias("heads")).where("heads > 1"), "component").checkpoint()
+        count = heads.count()
+        if not count or before and 2 * count > before:
+            break
+        part = F.pmod(F.xxhash64("label", F.lit(count)), F.ceil(F.col("heads") / POOL_ROWS).cast("long"))
+        pools = heads.select(F.col("label").alias("id"), F.struct("component", part.alias("part")).alias("pool"))
+        links, before = links.unionByName(_search(docs, pools, size, percent)).checkpoint(), count
+    apart = now.groupBy("component").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("component")
+    left = now.join(apart, "component").select(F.col("node").alias("id"), "label").checkpoint()
+    if not left.take(1):
+        return links
+    pairs = _candidates(docs.join(left, "id"), size, percent)
+    pairs = (pairs.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("x")), "a").join(keys.select(F.col("id").alias("b"), F.col("keys").alias("y")), "b")
+             .where(F.arrays_overlap("x", "y")).select("a", "b").checkpoint())
+    return links.unionByName(_compare(pairs, docs, size, percent)).checkpoint()
+
+
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, the smallest id it is linked with, directly or not."""
     spark = docs.sparkSession
@@ -170,22 +272,9 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     slots = max(1, placed.count() // POOL_ROWS)
     small = placed.where("parts = 1").select(F.col("node").alias("id"), F.struct(F.lit(-1).cast("long").alias("g"), F.pmod(F.xxhash64("component"), F.lit(slots)).alias("i"), F.lit(0).cast("long").alias("j")).alias("pool"))
     large = placed.where("parts > 1")
-    block = lambda i, j: F.struct(F.col("component").alias("g"), F.col(i).cast("long").alias("i"), F.col(j).cast("long").alias("j")).alias("pool")
-    links = _search(docs, small.unionByName(large.select(F.col("node").alias("id"), block("part", "part"))), size, percent).checkpoint()
+    links = _search(docs, small.unionByName(large.select(F.col("node").alias("id"), F.struct(F.col("component").alias("g"), F.col("part").alias("i"), F.lit(0).cast("long").alias("j")).alias("pool"))), size, percent).checkpoint()
     if large.take(1):
-        # A pool over the size of a task was searched in parts. One text of each component found so far
-        # links the parts; only where a pool still falls apart are its parts compared two by two.
-        for last in (False, True):
-            done = connected_components(links)
-            now = large.join(done, "node", "left").select("node", large["component"], "parts", "part", F.coalesce(done["component"], "node").alias("label"))
-            if not last:
-                heads = now.where("label = node").select(F.col("node").alias("id"), block("parts", "parts"))
-                links = links.unionByName(_search(docs, heads, size, percent)).checkpoint()
-                continue
-            split = now.groupBy("component").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("component")
-            pairs = (now.join(split, "component").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                     .where("other <> part").withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")))
-            links = links.unionByName(_search(docs, pairs.select(F.col("node").alias("id"), block("i", "j")), size, percent)).checkpoint()
+        links = _link_parts(docs, classes, large.select("node", "component"), links, size, percent)
     same_id = known.select(F.col("id").alias("a"), "digest").join(classes.select("digest", F.col("id").alias("b")), "digest").select("a", "b")
     found = connected_components(links.unionByName(same_id))
     return (signed.join(found, signed["id"] == found["node"], "left")

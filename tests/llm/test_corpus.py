@@ -68,6 +68,25 @@ def test_similar_components(spark, odd_docs, no_docs, monkeypatch, pool_rows):
     assert jaccard_join.similar_components(no_docs).count() == 0
 
 
+def test_pages_on_one_template_are_searched_in_small_pools(spark, monkeypatch):
+    """Different pages with a long common part chain into one pool; the near copies among them are found, and no task gets them all."""
+    monkeypatch.setattr(jaccard_join, "POOL_ROWS", 20)
+    search, largest = jaccard_join._search, []
+
+    def watched(docs, pools, size, percent):
+        largest.append(pools.groupBy("pool").count().agg(F.max("count")).first()[0] or 0)
+        return search(docs, pools, size, percent)
+
+    monkeypatch.setattr(jaccard_join, "_search", watched)
+    template = [f"t{i}" for i in range(120)]
+    pages = [template + [f"p{i}w{k}" for k in range(40)] for i in range(300)]
+    copies = [[*pages[i][:-2], "other", "end"] for i in range(0, 300, 10)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(pages + copies)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_components(docs, 4, 85).collect()}
+    assert found == {i: i if i < 300 else (i - 300) * 10 for i in range(330)}
+    assert max(largest) < 60
+
+
 def test_repeated_passages(odd_docs, no_docs):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in odd_docs.collect()]
     for size in (5, 35):
