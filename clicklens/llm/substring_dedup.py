@@ -7,7 +7,9 @@ Consecutive windows with the same minimiser (the lowest hash among their short
 word runs) form one super-k-mer: a single packed string that holds them all.
 Equal windows have equal minimisers, so a first pass counts only minimisers, and
 only strings whose minimiser occurs again travel to its bucket. There equal
-strings are merged, then their windows are sorted and counted exactly. Equal
+strings are merged, then their windows are sorted and counted exactly. A common
+line between different neighbours gives one minimiser a string per text; the
+windows of such minimisers are counted across tasks, by a digest of each. Equal
 texts are handled once and counted, so groups of copies cost one text.
 
 Defined results: a NULL or empty text has no words and keeps none. Texts shorter
@@ -27,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.words import blocks, find_words, hash_windows, hash_words
-from clicklens.session import run_folder, ship_package
+from clicklens.session import ensure_checkpoint_dir, run_folder, ship_package
 
 WINDOW = 35
 #: Words in the short runs among which the minimiser is chosen.
 RUN = 8
+#: Strings of one minimiser whose windows one task may sort.
+BUCKET_STRINGS = 2000
 
 
 class Packed:
@@ -102,12 +106,17 @@ def _strings(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
                 ["minimiser", "string_id", "string", "text", "start"])
 
 
+def windows_of(string: bytes, size: int) -> list[bytes]:
+    """All windows of a packed string, in order."""
+    cuts = [-1, *(i for i, c in enumerate(string) if c == 32), len(string)]
+    return [string[cuts[i] + 1:cuts[i + size]] for i in range(len(cuts) - size)]
+
+
 def repeated_windows(strings: list[tuple[bytes, bytes, int]], size: int) -> list[tuple[bytes, list[int]]]:
     """For each string (id, words, places, 2 for several) of one bucket: which of its windows occur at two places or more."""
     windows = []
     for n, (_, string, places) in enumerate(strings):
-        cuts = [-1, *(i for i, c in enumerate(string) if c == 32), len(string)]
-        windows += [(string[cuts[i] + 1:cuts[i + size]], n, i, places) for i in range(len(cuts) - size)]
+        windows += [(window, n, i, places) for i, window in enumerate(windows_of(string, size))]
     windows.sort()
     found: list[list[int]] = [[] for _ in strings]
     for _, same in groupby(windows, lambda x: x[0]):
@@ -132,6 +141,16 @@ def _count(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(windows, pa.list_(pa.int32()))], ["string_id", "windows"])
 
 
+def _digests(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A digest of every window of every string."""
+    for batch in batches:
+        found = [[hashlib.blake2b(w, digest_size=16).digest() for w in windows_of(s, size)] for s in batch.column(1).to_pylist()]
+        string = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0).take(pa.array(string)), pa.array([i for x in found for i in range(len(x))], pa.int32()),
+            pa.array([d for x in found for d in x], pa.binary()), batch.column(2).take(pa.array(string))], ["string_id", "start", "window", "places"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The words of each text outside repeated windows."""
     for batch in batches:
@@ -162,10 +181,25 @@ def _at_two_places(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*ends).select(*keys, F.when(several, 2).otherwise(1).alias("places"))
 
 
+def _repeated(strings: DataFrame, size: int) -> DataFrame:
+    """The repeated windows of each string: ``string_id`` and ``windows``, the places of their first words."""
+    large = strings.groupBy("minimiser").count().where(F.col("count") > BUCKET_STRINGS).select("minimiser").checkpoint()
+    merged = _at_two_places(strings.join(large, "minimiser", "left_anti"), "minimiser", "string_id", "string")
+    counted = (merged.repartition("minimiser").sortWithinPartitions("minimiser")
+               .mapInArrow(lambda b: _count(b, size), "string_id binary, windows array<int>"))
+    if not large.take(1):
+        return counted
+    merged = _at_two_places(strings.join(large, "minimiser", "left_semi"), "string_id", "string")
+    windows = merged.mapInArrow(lambda b: _digests(b, size), "string_id binary, start int, window binary, places int")
+    again = windows.groupBy("window").agg(F.sum("places").alias("n")).where("n > 1").select("window")
+    return counted.unionByName(windows.join(again, "window").groupBy("string_id").agg(F.collect_list("start").alias("windows")))
+
+
 def remove_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_words``, ``n_removed`` and ``kept``, its other words joined by one space."""
     spark = docs.sparkSession
     ship_package(spark)
+    ensure_checkpoint_dir(spark)
     folder = run_folder(spark, "repeated-passages")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -181,10 +215,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
     chosen = docs.join(asked.where("marks IS NOT NULL").select("text", "one", "marks"), "text").where("id <=> one").select("text", "body", "marks")
     strings = stored(chosen.mapInArrow(lambda b: _strings(b, size), "minimiser long, string_id binary, string binary, text long, start int"), "strings")
     places = strings.select("string_id", "text", "start").distinct()
-    merged = _at_two_places(strings, "minimiser", "string_id", "string")
-    counted = (merged.repartition("minimiser").sortWithinPartitions("minimiser")
-               .mapInArrow(lambda b: _count(b, size), "string_id binary, windows array<int>"))
-    repeats = (places.join(counted, "string_id").select("text", F.transform("windows", lambda w: w + F.col("start")).alias("windows"))
+    repeats = (places.join(_repeated(strings, size), "string_id").select("text", F.transform("windows", lambda w: w + F.col("start")).alias("windows"))
                .groupBy("text").agg(F.flatten(F.collect_list("windows")).alias("windows")))
     found = stored(asked.select("text", "copies").join(repeats, "text", "left").where("copies > 1 OR windows IS NOT NULL"), "repeats")
     out = (docs.join(found, "text", "left").select("id", "body", "copies", "windows")

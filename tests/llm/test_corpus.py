@@ -99,6 +99,28 @@ def test_repeated_passages(odd_docs, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_common_line_between_different_words(spark, monkeypatch):
+    """One line in all texts gives its minimiser a string per text; no task gets them all, and the repeated windows are found."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_STRINGS", 10, raising=False)
+    frame, largest = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def watched(self, *keys):
+        if "minimiser" in keys:
+            largest.append(self.groupBy("minimiser").count().agg(F.max("count")).first()[0] or 0)
+        return repartition(self, *keys)
+
+    monkeypatch.setattr(frame, "repartition", watched)
+    line = [f"line{i}" for i in range(9)]
+    texts = [[f"a{i // 2 if i < 20 else i}x{k}" for k in range(15)] + line + [f"b{i}x{k}" for k in range(15)] for i in range(60)]
+    seen = Counter(tuple(w[i:i + 12]) for w in texts for i in range(len(w) - 11))
+    expected = {n: len({i + k for i in range(len(w) - 11) if seen[tuple(w[i:i + 12])] > 1 for k in range(12)}) for n, w in enumerate(texts)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(docs, 12).collect()} == expected
+    assert expected[0] == 24 and expected[59] == 0
+    assert max(largest) <= 10
+
+
 def test_language_model_counts(odd_docs, no_docs):
     rows = [(r.doc_id, WORD.findall((r.text or "").translate(LOWER)) + ["\0"]) for r in odd_docs.collect()]
     count = Counter(w for i, words in rows if i != 7 for w in words)
