@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
@@ -37,6 +38,7 @@ MIN_SHARED = 1000
 BLOCK_LINES = 1000
 DATE = "2024-01-01T00:00:00Z"
 _LEVEL = 1
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
 def _gzip(data: bytes) -> bytes:
@@ -49,12 +51,15 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def capture_key(url: str | None) -> str:
-    """The URL without scheme, host labels in reverse, so that a domain's pages sort together."""
+    """The URL without scheme, host labels in reverse, so that a domain's pages sort together.
+
+    Control characters are percent-encoded: none may sort below the tab that ends a key in an index line.
+    """
     _, _, rest = (url or "").rpartition("://")
     host, slash, path = rest.partition("/")
     name, colon, port = host.partition(":")
     labels = ",".join(reversed(name.lower().split(".")))
-    return f"{labels}{colon}{port}){slash}{path}".replace("\t", "%09").replace("\n", "%0A").replace("\r", "%0D") if rest else ""
+    return _CONTROL.sub(lambda c: f"%{ord(c[0]):02X}", f"{labels}{colon}{port}){slash}{path}") if rest else ""
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, responds: int | None) -> bytes:

@@ -180,6 +180,12 @@ def test_archive_round_trip(spark, monkeypatch, tmp_path):
     assert warc.read_archive(pages, str(tmp_path / "empty")).count() == 0
 
 
+def test_index_lines_sort_like_their_keys():
+    keys = [(warc.capture_key(url), page) for url in ("h/a", "h/a\x01", "h/a\x08b", "h/a\tb", "h/a b") for page in (None, -1, 3)]
+    order = lambda x: (x[0].encode(), x[1] is not None, x[1] or 0)
+    assert sorted(keys, key=order) == sorted(keys, key=lambda x: warc._line_key(*x))
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "SHARD_ROWS", 300)
     random_ = np.random.default_rng(2)
