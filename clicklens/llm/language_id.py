@@ -19,14 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.words import blocks, segment_sums
 from clicklens.session import ship_package
 
-#: Labelled texts to learn from, at most; picked by a hash of the id.
-SAMPLE_ROWS = 2000
+#: Labelled texts to learn from, picked by a hash of the id: so many of all, and at least so many of each language that has them.
+SAMPLE_ROWS, LANGUAGE_ROWS = 2000, 50
 BITS, SIZE = 15, 16
 #: Scores from this probability on are accepted.
 ACCEPT_FROM = 0.6
@@ -67,7 +67,7 @@ class LanguageModel:
 
 
 def _train(texts: list[str], labels: np.ndarray, count: int, passes: int = 4) -> np.ndarray:
-    """The table of a model trained on three quarters of the texts and calibrated on the rest."""
+    """The table of a model trained on three quarters of each language's texts and calibrated on the rest."""
     random = np.random.default_rng(1)
     bags = []
     for _, _, data, offsets in blocks(pa.array(texts, pa.string())):
@@ -76,7 +76,9 @@ def _train(texts: list[str], labels: np.ndarray, count: int, passes: int = 4) ->
             own, n = np.unique(slots[a:b], return_counts=True)
             bags.append((own, (n / max(b - a, 1))[:, None]))
     embedding, layer = random.normal(0, 0.1, (1 << BITS, SIZE)), random.normal(0, 0.1, (SIZE, count))
-    held = np.arange(len(texts)) % 4 == 3
+    order = np.argsort(labels, kind="stable")
+    held = np.zeros(len(texts), bool)
+    held[order] = (np.arange(len(texts)) - np.searchsorted(labels[order], labels[order])) % 4 == 3
     train = np.flatnonzero(~held)
     for turn in range(passes):
         rate = 2.0 * (1 - turn / passes)
@@ -105,10 +107,13 @@ def _train(texts: list[str], labels: np.ndarray, count: int, passes: int = 4) ->
 
 
 def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from at most ``rows`` texts with a label, in one task. Of repeated ids, the smallest text and label count."""
+    """Learn from ``rows`` texts with a label, and more of rare languages, in one task. Of repeated ids, the smallest text and label count."""
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.col(label_col).alias("label")).where("id IS NOT NULL AND body IS NOT NULL AND label IS NOT NULL")
-    picked = labelled.groupBy("id").agg(F.min("label").alias("name")).orderBy(F.xxhash64("id"), "id").limit(rows)
+    named = labelled.groupBy("id").agg(F.min("label").alias("name"))
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.xxhash64("id"), "id"))
+    each = named.withColumn("place", place).where(F.col("place") <= LANGUAGE_ROWS).drop("place")
+    picked = named.orderBy(F.xxhash64("id"), "id").limit(rows).unionByName(each).distinct()
     sample = labelled.join(F.broadcast(picked), "id").groupBy("id").agg(F.min("body").alias("body"), F.min("name").alias("name"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

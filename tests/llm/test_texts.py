@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from clicklens.llm import bpe, language_id, pii, quality_rules
@@ -100,3 +101,12 @@ def test_language_of_held_out_texts(spark, odd_docs, no_docs):
         assert (row.lang_pred, row.score) == ("und", 0.0)
     assert language_id.fit_language(no_docs).languages == ["und"]
     assert language_id.identify(no_docs, model).count() == 0
+
+
+def test_rare_languages_are_learnt(spark):
+    words = {"en": "the of and with this that".split(), "ga": "agus bhí sé leis an mbád".split()}
+    pick = random.Random(9)
+    rows = [(i, " ".join(pick.choices(words["ga" if i % 500 == 7 else "en"], k=20)), "ga" if i % 500 == 7 else "en") for i in range(2000)]
+    model = language_id.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=100)
+    assert model.languages == ["en", "ga"]
+    assert model.predict(pa.array(["agus bhí an mbád leis", "this and that"]))[0] == ["ga", "en"]
