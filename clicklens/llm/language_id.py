@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.words import blocks, segment_sums
+from clicklens.llm.words import blocks, byte_grams, segment_sums
 from clicklens.session import ship_package
 
 #: Labelled texts to learn from, picked by a hash of the id: so many of all, and at least so many of each language that has them.
@@ -35,15 +35,10 @@ UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def subwords(data: np.ndarray) -> np.ndarray:
-    """The slot of the character sequence that starts at each byte; letter case counts as one."""
+def subwords(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The slot of the character sequence that starts at each byte of a block of texts; letter case counts as one."""
     data = data | (((data >= 65) & (data <= 90)).astype(np.uint8) << 5)
-    grams = np.zeros(len(data), np.uint32)
-    for k in range(4):
-        grams[:len(grams) - k] = grams[:len(grams) - k] * np.uint32(256) + data[k:]
-    grams *= np.uint32(2654435761)
-    grams ^= grams >> np.uint32(15)
-    return (grams * np.uint32(2246822519)) >> np.uint32(32 - BITS)
+    return byte_grams(data, offsets) >> np.uint32(32 - BITS)
 
 
 @dataclass
@@ -56,7 +51,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         parts = [np.zeros((0, len(self.languages)))]
         for _, _, data, offsets in blocks(texts):
-            slots = subwords(data)
+            slots = subwords(data, offsets)
             parts.append(np.stack([segment_sums(column[slots], offsets) for column in self.table.T], 1) / np.maximum(np.diff(offsets), 1)[:, None])
         values = np.concatenate(parts)
         p = np.exp(values - values.max(1, keepdims=True))
@@ -71,7 +66,7 @@ def _train(texts: list[str], labels: np.ndarray, count: int, passes: int = 4) ->
     random = np.random.default_rng(1)
     bags = []
     for _, _, data, offsets in blocks(pa.array(texts, pa.string())):
-        slots = subwords(data)
+        slots = subwords(data, offsets)
         for a, b in zip(offsets[:-1], offsets[1:]):
             own, n = np.unique(slots[a:b], return_counts=True)
             bags.append((own, (n / max(b - a, 1))[:, None]))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm.words import Words, blocks, find_words, hash_windows, hash_words, mix, segment_sums
+from clicklens.llm.words import Words, blocks, byte_grams, find_words, hash_windows, hash_words, mix, segment_sums
 from clicklens.session import ship_package
 
 #: Labelled rows to learn from, at most; picked by a hash of the id.
@@ -58,14 +58,8 @@ def features(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndar
     """For each kind of n-gram: the slots of all n-grams, and where each text's begin."""
     shift = np.uint64(64 - BITS)
     pairs, at = hash_windows(hashes, words.first, 2)
-    grams = np.zeros(len(words.data), np.uint32)
-    for k in range(4):
-        grams[:len(grams) - k] = grams[:len(grams) - k] * np.uint32(256) + words.data[k:]
-    grams *= np.uint32(2654435761)
-    grams ^= grams >> np.uint32(15)
-    grams *= np.uint32(2246822519)
     return [(hashes >> shift, words.first), (pairs >> shift, np.searchsorted(at, words.first)),
-            (grams >> np.uint32(32 - BITS), words.offsets)]
+            (byte_grams(words.data, words.offsets) >> np.uint32(32 - BITS), words.offsets)]
 
 
 def repeated_window_words(words: Words, hashes: np.ndarray, size: int = 3) -> np.ndarray:

@@ -123,3 +123,17 @@ def hash_windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
     ends = np.repeat(first[1:], np.diff(first))[:n]
     at = np.flatnonzero(np.arange(n) + size <= ends)
     return mix(h[at]), at
+
+
+def byte_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 32-bit hash, best in its high bits, of the 4 bytes from each byte on; bytes after the end of its text count as 0."""
+    grams = np.zeros(len(data), np.uint32)
+    padded = np.concatenate([data, np.zeros(3, np.uint8)])
+    for k in range(4):
+        following = padded[k:k + len(data)].copy()
+        for back in range(1, k + 1):
+            following[offsets[1:][offsets[1:] >= back] - back] = 0
+        grams = grams * np.uint32(256) + following
+    grams *= np.uint32(2654435761)
+    grams ^= grams >> np.uint32(15)
+    return grams * np.uint32(2246822519)

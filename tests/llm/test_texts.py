@@ -110,3 +110,13 @@ def test_rare_languages_are_learnt(spark):
     model = language_id.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=100)
     assert model.languages == ["en", "ga"]
     assert model.predict(pa.array(["agus bhí an mbád leis", "this and that"]))[0] == ["ga", "en"]
+
+
+def test_scores_do_not_depend_on_the_next_text():
+    random_ = np.random.default_rng(4)
+    language = language_id.LanguageModel(["a", "b"], random_.normal(size=(1 << language_id.BITS, 2)))
+    quality = quality_rules.QualityModel(random_.normal(size=(3, 1 << quality_rules.BITS)), 0.0, 1.0, 0.0)
+    texts = ["le", "x", "", "word", "été", "the", "a longer text", "b"]
+    alone = [pa.array([t]) for t in texts]
+    assert np.allclose(language.predict(pa.array(texts))[1], [language.predict(t)[1][0] for t in alone])
+    assert np.allclose(quality_rules.judge(pa.array(texts), quality)["quality"], [quality_rules.judge(t, quality)["quality"][0] for t in alone])
