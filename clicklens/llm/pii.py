@@ -113,10 +113,14 @@ def _finds(text: str, kind: str, exact: bool) -> str:
 PATTERNS = [(k, e) for k in KINDS for e in (True, False) if e or k in LOOSE]
 
 
+def _all_finds(text: str) -> str:
+    found = f"concat({', '.join(_finds('body', *p) for p in PATTERNS)})"
+    return _let("body", f"coalesce({text}, '')", _let("digits", "body RLIKE '[0-9]'", found))
+
+
 def all_finds(text_col: str) -> Column:
     """An array of all exact and loose finds of a text, by kind and start."""
-    found = f"concat({', '.join(_finds('body', *p) for p in PATTERNS)})"
-    return F.expr(_let("body", f"coalesce(`{text_col}`, '')", _let("digits", "body RLIKE '[0-9]'", found)))
+    return F.expr(_all_finds(f"`{text_col}`"))
 
 
 @dataclass
@@ -182,13 +186,22 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def redacted(text_col: str, model: SpanModel) -> Column:
-    """The text with every accepted find replaced by its kind in brackets; NULL stays NULL."""
-    out = "t0"
-    for n, (kind, exact) in reversed(list(enumerate(PATTERNS))):
-        shown = _let("find", f"named_struct({_votes(kind, exact)})", f"CASE WHEN {'find.exact' if exact else model.accepts('find')} THEN '[{kind.upper()}]' ELSE hit END")
-        step = _pieces(f"t{n}", kind, exact, f"array_join(zip_with(gaps, transform(hits, (hit, i) -> {shown}), (gap, hit) -> concat(gap, coalesce(hit, ''))), '')")
-        out = _let(f"t{n + 1}", step, f"t{n + 1}" if n + 1 == len(PATTERNS) else out)
-    return F.expr(f"CASE WHEN `{text_col}` IS NOT NULL THEN {_let('t0', f'`{text_col}`', _let('digits', "t0 RLIKE '[0-9]'", out))} END")
+    """The text with every accepted find replaced by its kind in brackets; NULL stays NULL.
+
+    Finds that overlap are replaced as one, by the kind of the longest, so that no part of any stays readable.
+    """
+    spans = (f"array_sort(transform(filter({_all_finds('t')}, find -> {model.accepts('find')}), "
+             "x -> named_struct('start', x.start, 'end', x.end, 'kind', x.kind, 'longest', x.end - x.start)))")
+    last = "element_at(done, -1)"
+    joined = (f"named_struct('start', {last}.start, 'end', greatest({last}.end, x.end), "
+              f"'kind', CASE WHEN x.longest > {last}.longest THEN x.kind ELSE {last}.kind END, 'longest', greatest({last}.longest, x.longest))")
+    merged = ("aggregate(spans, cast(array() AS array<struct<start: bigint, end: bigint, kind: string, longest: bigint>>), (done, x) -> "
+              f"CASE WHEN size(done) > 0 AND {last}.end > x.start THEN concat(slice(done, 1, size(done) - 1), array({joined})) ELSE concat(done, array(x)) END)")
+    before = "CASE WHEN i = 0 THEN 0 ELSE merged[i - 1].end END"
+    shown = f"transform(merged, (x, i) -> concat(substring(t, cast({before} + 1 AS int), cast(x.start - {before} AS int)), '[', upper(x.kind), ']'))"
+    text = f"CASE WHEN size(merged) = 0 THEN t ELSE concat(array_join({shown}, ''), substring(t, cast({last.replace('done', 'merged')}.end + 1 AS int))) END"
+    out = _let("t", f"`{text_col}`", _let("spans", spans, _let("merged", merged, text)))
+    return F.expr(f"CASE WHEN `{text_col}` IS NOT NULL THEN {out} END")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

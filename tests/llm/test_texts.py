@@ -47,6 +47,14 @@ def test_personal_data_matches_plain_patterns(spark, odd_docs):
     assert pii.find_spans(odd_docs)[0].count() == odd_docs.count()
 
 
+def test_overlapping_finds_are_redacted_whole(spark):
+    # Made-up numbers and addresses.
+    texts = ["é🙂 call +33 1.42.68.53.00 now, or a.b@c.de", "1.2.3.4", "nothing", ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    model = pii.SpanModel({k: -9.0 for k in pii.KINDS}, (0.0, 0.0, 0.0))
+    assert [r.text for r in docs.select(pii.redacted("text", model).alias("text")).collect()] == ["é🙂 call [PHONE] now, or [EMAIL]", "[IP]", "nothing", ""]
+
+
 def test_personal_data_of_nothing(no_docs):
     assert pii.find_spans(no_docs)[0].count() == 0
 
