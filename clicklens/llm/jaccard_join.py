@@ -287,8 +287,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each group of near duplicates (the smallest id), all columns unchanged; repeats of its row go too."""
-    groups = similar_components(docs, id_col=id_col, text_col=text_col)
-    gone = groups.where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("gone")).distinct()
-    kept = docs.join(gone, docs[id_col] == gone["gone"], "left_anti")
-    return kept.where(F.col(id_col).isNull()).unionByName(kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]))
+    """One document of each group of near duplicates (the smallest id), all columns unchanged; repeats of its row go too.
+
+    Different texts under one id are different documents. Rows without an id all stay.
+    """
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, text_col))
+    texts = docs.select(key.alias("key"), F.col(id_col).alias("own"), F.col(text_col).alias("body"))
+    groups = similar_components(texts, id_col="key", text_col="body").select("key", "component_id")
+    members = groups.join(texts.select("key", "own").distinct(), "key").distinct()
+    first = members.groupBy("component_id").agg(F.min(F.struct("own", "key")).alias("first"))
+    gone = members.join(first, "component_id").where("key <> first.key").select(F.col("key").alias("gone"))
+    kept = docs.join(gone, key == gone["gone"], "left_anti")
+    return kept.where(F.col(id_col).isNull()).unionByName(kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, text_col]))

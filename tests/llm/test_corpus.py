@@ -64,7 +64,9 @@ def test_similar_components(spark, odd_docs, no_docs, monkeypatch, pool_rows):
     assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
     kept = jaccard_join.distinct_documents(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10]
+    rows = kept.collect()
+    assert sorted(r.doc_id or 0 for r in rows) == [0, 1, 3, 4, 5, 6, 7, 8, 10]
+    assert [r.text for r in rows if r.doc_id == 3] == ["another text with the same id"]
     assert jaccard_join.similar_components(no_docs).count() == 0
 
 
