@@ -109,13 +109,12 @@ def apply_standardizer(df: DataFrame, stats: DataFrame, columns: list[str], pref
     return joined.select(*kept, *outs)
 
 
-def fit_categorical_index(train: DataFrame, test: DataFrame, features: list[str], min_rows: int = 1) -> DataFrame:
+def fit_categorical_index(train: DataFrame, test: DataFrame, features: list[str]) -> DataFrame:
     """Codes per categorical feature, fitted on the labelled log.
 
     One row per feature and distinct value of either log: value (bigint),
-    train_rows and code. Values with at least ``min_rows`` train rows get
-    codes 0..m-1 by descending train frequency, ties by value; the others
-    (rarer, or seen only in the other log) share code m.
+    train_rows and code. Values with train rows get codes 0..m-1 by descending
+    train frequency, ties by value; those seen only in the other log share code m.
     """
     def long(df: DataFrame, is_train: bool) -> DataFrame:
         return df.select(F.explode(F.array(*[
@@ -126,35 +125,9 @@ def fit_categorical_index(train: DataFrame, test: DataFrame, features: list[str]
               .where(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.sum("_t").cast("long").alias("train_rows")))
     w_code = Window.partitionBy("feature").orderBy(F.desc("train_rows"), F.asc("value"))
-    seen = counts.where(F.col("train_rows") >= min_rows)
+    seen = counts.where(F.col("train_rows") > 0)
     coded = seen.withColumn("code", (F.row_number().over(w_code) - 1).cast("int"))
     m = seen.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("_m"))
-    unseen = counts.where(F.col("train_rows") < min_rows).join(m, "feature", "left").select(
+    unseen = counts.where(F.col("train_rows") == 0).join(m, "feature", "left").select(
         "feature", "value", "train_rows", F.coalesce("_m", F.lit(0)).alias("code"))
     return coded.unionByName(unseen)
-
-
-BROADCAST_CODES = 1_000_000
-
-
-def apply_categorical_index(df: DataFrame, index: DataFrame, features: list[str], suffix: str = "",
-                            min_rows: int = 1) -> DataFrame:
-    """Replace each categorical feature by its code; unseen values get the shared code m.
-
-    ``min_rows`` must be the value the index was fitted with.
-
-    A feature's code table is broadcast when it has at most BROADCAST_CODES
-    values; a larger one is joined by a shuffle.
-    """
-    out = df
-    for f in features:
-        fi = index.where(F.col("feature") == f)
-        own = fi.where(F.col("train_rows") >= min_rows)
-        m = own.agg(F.count(F.lit(1)).cast("int").alias("_m"))
-        codes = own.select(F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}"))
-        small = codes.limit(BROADCAST_CODES + 1).count() <= BROADCAST_CODES
-        out = (out.join(F.broadcast(codes) if small else codes, F.col(f).cast("long") == F.col(f"_v_{f}"), "left")
-               .crossJoin(F.broadcast(m.withColumnRenamed("_m", f"_m_{f}")))
-               .withColumn(f + suffix, F.coalesce(F.col(f"_c_{f}"), F.col(f"_m_{f}")))
-               .drop(f"_v_{f}", f"_c_{f}", f"_m_{f}"))
-    return out

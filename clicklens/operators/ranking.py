@@ -204,37 +204,3 @@ def first_round_gradients(df: DataFrame, k: int | None = 5, group: str = S.GROUP
     h = F.when(pos, F.lit(rho * (1 - rho)) * h_sum / F.col("_ideal")).otherwise(F.lit(0.0))
     return r.select(group, item, F.col(label).cast("int").alias(label),
                     F.col("rank").cast("int").alias("rank"), g.alias("g"), h.alias("h"))
-
-
-def lambda_gradients(df: DataFrame, score: str, k: int | None = 5, group: str = S.GROUP,
-                     item: str = S.ITEM, label: str = S.LABEL, row_id: str = "row_id",
-                     gain: GainFn = exp_gain, sigma: float = 1.0) -> DataFrame:
-    """LambdaMART gradients for arbitrary current scores: (row_id, g, h) per row.
-
-    Rows are ranked by descending score (ties by item, then row id); every
-    pair with label_a > label_b adds rho x delta to g_a and subtracts it from
-    g_b, and rho(1 - rho) x delta to both h, where rho = 1 / (1 + e^(s_a - s_b))
-    and delta is the |NDCG@k change| of swapping the two. The pair join is
-    within a group and carries ids, labels, ranks and scores only.
-    """
-    w_rank = Window.partitionBy(group).orderBy(F.desc(score), F.asc(item), F.asc(row_id))
-    w_ideal = Window.partitionBy(group).orderBy(F.desc(label))
-    w_all = Window.partitionBy(group)
-    r = (df.select(group, item, label, score, row_id)
-         .withColumn("_r", F.row_number().over(w_rank))
-         .withColumn("_ri", F.row_number().over(w_ideal))
-         .withColumn("_g", gain(F.col(label)).cast("double"))
-         .withColumn("_d", discount("_r", k))
-         .withColumn("_ideal", F.sum(F.col("_g") * discount("_ri", k)).over(w_all)))
-    base = _pair_frame(r, group, row_id, label, ["_g", "_d", "_ideal", score]).where(F.col("_ideal") > 0)
-    a = base.select(group, F.col(row_id).alias("_a"), F.col(label).alias("_al"), F.col("_g").alias("_ga"),
-                    F.col("_d").alias("_da"), F.col(score).alias("_sa"), "_ideal")
-    b = base.select(group, F.col(row_id).alias("_b"), F.col(label).alias("_bl"), F.col("_g").alias("_gb"),
-                    F.col("_d").alias("_db"), F.col(score).alias("_sb"))
-    p = a.join(b, group).where(F.col("_al") > F.col("_bl"))
-    delta = F.abs((F.col("_ga") - F.col("_gb")) * (F.col("_da") - F.col("_db"))) / F.col("_ideal")
-    rho = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(sigma) * (F.col("_sa") - F.col("_sb"))))
-    p = p.select(group, "_a", "_b", (rho * delta).alias("_l"), (rho * (F.lit(1.0) - rho) * delta).alias("_h"))
-    contrib = p.select(group, F.col("_a").alias(row_id), F.col("_l").alias("g"), F.col("_h").alias("h")).unionByName(
-        p.select(group, F.col("_b").alias(row_id), (-F.col("_l")).alias("g"), F.col("_h").alias("h")))
-    return contrib.groupBy(group, row_id).agg(F.sum("g").alias("g"), F.sum("h").alias("h"))

@@ -6,6 +6,7 @@ the number of boosting rounds the jobs run unless told otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from clicklens.operators import clean as C
 from clicklens.operators import datasets as D
 from clicklens.operators import ranking as R
 from clicklens.operators.boosting import BoostedModel, BoostedRanker, BoostingParams
-from clicklens.session import ensure_checkpoint_dir, run_folder
-from clicklens.sources.logs import read_logs, read_test
-from clicklens.sources.store import write_json, write_ranking
+from clicklens.session import ensure_checkpoint_dir, job_folder, run_folder
+from clicklens.sources.logs import read_logs, read_test, table_path
+from clicklens.sources.store import file_fingerprint, path_exists, write_json, write_ranking
 
 ROUNDS = 2000
 SEED = 42
@@ -50,36 +51,41 @@ def score_test(model: BoostedModel, test: DataFrame) -> DataFrame:
     return scored.groupBy(S.GROUP, S.ITEM).agg(F.max("score").alias("score"))
 
 
-def _train(spark: SparkSession, data_dir: str, name: str, params: BoostingParams,
-           features: list[str] | None = None) -> tuple[BoostedModel, DataFrame, str]:
-    ensure_checkpoint_dir(spark)
-    folder = run_folder(spark, name)
-    tr, va, test = default_splits(spark, data_dir, params.seed)
-    feats = features or S.default_features()
-    model = BoostedRanker(params, feats, os.path.join(folder, "state"), S.CATEGORICAL_FEATURES).fit(
-        spark, tr, va, training_partitions(spark))
-    model.save(spark, os.path.join(folder, "model"))
-    return model, test, folder
+def trained_ranker(spark: SparkSession, data_dir: str, params: BoostingParams) -> tuple[BoostedModel, str]:
+    """The ranker trained on the 50 default features of the labelled log, and the folder that holds it.
+
+    Models are stored under the log's files and the settings, so everything asked about one model trains it once. A run
+    that was stopped goes on from its last stored round.
+    """
+    params.validate()
+    key = hashlib.sha256(repr((file_fingerprint(spark, [table_path(data_dir, "train_impressions")]), params)).encode()).hexdigest()[:16]
+    folder = os.path.join(job_folder(spark, "boosted-rankers"), key)
+    path = os.path.join(folder, "model")
+    if not path_exists(spark, os.path.join(path, "model.json", "_SUCCESS")):
+        train, validation, _ = default_splits(spark, data_dir, params.seed)
+        ranker = BoostedRanker(params, S.default_features(), os.path.join(folder, "state"), S.CATEGORICAL_FEATURES)
+        ranker.fit(spark, train, validation, training_partitions(spark)).save(spark, path)
+    return BoostedModel.load(spark, path), folder
+
+
+def _test_scores(spark: SparkSession, data_dir: str, params: BoostingParams) -> DataFrame:
+    return score_test(trained_ranker(spark, data_dir, params)[0], C.clean(read_test(spark, data_dir)))
 
 
 def fit_boosted_ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Boosted-tree ranker with DART dropout, scored on the test log from the stored ensemble."""
-    model, test, folder = _train(spark, data_dir, "fit_boosted_ranker", BoostingParams(rounds=rounds))
-    reloaded = BoostedModel.load(spark, os.path.join(folder, "model"))
-    return score_test(reloaded, test)
+    return _test_scores(spark, data_dir, BoostingParams(rounds=rounds))
 
 
 def boosted_learning_curve(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Train and validation NDCG@5 after every boosting round."""
-    model, _, _ = _train(spark, data_dir, "boosted_learning_curve", BoostingParams(rounds=rounds))
-    return spark.createDataFrame([(c["iteration"], c["split"], c["ndcg"]) for c in model.curve],
-                                 "iteration int, split string, ndcg double")
+    _, folder = trained_ranker(spark, data_dir, BoostingParams(rounds=rounds))
+    return spark.read.parquet(os.path.join(folder, "model", "curve"))
 
 
 def split_feature_importance(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, top: int = 15) -> DataFrame:
     """The features the boosted ranker splits on most often (internal node counts)."""
-    model, _, _ = _train(spark, data_dir, "split_feature_importance", BoostingParams(rounds=rounds))
-    return importance_table(spark, model, top)
+    return importance_table(spark, trained_ranker(spark, data_dir, BoostingParams(rounds=rounds))[0], top)
 
 
 def importance_table(spark: SparkSession, model: BoostedModel, top: int = 15) -> DataFrame:
@@ -88,20 +94,26 @@ def importance_table(spark: SparkSession, model: BoostedModel, top: int = 15) ->
                                  "rank int, feature string, splits bigint")
 
 
-def boosted_ranker_early_stopping(spark: SparkSession, data_dir: str, rounds: int = ROUNDS,
-                                  patience: int = 500) -> DataFrame:
-    """Plain boosting (no dropout) with early stopping on the held-out searches; keeps the best round."""
-    params = BoostingParams(rounds=rounds, dart=False, patience=patience)
-    model, test, folder = _train(spark, data_dir, "boosted_ranker_early_stopping", params)
-    write_json(spark, os.path.join(folder, "best_round.json"),
-               {"best_round": model.best_round, "validation_ndcg": model.best_validation_ndcg})
-    return score_test(model, test)
+# Gains that value a booking at five clicks, where 2^label - 1 makes it 31.
+LINEAR_GAINS = {0: 0.0, 1: 1.0, 5: 5.0}
+
+
+def custom_gain_ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """The boosted ranker trained and measured with gains 0, 1 and 5 for none, click and booking."""
+    return _test_scores(spark, data_dir, BoostingParams(rounds=rounds, gains=LINEAR_GAINS))
+
+
+def boosted_ranker_early_stopping(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, patience: int = 500) -> DataFrame:
+    """Plain boosting (no dropout) with early stopping on the held-out searches; keeps the best round.
+
+    The best round and its validation NDCG are stored with the model.
+    """
+    return _test_scores(spark, data_dir, BoostingParams(rounds=rounds, dart=False, patience=patience))
 
 
 def bagged_boosted_ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """The boosted ranker with each tree fitted on a seeded random 75% of the training rows."""
-    model, test, _ = _train(spark, data_dir, "bagged_boosted_ranker", BoostingParams(rounds=rounds, subsample=0.75))
-    return score_test(model, test)
+    return _test_scores(spark, data_dir, BoostingParams(rounds=rounds, subsample=0.75))
 
 
 MODELS = ("boost_tree", "lambdarank")
@@ -192,9 +204,7 @@ def train_boosted_ranker_job(spark: SparkSession, data_dir: str, rounds: int = R
     store_splits(spark, data_dir, splits, seed)
     fitted, te, _ = _boost_from_splits(spark, splits, os.path.join(folder, "state"), params)
     fitted.save(spark, os.path.join(folder, "model"))
-    spark.createDataFrame([(c["iteration"], c["split"], c["ndcg"]) for c in fitted.curve],
-                          "iteration int, split string, ndcg double").write.mode("overwrite").parquet(
-        os.path.join(folder, "learning_curve"))
+    fitted.curve_table(spark).write.mode("overwrite").parquet(os.path.join(folder, "learning_curve"))
     importance_table(spark, fitted, 10_000).write.mode("overwrite").parquet(os.path.join(folder, "split_counts"))
     return _rank_and_write(spark, score_test(fitted, te), folder, model)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from clicklens.functions.columns import relevance
 from clicklens.session import job_folder, run_folder
 from clicklens.sources.keyed import BUCKET, KeyedTable
 from clicklens.sources.logs import check_schema, nan_to_null, read_outcomes, read_test, read_train, table_path
-from clicklens.sources.store import path_exists
+from clicklens.sources.store import file_fingerprint, path_exists
 
 # ---------------------------------------------------------------- ingest
 
@@ -32,18 +31,6 @@ def validate_log(df: DataFrame, required: list[str], flags: list[str]) -> DataFr
         "status", F.when(F.col("rule").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256()
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        for st in sorted(fs.listStatus(hp), key=lambda s: s.getPath().toString()):
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};".encode())
-    return h.hexdigest()[:16]
-
-
 def ingest_log(spark: SparkSession, source: str, declared, required: list[str], flags: list[str],
                out: str) -> DataFrame:
     """Check the schema, turn NaN into NULL, and store the log split into kept and rejected rows.
@@ -63,7 +50,7 @@ def ingest_log(spark: SparkSession, source: str, declared, required: list[str],
 def ingest_search_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate both logs, quarantine bad rows and store typed copies; a rerun reuses them."""
     sources = {"train": table_path(data_dir, "train_impressions"), "test": table_path(data_dir, "test_impressions")}
-    key = _fingerprint(spark, list(sources.values()))
+    key = file_fingerprint(spark, list(sources.values()))
     base = os.path.join(root or job_folder(spark, "ingest_search_logs"), key)
     parts = []
     for log, declared, req, flags in (("train", S.TRAIN_SCHEMA, S.TRAIN_REQUIRED, S.TRAIN_FLAGS),

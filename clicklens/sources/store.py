@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import os
 import uuid
@@ -27,6 +28,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A key for the present state of files or folders: names, sizes and times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256()
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        for st in sorted(fs.listStatus(hp), key=lambda s: s.getPath().toString()):
+            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};".encode())
+    return h.hexdigest()[:16]
+
+
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:
     """A small metadata document stored as one text line beside a table."""
     spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "meta string") \

@@ -14,7 +14,7 @@ from clicklens.operators import datasets as D
 from clicklens.operators import features as FE
 from clicklens.operators import profile as P
 from clicklens.operators import ranking as R
-from conftest import data_dir
+from tables import data_dir
 
 
 def test_relevance_booking_wins_and_null_flag(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicklens.plans import evaluation, models
 from clicklens.streaming import jobs as J
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def folder_with(tmp_path, **tables):

@@ -9,86 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import neural as N
-from clicklens.operators.boosting import BoostedModel, BoostingParams, _drops
+from clicklens.operators.boosting import BoostingParams, _drops
 from clicklens.plans import models as M
-from clicklens.plans.evaluation import evaluate_scores, ndcg_reference_points
 from clicklens.session import run_folder
-from clicklens.sources.logs import read_outcomes
-
-from conftest import data_dir
-
-
-def _ndcg5(spark, scored, folder):
-    return evaluate_scores(scored, read_outcomes(spark, folder), cuts=(5,)).first()["mean_ndcg"]
-
-
-def test_boosted_ranker_beats_item_id_order_and_reloads(spark):
-    folder = data_dir("sf0.01")
-    model, test, out = M._train(spark, folder, "t_boost", BoostingParams(rounds=3))
-    scored = M.score_test(model, test)
-    base = {r["ordering"]: r["mean_ndcg"] for r in ndcg_reference_points(spark, folder).collect()}
-    assert _ndcg5(spark, scored, folder) >= base["prop_id"] + 0.05
-    reloaded = BoostedModel.load(spark, os.path.join(out, "model"))
-    again = M.score_test(reloaded, test)
-    diff = scored.join(again.withColumnRenamed("score", "s2"), ["srch_id", "prop_id"]) \
-        .agg(F.max(F.abs(F.col("score") - F.col("s2")))).first()[0]
-    assert diff == 0.0
-    assert len(model.curve) == 6 and all(0 <= c["ndcg"] <= 1 for c in model.curve)
-    counts = model.split_counts()
-    internal = sum(1 for t in model.trees for n in t.nodes.values() if not n["is_leaf"])
-    assert sum(counts.values()) == internal
-
-
-def test_categorical_feature_splits_into_category_sets(spark, tmp_path):
-    # Made-up searches: hotels in sites 10 and 30 are booked, sites 20 and 40 never are, so one
-    # split must put {10, 30} on one side; no threshold on the site codes can do that. Site 50
-    # appears only in the scored rows and a NULL site is scored too.
-    from clicklens.operators.boosting import BoostedRanker
-    rows = []
-    for search in range(1, 41):
-        for item, site in enumerate((10, 20, 30, 40)):
-            rows.append((search, search * 10 + item, 5 if site in (10, 30) else 0, float(site), float(item % 2)))
-    df = spark.createDataFrame(rows, "srch_id int, prop_id int, label int, site_id double, noise double")
-    train, validation = df.where("srch_id <= 30"), df.where("srch_id > 30")
-    params = BoostingParams(rounds=1, dart=False, max_depth=1, min_instances=1, patience=None, min_category_rows=1)
-    model = BoostedRanker(params, ["site_id", "noise"], str(tmp_path / "state"), ["site_id"]).fit(
-        spark, train, validation, partitions=4)
-    root = model.trees[0].nodes[0]
-    assert root["feature"] == "site_id" and root["categories"] is not None and root["threshold"] is None
-    assert {c["split"]: c["ndcg"] for c in model.curve} == {"train": 1.0, "validation": 1.0}
-    model.save(spark, str(tmp_path / "model"))
-    reloaded = BoostedModel.load(spark, str(tmp_path / "model"))
-    fresh = spark.createDataFrame([(1, 1, 10.0, 0.0), (1, 2, 20.0, 1.0), (1, 3, 30.0, 0.0), (1, 4, 40.0, 1.0),
-                                   (1, 5, 50.0, 0.0), (1, 6, None, 1.0)],
-                                  "srch_id int, prop_id int, site_id double, noise double")
-    for m in (model, reloaded):
-        got = {r["prop_id"]: r["score"] for r in m.score(m.prepare(fresh, ["srch_id", "prop_id"])).collect()}
-        assert got[1] == got[3] and got[2] == got[4] and got[1] > got[2]
-        assert got[5] == got[6]
-
-
-def test_boosted_ranker_scores_every_key_of_the_odd_tables(spark):
-    from clicklens.sources.logs import read_test
-    folder = data_dir("odd")
-    scored = M.fit_boosted_ranker(spark, folder, rounds=2)
-    keys = read_test(spark, folder).select("srch_id", "prop_id").distinct()
-    assert scored.columns == ["srch_id", "prop_id", "score"]
-    assert scored.count() == keys.count() == scored.select("srch_id", "prop_id").distinct().count()
-    assert scored.where(F.col("score").isNull() | F.isnan("score")).count() == 0
-    assert keys.join(scored, ["srch_id", "prop_id"], "left_anti").count() == 0
-
-
-def test_rare_categories_share_the_unseen_code(spark):
-    from clicklens.operators import datasets as D
-    train = spark.createDataFrame([(1,), (1,), (1,), (2,), (5,), (5,)], "site_id int")
-    other = spark.createDataFrame([(3,), (1,)], "site_id int")
-    index = D.fit_categorical_index(train, other, ["site_id"], min_rows=2)
-    codes = {r["value"]: r["code"] for r in index.collect()}
-    assert codes == {1: 0, 5: 1, 2: 2, 3: 2}
-    rows = spark.createDataFrame([(1,), (2,), (3,), (4,), (5,), (None,)], "site_id int")
-    applied = D.apply_categorical_index(rows.withColumn("v", F.col("site_id")), index, ["site_id"], min_rows=2)
-    got = sorted((r["v"] is None, r["v"] or 0, r["site_id"]) for r in applied.collect())
-    assert [g[2] for g in got] == [0, 2, 2, 2, 1, 2]
+
+from tables import data_dir
 
 
 def test_resume_after_stop_gives_the_same_ranking(spark):

@@ -15,7 +15,7 @@ from clicklens.operators import ranking as R
 from clicklens.sources.keyed import KeyedTable, replace_by_key
 from clicklens.sources.logs import read_train
 
-from conftest import data_dir
+from tables import data_dir, pairwise_gradients
 
 
 @settings(max_examples=8, deadline=None)
@@ -77,13 +77,11 @@ def test_hash_split_within_bounds_and_stable(spark):
 def test_first_round_gradients_match_pairwise(spark):
     df = read_train(spark, data_dir("odd")).withColumn("label", relevance())
     fast = R.first_round_gradients(df, k=5)
-    ranked = df.withColumn("score", F.lit(0.0)).withColumn(
-        "row_id", F.row_number().over(
-            __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("srch_id")
-            .orderBy("prop_id", F.asc_nulls_last("price_usd"), F.desc("label"))).cast("long"))
-    brute = R.lambda_gradients(ranked, "score", k=5, row_id="row_id")
+    b = {}
+    for search, own in df.toPandas().sort_values(["srch_id", "prop_id", "price_usd", "label"], ascending=[True, True, True, False]).groupby("srch_id"):
+        g, h = pairwise_gradients(np.zeros(len(own)), 2.0 ** own["label"].to_numpy(float) - 1, 5)
+        b |= {(search, i + 1): (g[i], h[i]) for i in range(len(own))}
     f = {(r["srch_id"], r["rank"]): (r["g"], r["h"]) for r in fast.collect()}
-    b = {(r["srch_id"], r["row_id"]): (r["g"], r["h"]) for r in brute.collect()}
     for key, (g, h) in b.items():
         assert f[key][0] == pytest.approx(g, abs=1e-9) and f[key][1] == pytest.approx(h, abs=1e-9)
     sums = fast.groupBy("srch_id").agg(F.sum("g").alias("g"), F.min("h").alias("h")).collect()
@@ -94,7 +92,9 @@ def test_pair_weight_is_ndcg_change_of_swap(spark):
     rows = [(1, p, 100 + p, lab) for p, lab in enumerate([0, 1, 5, 0, 1], start=1)]
     df = spark.createDataFrame(rows, "srch_id long, position int, prop_id long, label int").withColumn("price_usd", F.lit(1.0))
     labels = [lab for *_, lab in rows]
-    gain = lambda y: 2.0 ** y - 1
+    def gain(y):
+        return 2.0 ** y - 1
+
     def dcg(ls):
         return sum(gain(y) / np.log2(i + 2) for i, y in enumerate(ls))
     ideal = dcg(sorted(labels, reverse=True))

@@ -9,7 +9,7 @@ import pytest
 from clicklens.plans import evaluation, models, preparation, profiling, tables
 from clicklens.streaming import jobs as streaming
 
-from conftest import assert_same_rows, data_dir
+from tables import assert_same_rows, data_dir
 
 MODULES = [profiling, preparation, evaluation, tables, models, streaming]
 CASES = sorted(((m, name[:-4].lower()) for m in MODULES for name in dir(m)

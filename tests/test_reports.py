@@ -12,7 +12,7 @@ from clicklens.sources.keyed import KeyedTable, replace_by_key
 from clicklens.sources.logs import read_train
 from clicklens.streaming import jobs as streaming
 
-from conftest import data_dir, rows_of
+from tables import data_dir, rows_of
 
 
 def test_large_ids_stay_apart(spark):

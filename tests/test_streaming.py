@@ -14,7 +14,7 @@ import pytest
 
 from clicklens.streaming import jobs as J
 
-from conftest import assert_same_rows, data_dir
+from tables import assert_same_rows, data_dir
 
 CASES = [
     ("position_bias_stream", "STREAMING_POSITION_BIAS_SQL"),
