@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 
 from clicklens.session import run_folder, ship_package
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Side of a tile, and the share of its cells that must occur for it to be counted in a dense array.
 TILE, BUSY = 1024, 1 / 16
 
 _TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 _BREAKS = [bytes([c]) for c in b".,;:!?\n\x0b\x0c\r"]
 
-BLOCKS = "block string, lang string, codes binary, words array<struct<word: string, n: long>>"
+BLOCKS = "block long, lang string, codes binary, words array<struct<word: string, n: long>>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,11 +53,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [lang] if size[lang] >= BLOCK_BYTES else []
             for ready in full if i < batch.num_rows - 1 else list(held):
                 number += 1
-                yield _block(f"{TaskContext.get().partitionId()}-{number}", ready, held.pop(ready))
+                yield _block((TaskContext.get().partitionId() << 32) + number, ready, held.pop(ready))
                 size[ready] = 0
 
 
-def _block(name: str, lang: str, texts: list[bytes]) -> pa.RecordBatch:
+def _block(name: int, lang: str, texts: list[bytes]) -> pa.RecordBatch:
     tokens = pa.array(_TOKEN.findall(b"\n".join(texts)), pa.binary()).dictionary_encode()
     words, codes = tokens.dictionary.to_pylist(), tokens.indices.to_numpy()
     is_word = np.array([w not in _BREAKS for w in words], bool)
@@ -105,7 +105,7 @@ def numbered(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
 def _first(key, entries: pa.Table, block: pa.Table) -> pa.Table:
     """Put the numbers of frequent words in the place of a block's own codes."""
     if not block.num_rows:
-        return pa.table({"block": pa.array([], pa.string()), "word": pa.array([], pa.binary()), "phrase": pa.array([], pa.binary())})
+        return pa.table({"block": pa.array([], pa.int64()), "word": pa.array([], pa.binary()), "phrase": pa.array([], pa.binary())})
     codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
     ids = np.full(block["size"][0].as_py() + 1, -1)
     ids[entries["code"].to_numpy()] = entries["id"].to_numpy()
@@ -113,9 +113,8 @@ def _first(key, entries: pa.Table, block: pa.Table) -> pa.Table:
     return pa.table({"block": [key[0].as_py()], "word": [word], "phrase": [word]})
 
 
-def _following(block: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _following(phrase: np.ndarray, word: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places where a frequent phrase of ``length`` words is followed by a frequent word, and the numbers of both."""
-    phrase, word = np.frombuffer(block["phrase"], np.int64), np.frombuffer(block["word"], np.int64)
     at = np.flatnonzero((phrase[:max(0, len(phrase) - length)] >= 0) & (word[length:] >= 0))
     return at, phrase[at], word[at + length]
 
@@ -123,31 +122,30 @@ def _following(block: dict, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def _count(length: int):
     def count(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                left, right, n = tile_counts(*_following(row, length)[1:])
-                yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(n), pa.string()), "left": left, "right": right, "n": n})
+            for block, phrase, word in zip(batch["block"], batch["phrase"], batch["word"]):
+                places = (np.frombuffer(x.as_buffer(), np.int64) for x in (phrase, word))
+                left, right, n = tile_counts(*_following(*places, length)[1:])
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(n), block.as_py()), "left": left, "right": right, "n": n})
     return count
 
 
 def _next(length: int):
     def advance(key, entries: pa.Table, block: pa.Table) -> pa.Table:
         """Put the numbers of frequent longer phrases at the places where they begin."""
-        out = []
-        for row in block.to_pylist():
-            at, left, right = _following(row, length)
+        if not block.num_rows:
+            return block.select(["block", "word", "phrase"])
+        phrase, word = (np.frombuffer(block[c][0].as_buffer(), np.int64) for c in ("phrase", "word"))
+        at, left, right = _following(phrase, word, length)
+        longer = np.full(len(phrase), -1)
+        if entries.num_rows:
             known_left, known_right, ids = (entries[c].to_numpy() for c in ("left", "right", "id"))
-            width = int(right.max(initial=0)) + 1
-            fits = known_right < width
-            keys, ids = (known_left * width + known_right)[fits], ids[fits]
+            width = int(max(right.max(initial=0), known_right.max())) + 1
+            keys = known_left * width + known_right
             order = np.argsort(keys)
-            keys, ids = keys[order], ids[order]
-            phrase = np.full(len(row["phrase"]) // 8, -1)
-            if len(keys):
-                asked = left * width + right
-                found = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                phrase[at] = np.where(keys[found] == asked, ids[found], -1)
-            out.append({"block": row["block"], "word": row["word"], "phrase": phrase.tobytes()})
-        return pa.Table.from_pylist(out, pa.schema([("block", pa.string()), ("word", pa.binary()), ("phrase", pa.binary())]))
+            keys, ids, asked = keys[order], ids[order], left * width + right
+            found = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+            longer[at] = np.where(keys[found] == asked, ids[found], -1)
+        return pa.table({"block": block["block"], "word": block["word"], "phrase": [longer.tobytes()]})
     return advance
 
 
@@ -164,20 +162,22 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
     counted = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     vocabulary = numbered(spark, counted.where(F.col("n") >= least), place("words"))
     entries = words.drop("n").join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).select("block", "code", "id")
-    state = "block string, word binary, phrase binary"
+    state = "block long, word binary, phrase binary"
     codes = spark.read.parquet(place("texts")).select("block", "codes", F.size("words").alias("size"))
     blocks = stored(entries.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(_first, state), "places-1")
     known = vocabulary.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
     single, found = known, [known]
     for length in range(1, longest):
-        pairs = stored(blocks.mapInArrow(_count(length), "block string, left long, right long, n long"), f"pairs-{length}")
+        # Counted again when the frequent ones are looked up, as storing them all would take longer.
+        pairs = blocks.mapInArrow(_count(length), "block long, left long, right long, n long")
         frequent = numbered(spark, pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least), place(f"frequent-{length}"))
         right = single.select(F.col("id").alias("right"), F.col("phrase").alias("last"))
         known = stored(frequent.join(known.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(right, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.lit(length + 1).alias("words"), "n"), f"phrases-{length + 1}")
         found.append(known)
         if length + 1 < longest:
-            entries = pairs.select("block", "left", "right").join(frequent.select("left", "right", "id"), ["left", "right"])
+            again = spark.read.parquet(place(f"places-{length}")).mapInArrow(_count(length), "block long, left long, right long, n long")
+            entries = again.select("block", "left", "right").join(frequent.select("left", "right", "id"), ["left", "right"])
             blocks = stored(entries.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(_next(length), state), f"places-{length + 1}")
     phrases = found[0]
     for more in found[1:]:
