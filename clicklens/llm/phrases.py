@@ -7,10 +7,10 @@ frequent words, few dense tiles take most of them. Pairs that are frequent enoug
 are numbered by frequency in turn, and followed by a word they make the pairs of
 the next round: phrases of three words, then of four.
 
-Texts are read once and kept as blocks of numbers. Tasks count their own blocks;
-Spark adds up equal phrases of all blocks, so a very frequent phrase is one row
-per block. Vocabularies are joined with the distinct entries of each block, never
-sent to all tasks.
+Texts are read once and kept as blocks of numbers. Tasks count their own blocks
+and send packed counts, spread evenly, to the tasks that add them up, so a very
+frequent phrase counts once per block there. Vocabularies are joined with the
+distinct entries of each block, never sent to all tasks.
 
 Defined results: a NULL or empty text has no words; a NULL language is ``und``.
 Repeated rows count each time.
@@ -33,6 +33,10 @@ from clicklens.session import run_folder, ship_package
 BLOCK_BYTES = 2 << 20
 #: Side of a tile, and the share of its cells that must occur for it to be counted in a dense array.
 TILE, BUSY = 1024, 1 / 16
+#: Blocks per task that adds up pairs, and pairs that a task packs at a time.
+PART_BLOCKS, SEND_PAIRS = 4, 1 << 20
+#: Buckets of the filter for frequent pairs; where it fills up, more pairs are looked up, with the same result.
+FILTER_BITS = 1 << 24
 
 _TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 _BREAKS = [bytes([c]) for c in b".,;:!?\n\x0b\x0c\r"]
@@ -119,14 +123,74 @@ def _following(phrase: np.ndarray, word: np.ndarray, length: int) -> tuple[np.nd
     return at, phrase[at], word[at + length]
 
 
-def _count(length: int):
-    def count(batches):
-        for batch in batches:
-            for block, phrase, word in zip(batch["block"], batch["phrase"], batch["word"]):
-                places = (np.frombuffer(x.as_buffer(), np.int64) for x in (phrase, word))
-                left, right, n = tile_counts(*_following(*places, length)[1:])
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(n), block.as_py()), "left": left, "right": right, "n": n})
-    return count
+def _pairs(batches, length: int):
+    """Distinct pairs of every block with their counts."""
+    for batch in batches:
+        for block, phrase, word in zip(batch["block"], batch["phrase"], batch["word"]):
+            places = (np.frombuffer(x.as_buffer(), np.int64) for x in (phrase, word))
+            yield block.as_py(), *tile_counts(*_following(*places, length)[1:])
+
+
+def _bucket(left, right):
+    """A number that spreads pairs evenly; the same for numpy arrays and columns."""
+    return (left * 1_000_003 + right * 7_919) % FILTER_BITS
+
+
+def _send(length: int, parts: int):
+    """The counts of several blocks at a time, packed for the tasks that add them up."""
+    def packed(held: list) -> pa.RecordBatch:
+        left, right, n = (np.concatenate(x) for x in zip(*held))
+        part = _bucket(left, right) % parts
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(starts) else []
+        return pa.RecordBatch.from_pydict({"part": pa.array(part[order][starts], pa.int64()), "left": pa.array(cut(left), pa.binary()),
+                                           "right": pa.array(cut(right), pa.binary()), "n": pa.array(cut(n), pa.binary())})
+
+    def send(batches):
+        held, size = [], 0
+        for _, *counts in _pairs(batches, length):
+            held.append(counts)
+            size += len(counts[0])
+            if size >= SEND_PAIRS:
+                yield packed(held)
+                held, size = [], 0
+        if held:
+            yield packed(held)
+    return send
+
+
+def _add_up(least: int):
+    def total(table: pa.Table) -> pa.Table:
+        """Pairs that occur ``least`` times or more in all blocks."""
+        left, right, n = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[c]]) for c in ("left", "right", "n"))
+        order = np.lexsort((right, left))
+        left, right = left[order], right[order]
+        starts = np.flatnonzero((np.diff(left, prepend=-1) != 0) | (np.diff(right, prepend=-1) != 0))
+        n = np.add.reduceat(n[order], starts)
+        often = n >= least
+        return pa.table({"left": left[starts][often], "right": right[starts][often], "n": n[often]})
+    return total
+
+
+def _frequent_bits(frequent: DataFrame) -> np.ndarray:
+    """One bit per bucket that holds a frequent pair. Its size is fixed, so every task can have it."""
+    bucket = _bucket(F.col("left"), F.col("right"))
+    bits = frequent.select(F.shiftright(bucket, 5).alias("at"), F.pow(F.lit(2.0), bucket % 32).cast("long").alias("bit"))
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 32, np.uint32)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def _look_up(length: int, bits: np.ndarray):
+    """Every block's pairs that may be frequent."""
+    def ask(batches):
+        for block, left, right, _ in _pairs(batches, length):
+            bucket = _bucket(left, right)
+            maybe = (bits[bucket >> 5] >> (bucket & 31).astype(np.uint32)) & 1 == 1
+            yield pa.RecordBatch.from_pydict({"block": np.full(int(maybe.sum()), block), "left": left[maybe], "right": right[maybe]})
+    return ask
 
 
 def _next(length: int):
@@ -165,19 +229,20 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
     state = "block long, word binary, phrase binary"
     codes = spark.read.parquet(place("texts")).select("block", "codes", F.size("words").alias("size"))
     blocks = stored(entries.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(_first, state), "places-1")
+    parts = blocks.count() // PART_BLOCKS + 1
     known = vocabulary.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
     single, found = known, [known]
     for length in range(1, longest):
-        # Counted again when the frequent ones are looked up, as storing them all would take longer.
-        pairs = blocks.mapInArrow(_count(length), "block long, left long, right long, n long")
-        frequent = numbered(spark, pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least), place(f"frequent-{length}"))
+        sent = blocks.mapInArrow(_send(length, parts), "part long, left binary, right binary, n binary")
+        frequent = numbered(spark, sent.groupBy("part").applyInArrow(_add_up(least), "left long, right long, n long"), place(f"frequent-{length}"))
         right = single.select(F.col("id").alias("right"), F.col("phrase").alias("last"))
         known = stored(frequent.join(known.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(right, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.lit(length + 1).alias("words"), "n"), f"phrases-{length + 1}")
         found.append(known)
         if length + 1 < longest:
-            again = spark.read.parquet(place(f"places-{length}")).mapInArrow(_count(length), "block long, left long, right long, n long")
-            entries = again.select("block", "left", "right").join(frequent.select("left", "right", "id"), ["left", "right"])
+            # Counting a block again takes less than storing all of its pairs.
+            asked = spark.read.parquet(place(f"places-{length}")).mapInArrow(_look_up(length, _frequent_bits(frequent)), "block long, left long, right long")
+            entries = asked.join(frequent.select("left", "right", "id"), ["left", "right"])
             blocks = stored(entries.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(_next(length), state), f"places-{length + 1}")
     phrases = found[0]
     for more in found[1:]:
