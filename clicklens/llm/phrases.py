@@ -34,7 +34,7 @@ BLOCK_BYTES = 2 << 20
 #: Side of a tile, and the share of its cells that must occur for it to be counted in a dense array.
 TILE, BUSY = 1024, 1 / 16
 #: Blocks per task that adds up pairs, and pairs that a task packs at a time.
-PART_BLOCKS, SEND_PAIRS = 4, 1 << 20
+PART_BLOCKS, SEND_PAIRS = 4, 1 << 18
 #: Buckets of the filter for frequent pairs; where it fills up, more pairs are looked up, with the same result.
 FILTER_BITS = 1 << 24
 
@@ -106,15 +106,15 @@ def numbered(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
     return stored.join(F.broadcast(before.select("part", "before")), "part").withColumn("id", F.col("before") + F.col("at")).drop("part", "at", "before")
 
 
-def _first(key, entries: pa.Table, block: pa.Table) -> pa.Table:
+def _first(entries: pa.Table, block: pa.Table, kind: str) -> pa.Table:
     """Put the numbers of frequent words in the place of a block's own codes."""
     if not block.num_rows:
         return pa.table({"block": pa.array([], pa.int64()), "word": pa.array([], pa.binary()), "phrase": pa.array([], pa.binary())})
     codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
-    ids = np.full(block["size"][0].as_py() + 1, -1)
+    ids = np.full(block["size"][0].as_py() + 1, -1, kind)
     ids[entries["code"].to_numpy()] = entries["id"].to_numpy()
     word = ids[codes].tobytes()
-    return pa.table({"block": [key[0].as_py()], "word": [word], "phrase": [word]})
+    return pa.table({"block": block["block"], "word": [word], "phrase": [word]})
 
 
 def _following(phrase: np.ndarray, word: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,11 +123,11 @@ def _following(phrase: np.ndarray, word: np.ndarray, length: int) -> tuple[np.nd
     return at, phrase[at], word[at + length]
 
 
-def _pairs(batches, length: int):
+def _pairs(batches, length: int, kind: str):
     """Distinct pairs of every block with their counts."""
     for batch in batches:
         for block, phrase, word in zip(batch["block"], batch["phrase"], batch["word"]):
-            places = (np.frombuffer(x.as_buffer(), np.int64) for x in (phrase, word))
+            places = (np.frombuffer(x.as_buffer(), kind).astype(np.int64) for x in (phrase, word))
             yield block.as_py(), *tile_counts(*_following(*places, length)[1:])
 
 
@@ -136,7 +136,7 @@ def _bucket(left, right):
     return (left * 1_000_003 + right * 7_919) % FILTER_BITS
 
 
-def _send(length: int, parts: int):
+def _send(length: int, parts: int, kind: str):
     """The counts of several blocks at a time, packed for the tasks that add them up."""
     def packed(held: list) -> pa.RecordBatch:
         left, right, n = (np.concatenate(x) for x in zip(*held))
@@ -149,7 +149,7 @@ def _send(length: int, parts: int):
 
     def send(batches):
         held, size = [], 0
-        for _, *counts in _pairs(batches, length):
+        for _, *counts in _pairs(batches, length, kind):
             held.append(counts)
             size += len(counts[0])
             if size >= SEND_PAIRS:
@@ -183,24 +183,24 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
     return out
 
 
-def _look_up(length: int, bits: np.ndarray):
+def _look_up(length: int, bits: np.ndarray, kind: str):
     """Every block's pairs that may be frequent."""
     def ask(batches):
-        for block, left, right, _ in _pairs(batches, length):
+        for block, left, right, _ in _pairs(batches, length, kind):
             bucket = _bucket(left, right)
             maybe = (bits[bucket >> 5] >> (bucket & 31).astype(np.uint32)) & 1 == 1
             yield pa.RecordBatch.from_pydict({"block": np.full(int(maybe.sum()), block), "left": left[maybe], "right": right[maybe]})
     return ask
 
 
-def _next(length: int):
+def _next(length: int, kind: str):
     def advance(key, entries: pa.Table, block: pa.Table) -> pa.Table:
         """Put the numbers of frequent longer phrases at the places where they begin."""
         if not block.num_rows:
             return block.select(["block", "word", "phrase"])
-        phrase, word = (np.frombuffer(block[c][0].as_buffer(), np.int64) for c in ("phrase", "word"))
+        phrase, word = (np.frombuffer(block[c][0].as_buffer(), kind).astype(np.int64) for c in ("phrase", "word"))
         at, left, right = _following(phrase, word, length)
-        longer = np.full(len(phrase), -1)
+        longer = np.full(len(phrase), -1, kind)
         if entries.num_rows:
             known_left, known_right, ids = (entries[c].to_numpy() for c in ("left", "right", "id"))
             width = int(max(right.max(initial=0), known_right.max())) + 1
@@ -224,16 +224,20 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
     blocks = stored(texts.mapInArrow(_blocks, BLOCKS), "texts")
     words = blocks.select("block", "lang", F.posexplode("words").alias("code", "w")).select("block", "lang", "code", "w.word", "w.n")
     counted = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    totals = stored(counted.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    # There cannot be more frequent phrases of one length than this.
+    most = (totals.agg(F.sum("n")).first()[0] or 0) // least
+    kind = "i4" if most < 2 ** 31 else "i8"
     vocabulary = numbered(spark, counted.where(F.col("n") >= least), place("words"))
     entries = words.drop("n").join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).select("block", "code", "id")
     state = "block long, word binary, phrase binary"
     codes = spark.read.parquet(place("texts")).select("block", "codes", F.size("words").alias("size"))
-    blocks = stored(entries.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(_first, state), "places-1")
+    blocks = stored(entries.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(lambda e, b: _first(e, b, kind), state), "places-1")
     parts = blocks.count() // PART_BLOCKS + 1
     known = vocabulary.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
     single, found = known, [known]
     for length in range(1, longest):
-        sent = blocks.mapInArrow(_send(length, parts), "part long, left binary, right binary, n binary")
+        sent = blocks.mapInArrow(_send(length, parts, kind), "part long, left binary, right binary, n binary")
         frequent = numbered(spark, sent.groupBy("part").applyInArrow(_add_up(least), "left long, right long, n long"), place(f"frequent-{length}"))
         right = single.select(F.col("id").alias("right"), F.col("phrase").alias("last"))
         known = stored(frequent.join(known.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(right, "right").select(
@@ -241,13 +245,13 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
         found.append(known)
         if length + 1 < longest:
             # Counting a block again takes less than storing all of its pairs.
-            asked = spark.read.parquet(place(f"places-{length}")).mapInArrow(_look_up(length, _frequent_bits(frequent)), "block long, left long, right long")
+            asked = spark.read.parquet(place(f"places-{length}")).mapInArrow(_look_up(length, _frequent_bits(frequent), kind), "block long, left long, right long")
             entries = asked.join(frequent.select("left", "right", "id"), ["left", "right"])
-            blocks = stored(entries.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(_next(length), state), f"places-{length + 1}")
+            blocks = stored(entries.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(_next(length, kind), state), f"places-{length + 1}")
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)
-    return phrases.drop("id"), counted.groupBy("lang").agg(F.sum("n").alias("n"))
+    return phrases.drop("id"), totals
 
 
 def collocations(docs: DataFrame, top: int = 2000, longest: int = 4, least: int = 30, covered: int = 80, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
