@@ -24,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +32,8 @@ from clicklens.session import ship_package
 END, END_MARK = "\n", "</w>"
 #: Stands for the token before a word's first.
 START = 1 << 31
-#: Words of recent use remembered per worker, and as many older ones.
-REMEMBERED_WORDS = 250_000
+#: Words of recent use remembered per task, and as many older ones.
+REMEMBERED_WORDS = 100_000
 #: Bytes of ids that are decoded and passed on together.
 BATCH_BYTES = 4 << 20
 
@@ -180,17 +179,6 @@ class _Remembered(dict):
         return value
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
-def _encoder(definition: Broadcast) -> Encoder:
-    """One encoder per worker and vocabulary."""
-    key = hash(definition.value)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(definition.value)
-    return _ENCODERS[key]
-
-
 def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The vocabulary file's text; the folder defaults to the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -204,7 +192,8 @@ def tokenize(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col:
     shared = spark.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        # Belongs to the task, so that workers keep nothing afterwards.
+        encoder = Encoder(shared.value)
         for batch in batches:
             lo, size, ids = 0, 0, []
             for row, text in enumerate(batch.column(1)):

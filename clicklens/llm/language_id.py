@@ -13,7 +13,6 @@ Without labelled texts every text is. Ties go to the first language in order.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ BITS, SIZE = 15, 16
 ACCEPT_FROM = 0.6
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -56,7 +54,7 @@ class LanguageModel:
         values = np.concatenate(parts)
         p = np.exp(values - values.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
-        known = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+        known = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
         names = [self.languages[i] if k else UNKNOWN for i, k in zip(p.argmax(1), known)]
         return names, np.where(known, p.max(1), 0.0)
 

@@ -3,8 +3,7 @@
 The probability of a word mixes its relative frequency after the word before
 it, its overall frequency and a uniform share (deleted interpolation). The
 mixture depends on how often the context was seen; its weights come from
-expectation-maximisation over a tuning fold, in which each word's own occurrence
-is taken out of the counts.
+expectation-maximisation over a tuning fold, with counts of all other texts.
 
 No count table is broadcast or joined word by word. Documents are grouped into
 blocks of a few megabytes. Each block sends its sorted distinct keys with their
@@ -29,8 +28,6 @@ from clicklens.llm.words import blocks, find_words, hash_words, mix, segment_sum
 from clicklens.session import run_folder, ship_package
 
 BLOCK_BYTES = 8 << 20
-#: Bits kept of a word pair's hash. Single words keep all 64.
-PAIR_BITS = 44
 #: Context frequencies are grouped by powers of two up to this one.
 TOP_BUCKET = 24
 #: Steps per factor of ten in which probabilities are tallied for the mixture weights.
@@ -62,23 +59,24 @@ class Tokens:
         self.first = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         before = np.roll(self.token, 1)
         before[self.first[:-1]] = _BEGIN
-        pair = mix(before * _CHAIN + self.token) >> np.uint64(64 - PAIR_BITS)
+        pair = mix(before * _CHAIN + self.token)
         self.keys, at = {}, {}
         self.keys["word"], at["word"] = np.unique(self.token, return_inverse=True)
         self.keys["pair"], at["pair"] = np.unique(pair, return_inverse=True)
         self.at = at
 
-    def counts(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def counts(self, answers: pa.Table, column: str = "counts") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: count of the pair it ends, of its context, and of itself."""
         total = {}
         for kind in ("word", "pair"):
-            own = sorted((r["part"], r["counts"]) for r in answers.to_pylist() if r["kind"] == kind)
+            own = sorted((r["part"], r[column]) for r in answers.to_pylist() if r["kind"] == kind)
             total[kind] = np.concatenate([unpack(c) for _, c in own]).astype(np.int64)
         word = total["word"][self.at["word"]]
         context = np.roll(word, 1)
         # A text begins as often as one ends.
         context[self.first[:-1]] = total["word"][np.searchsorted(self.keys["word"], _END)]
-        return total["pair"][self.at["pair"]], context, word
+        # Pairs whose hashes are equal must not make one more frequent than its words.
+        return np.minimum(total["pair"][self.at["pair"]], np.minimum(context, word)), context, word
 
 
 def _ask(table: pa.Table, parts: int) -> pa.Table:
@@ -86,10 +84,10 @@ def _ask(table: pa.Table, parts: int) -> pa.Table:
     tokens = Tokens(table["body"])
     learnt = np.repeat(table["learn"].to_numpy().astype(float), np.diff(tokens.first))
     block, rows = table["block"][0].as_py(), []
-    for kind, bits in (("word", 64), ("pair", PAIR_BITS)):
+    for kind in ("word", "pair"):
         keys = tokens.keys[kind]
         counts = np.bincount(tokens.at[kind], learnt, len(keys)).astype(np.uint64)
-        cuts = np.searchsorted(keys, np.array([(i << bits) // parts for i in range(1, parts)], np.uint64))
+        cuts = np.searchsorted(keys, np.array([(i << 64) // parts for i in range(1, parts)], np.uint64))
         for part, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
             if len(k):
                 rows.append((part, block, kind, pack(np.diff(k, prepend=np.uint64(0))), pack(c)))
@@ -97,7 +95,10 @@ def _ask(table: pa.Table, parts: int) -> pa.Table:
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Corpus counts for every block's keys; the words' total and number of distinct ones go on one row."""
+    """Corpus counts for every block's keys; the words' total and number of distinct ones go on one row.
+
+    Blocks of the tuning fold also get the counts without that fold.
+    """
     out = []
     for kind in ("word", "pair"):
         rows = [r for r in table.to_pylist() if r["kind"] == kind]
@@ -105,11 +106,15 @@ def _answer(table: pa.Table) -> pa.Table:
             keys = [np.cumsum(unpack(r["keys"]), dtype=np.uint64) for r in rows]
             distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
             total = np.bincount(at, np.concatenate([unpack(r["counts"]) for r in rows]), len(distinct)).astype(np.uint64)
-            ends = np.cumsum([len(k) for k in keys])
-            n, v = (int(total.sum()), int(np.count_nonzero(total))) if kind == "word" else (0, 0)
+            sizes = [len(k) for k in keys]
+            ends = np.cumsum(sizes)
+            tuning = np.repeat([r["block"] < 0 for r in rows], sizes)
+            outside = total - np.bincount(at[tuning], np.concatenate([unpack(r["counts"]) for r in rows])[tuning], len(distinct)).astype(np.uint64)
+            n, v, n_outside = (int(total.sum()), int(np.count_nonzero(total)), int(outside.sum())) if kind == "word" else (0, 0, 0)
             for i, (r, end, k) in enumerate(zip(rows, ends, keys)):
-                out.append((r["block"], kind, r["part"], pack(total[at[end - len(k):end]]), n if i == 0 else 0, v if i == 0 else 0))
-    return pa.table(dict(zip(("block", "kind", "part", "counts", "n", "v"), map(list, zip(*out)))))
+                own = at[end - len(k):end]
+                out.append((r["block"], kind, r["part"], pack(total[own]), pack(outside[own]) if r["block"] < 0 else b"", *((n, v, n_outside) if i == 0 else (0, 0, 0))))
+    return pa.table(dict(zip(("block", "kind", "part", "counts", "outside", "n", "v", "n_outside"), map(list, zip(*out)))))
 
 
 def bucket(context: np.ndarray) -> np.ndarray:
@@ -118,12 +123,12 @@ def bucket(context: np.ndarray) -> np.ndarray:
 
 
 def _tally(docs: pa.Table, answers: pa.Table, total: int) -> pa.Table:
-    """Tokens of tuning texts by context bucket and (rounded) pair and word probability, without their own occurrence."""
-    pair, context, word = Tokens(docs["body"]).counts(answers)
+    """Tokens of tuning texts by context bucket and (rounded) pair and word probability in the texts outside the fold."""
+    pair, context, word = Tokens(docs["body"]).counts(answers, "outside")
     step = lambda p: np.where(p > 0, np.round(-np.log10(np.maximum(p, 1e-30)) * STEPS), -1).astype(np.int64)
-    two = step((pair - 1) / np.maximum(context - 1, 1))
-    one = step((word - 1) / max(total - 1, 1))
-    code, n = np.unique((bucket(context - 1) * 1000 + two + 1) * 1000 + one + 1, return_counts=True)
+    two = step(pair / np.maximum(context, 1))
+    one = step(word / max(total, 1))
+    code, n = np.unique((bucket(context) * 1000 + two + 1) * 1000 + one + 1, return_counts=True)
     return pa.table({"code": code, "n": n})
 
 
@@ -171,16 +176,16 @@ def score_texts(docs: DataFrame, learn: Column, tune: Column, id_col: str = "doc
     place = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("long")
     docs = docs.withColumn("block", F.when(F.col("tune"), -1 - place).otherwise(place))
     asked = docs.repartition(parts, "block").groupBy("block").applyInArrow(lambda t: _ask(t, parts), "part long, block long, kind string, keys binary, counts binary")
-    answered = asked.repartition(parts, "part").groupBy("part").applyInArrow(_answer, "block long, kind string, part long, counts binary, n long, v long")
+    answered = asked.repartition(parts, "part").groupBy("part").applyInArrow(_answer, "block long, kind string, part long, counts binary, outside binary, n long, v long, n_outside long")
     answered.write.parquet(os.path.join(folder, "counts"))
     answers = spark.read.parquet(os.path.join(folder, "counts"))
-    total, distinct = (x or 0 for x in answers.agg(F.sum("n"), F.sum("v")).first())
+    total, distinct, outside = (x or 0 for x in answers.agg(F.sum("n"), F.sum("v"), F.sum("n_outside")).first())
 
     def with_answers(some: DataFrame, own: DataFrame, use, schema: str) -> DataFrame:
-        own = own.select("block", "kind", "part", "counts")
+        own = own.select("block", "kind", "part", "counts", "outside")
         return some.repartition(parts, "block").groupBy("block").cogroup(own.repartition(parts, "block").groupBy("block")).applyInArrow(use, schema)
 
-    tally = with_answers(docs.where("tune"), answers.where("block < 0"), lambda d, a: _tally(d, a, total), "code long, n long")
+    tally = with_answers(docs.where("tune"), answers.where("block < 0"), lambda d, a: _tally(d, a, outside), "code long, n long")
     weights = mixture({r["code"]: r["n"] for r in tally.groupBy("code").agg(F.sum("n").alias("n")).collect()}, distinct)
     kind = docs.schema["id"].dataType.simpleString()
     scored = with_answers(docs, answers, lambda d, a: _score(d, a, total, distinct, weights),

@@ -141,6 +141,7 @@ def _send(length: int, parts: int, kind: str):
     def packed(held: list) -> pa.RecordBatch:
         left, right, n = (np.concatenate(x) for x in zip(*held))
         part = _bucket(left, right) % parts
+        left, right, n = left.astype(kind), right.astype(kind), n.astype("i4")
         order = np.argsort(part, kind="stable")
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
         cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(starts) else []
@@ -160,10 +161,10 @@ def _send(length: int, parts: int, kind: str):
     return send
 
 
-def _add_up(least: int):
+def _add_up(least: int, kind: str):
     def total(table: pa.Table) -> pa.Table:
         """Pairs that occur ``least`` times or more in all blocks."""
-        left, right, n = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table[c]]) for c in ("left", "right", "n"))
+        left, right, n = (np.concatenate([np.frombuffer(x.as_buffer(), k) for x in table[c]]).astype(np.int64) for c, k in (("left", kind), ("right", kind), ("n", "i4")))
         order = np.lexsort((right, left))
         left, right = left[order], right[order]
         starts = np.flatnonzero((np.diff(left, prepend=-1) != 0) | (np.diff(right, prepend=-1) != 0))
@@ -238,7 +239,7 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
     single, found = known, [known]
     for length in range(1, longest):
         sent = blocks.mapInArrow(_send(length, parts, kind), "part long, left binary, right binary, n binary")
-        frequent = numbered(spark, sent.groupBy("part").applyInArrow(_add_up(least), "left long, right long, n long"), place(f"frequent-{length}"))
+        frequent = numbered(spark, sent.groupBy("part").applyInArrow(_add_up(least, kind), "left long, right long, n long"), place(f"frequent-{length}"))
         right = single.select(F.col("id").alias("right"), F.col("phrase").alias("last"))
         known = stored(frequent.join(known.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(right, "right").select(
             "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), F.lit(length + 1).alias("words"), "n"), f"phrases-{length + 1}")

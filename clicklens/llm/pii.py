@@ -44,11 +44,11 @@ LOOSE = {
 #: A cheap test that must hold for a pattern to match at all; ``digits`` says whether the text has any.
 HINT = {"email": "contains({0}, '@')", "ip": "digits", "card": "digits", "phone": "contains({0}, '+')",
         "loose email": "(contains({0}, 'at)') OR contains({0}, 'at]'))", "loose card": "digits", "loose phone": "digits"}
-_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Known endings of mail hosts, card issuers' first digits, area codes, and networks open to the public.
 GAZETTEER = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
-    "ip": r"^(?!0*+(?:0|10|127)\.|0*+192\.0*+168\.|0*+172\.0*+(?:1[6-9]|2[0-9]|3[01])\.)",
+    "ip": r"^(?!0*(?:0|10|127)\.|0*+192\.0*+168\.|0*+172\.0*+(?:1[6-9]|2[0-9]|3[01])\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65|35|30[0-5]|3[68])",
     "phone": r"^\+?(?:1|33|34|44|49|\(?0?[2-9][0-9]{1,3}\)?)",
 }

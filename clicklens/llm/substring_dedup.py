@@ -34,8 +34,8 @@ from clicklens.session import ensure_checkpoint_dir, run_folder, ship_package
 WINDOW = 35
 #: Words in the short runs among which the minimiser is chosen.
 RUN = 8
-#: Strings of one minimiser whose windows one task may sort.
-BUCKET_STRINGS = 2000
+#: Places of one minimiser whose strings one task may sort, and groups in which the places of a minimiser are looked up.
+BUCKET_STRINGS, SPREAD = 2000, 8
 
 
 class Packed:
@@ -96,14 +96,15 @@ def _strings(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
             packed = Packed(data, offsets)
             first = packed.words.first
             keys, starts, counts = super_kmers(packed.words, size)
-            wanted = np.concatenate([first[i - lo] + marks[i].values.to_numpy() for i in range(lo, hi)])
-            out = np.flatnonzero(np.isin(starts, wanted))
+            wanted = np.sort(np.concatenate([2 * first[i - lo] + marks[i].values.to_numpy() for i in range(lo, hi)]))
+            out = np.flatnonzero(np.isin(starts, wanted >> 1))
+            common = wanted[np.searchsorted(wanted >> 1, starts[out])] & 1 == 1
             text = np.searchsorted(first, starts[out], "right") - 1
             strings = [packed.text(starts[i], starts[i] + counts[i] + size - 1) for i in out]
             yield pa.RecordBatch.from_arrays([
                 pa.array(keys[out].view(np.int64)), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in strings], pa.binary()),
-                pa.array(strings, pa.binary()), pa.array([texts[lo + t] for t in text], pa.int64()), pa.array((starts[out] - first[text]).astype(np.int32))],
-                ["minimiser", "string_id", "string", "text", "start"])
+                pa.array(strings, pa.binary()), pa.array([texts[lo + t] for t in text], pa.int64()), pa.array((starts[out] - first[text]).astype(np.int32)), pa.array(common)],
+                ["minimiser", "string_id", "string", "text", "start", "common"])
 
 
 def windows_of(string: bytes, size: int) -> list[bytes]:
@@ -175,21 +176,21 @@ def _remove(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _at_two_places(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key with ``places``: 2 if it begins at several places (text and start), else 1. Copies of a text are one place."""
+    """One row per key with ``places``: 2 if it begins at several places (text and start), else 1. Copies of a text are one place.
+
+    ``n`` counts the key's rows.
+    """
     ends = [f(c).alias(f"{n}_{c}") for c in ("text", "start") for n, f in (("low", F.min), ("high", F.max))]
     several = F.expr("low_text < high_text OR low_start < high_start")
-    return rows.groupBy(*keys).agg(*ends).select(*keys, F.when(several, 2).otherwise(1).alias("places"))
+    return rows.groupBy(*keys).agg(*ends, F.count("*").alias("n")).select(*keys, F.when(several, 2).otherwise(1).alias("places"), "n")
 
 
 def _repeated(strings: DataFrame, size: int) -> DataFrame:
     """The repeated windows of each string: ``string_id`` and ``windows``, the places of their first words."""
-    large = strings.groupBy("minimiser").count().where(F.col("count") > BUCKET_STRINGS).select("minimiser").checkpoint()
-    merged = _at_two_places(strings.join(large, "minimiser", "left_anti"), "minimiser", "string_id", "string")
+    merged = _at_two_places(strings.where("NOT common"), "minimiser", "string_id", "string")
     counted = (merged.repartition("minimiser").sortWithinPartitions("minimiser")
                .mapInArrow(lambda b: _count(b, size), "string_id binary, windows array<int>"))
-    if not large.take(1):
-        return counted
-    merged = _at_two_places(strings.join(large, "minimiser", "left_semi"), "string_id", "string")
+    merged = _at_two_places(strings.where("common"), "string_id", "string")
     windows = merged.mapInArrow(lambda b: _digests(b, size), "string_id binary, start int, window binary, places int")
     again = windows.groupBy("window").agg(F.sum("places").alias("n")).where("n > 1").select("window")
     return counted.unionByName(windows.join(again, "window").groupBy("string_id").agg(F.collect_list("start").alias("windows")))
@@ -208,12 +209,16 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, id_col: str = "doc_id",
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.xxhash64(text_col).alias("text"))
     begins = stored(docs.select("text", "body").mapInArrow(lambda b: _minimisers(b, size), "minimiser long, text long, start int"), "minimisers")
-    again = _at_two_places(begins, "minimiser").where("places > 1").select("minimiser")
-    marks = begins.join(again, "minimiser").groupBy("text").agg(F.collect_set("start").alias("marks"))
+    # Each minimiser that begins again meets its places in SPREAD groups, as one of them may hold a large share of all.
+    # A mark is a place, doubled, plus 1 if its minimiser is a common one.
+    again = _at_two_places(begins, "minimiser").where("places > 1").select(
+        "minimiser", (F.col("n") > BUCKET_STRINGS).cast("long").alias("common"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group"))
+    grouped = begins.withColumn("group", F.pmod("text", F.lit(SPREAD)).cast("int"))
+    marks = grouped.join(again, ["minimiser", "group"]).groupBy("text").agg(F.collect_set(F.col("start") * 2 + F.col("common")).alias("marks"))
     copies = docs.groupBy("text").agg(F.count("*").alias("copies"), F.min("id").alias("one"))
     asked = stored(copies.join(marks, "text", "left").where("copies > 1 OR marks IS NOT NULL"), "marks")
     chosen = docs.join(asked.where("marks IS NOT NULL").select("text", "one", "marks"), "text").where("id <=> one").select("text", "body", "marks")
-    strings = stored(chosen.mapInArrow(lambda b: _strings(b, size), "minimiser long, string_id binary, string binary, text long, start int"), "strings")
+    strings = stored(chosen.mapInArrow(lambda b: _strings(b, size), "minimiser long, string_id binary, string binary, text long, start int, common boolean"), "strings")
     places = strings.select("string_id", "text", "start").distinct()
     repeats = (places.join(_repeated(strings, size), "string_id").select("text", F.transform("windows", lambda w: w + F.col("start")).alias("windows"))
                .groupBy("text").agg(F.flatten(F.collect_list("windows")).alias("windows")))

@@ -126,8 +126,10 @@ def _query(graph: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         unit, norm = _unit(vectors), np.linalg.norm(vectors, axis=1)
         asked = _matrix(queries["vector"])
         for batch in np.array_split(np.arange(len(asked)), -(-len(asked) // STEP)):
-            rows, _ = beam_search(unit, links, _unit(asked[batch]), BEAM)
-            for i, found in zip(batch, rows[:, :k + 3]):
+            rows, near = beam_search(unit, links, _unit(asked[batch]), BEAM)
+            # Whatever may be among the nearest is measured again in double precision.
+            near = near >= near[:, min(k, near.shape[1] - 1), None] - 1e-5
+            for i, found in zip(batch, map(np.compress, near, rows)):
                 own = queries["id"][int(i)].as_py()
                 score = vectors[found] @ asked[i] / (norm[found] * np.linalg.norm(asked[i]))
                 best = sorted((-s, x) for s, r in zip(score.tolist(), found) for x in ids[r] if x != own)[:k]

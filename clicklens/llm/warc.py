@@ -36,6 +36,8 @@ from clicklens.session import run_folder, ship_package
 
 MIN_SHARED = 1000
 BLOCK_LINES = 1000
+#: Archived bytes, compressed, for each task that reads them back.
+READ_BYTES = 16 << 20
 DATE = "2024-01-01T00:00:00Z"
 _LEVEL = 1
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
@@ -214,7 +216,9 @@ def read_archive(captures: DataFrame, folder: str) -> DataFrame:
     ship_package(captures.sparkSession)
     wanted = captures.select("url", F.col("page_id").cast("long")).distinct()
     host = F.reverse(F.split(F.regexp_extract("url", "^(?:.*://)?([^/]*)", 1), r"\."))
-    return wanted.repartitionByRange(host, "url", "page_id").mapInArrow(run, schema)
+    path = captures.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    stored = path.getFileSystem(captures.sparkSession.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return wanted.repartitionByRange(stored // READ_BYTES + 1, host, "url", "page_id").mapInArrow(run, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
