@@ -187,7 +187,7 @@ def _at_two_places(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _repeated(strings: DataFrame, size: int) -> DataFrame:
     """The repeated windows of each string: ``string_id`` and ``windows``, the places of their first words."""
-    merged = _at_two_places(strings.where("NOT common"), "minimiser", "string_id", "string")
+    merged = _at_two_places(strings.where("NOT common"), "minimiser", "string_id", "string").drop("n")
     counted = (merged.repartition("minimiser").sortWithinPartitions("minimiser")
                .mapInArrow(lambda b: _count(b, size), "string_id binary, windows array<int>"))
     merged = _at_two_places(strings.where("common"), "string_id", "string")

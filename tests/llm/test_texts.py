@@ -34,7 +34,7 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 def test_personal_data_matches_plain_patterns(spark, odd_docs):
     pick = random.Random(3)
     # Made-up numbers and addresses.
-    parts = ["4111 1111 1111 1111", "4111111111111112", "+1 (888) 555-6841", "é", "🙂", "a.b@c.de", "@", " ", "-", ".", "1.2.3.4", "1.2.3.256", "+", "12", "_x@q.r.s ", "(555) 123-4567", "bob (at) site (dot) com", "\n"]
+    parts = ["4111 1111 1111 1111", "4111111111111112", "+1 (888) 555-6841", "é", "🙂", "a.b@c.de", "@", " ", "-", ".", "1.2.3.4", "10.0.0.1", "008.8.8.0", "1.2.3.256", "+", "12", "_x@q.r.s ", "(555) 123-4567", "bob (at) site (dot) com", "\n"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(400)] + ["9" * 3000, "a" * 3000, None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spans, model = pii.find_spans(docs)
@@ -107,6 +107,8 @@ def test_language_of_held_out_texts(spark, odd_docs, no_docs):
     assert np.mean([found[i].lang_pred == lang for i, _, lang in rows[120:]]) > 0.95
     for row in language_id.identify(odd_docs, model).join(odd_docs.select("doc_id", "text"), "doc_id").where("trim(text) = '' OR text IS NULL").collect():
         assert (row.lang_pred, row.score) == ("und", 0.0)
+    signs = docs.limit(1).selectExpr("1L AS doc_id", "'½ ² 12 _' AS text")
+    assert language_id.identify(signs, model).first().lang_pred == "und"
     assert language_id.fit_language(no_docs).languages == ["und"]
     assert language_id.identify(no_docs, model).count() == 0
 
