@@ -1,8 +1,8 @@
 """License notices in texts: fixed phrases, and longer notices with a few errors.
 
-A notice of up to e errors is cut into e + 1 seeds, one of which must occur
-unchanged. One automaton finds the seeds of all notices; around each find, the
-notice is matched with a bounded number of inserted, deleted and changed letters.
+A notice of up to e errors is cut into e + 2 seeds, two of which must occur
+unchanged. One automaton finds the seeds of all notices; where two of one notice
+meet, it is matched with a bounded number of inserted, deleted and changed letters.
 
 Texts are compared as lower-case words (A-Z; letters, digits and all that is not
 ASCII) joined by one space, so punctuation and line breaks do not matter.
@@ -52,7 +52,7 @@ class Scanner:
         self.seeds = ahocorasick.Automaton()
         for number, (notice, label) in enumerate(notices.items()):
             errors = len(notice) // LETTERS_PER_ERROR
-            cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
+            cuts = [len(notice) * i // (errors + 2) for i in range(errors + 3)]
             pattern = regex.compile(f"(?b)(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}")
             self.notices.append((len(notice), label, errors, pattern))
             for start, end in zip(cuts, cuts[1:]):
@@ -73,7 +73,7 @@ class Scanner:
 
     def fuzzy(self, text: str) -> list[tuple[int, int, str, int, float]]:
         """Start, end, label, errors and likeness of every notice."""
-        windows: dict[int, list[list[int]]] = {}
+        windows: dict[int, list[tuple[int, int, set[int]]]] = {}
         for last, places in self.seeds.iter(text):
             for number, offset, size in places:
                 length, _, errors, _ = self.notices[number]
@@ -81,14 +81,14 @@ class Scanner:
                 end = last + 1 - size - offset + length + errors
                 own = windows.setdefault(number, [])
                 if own and start <= own[-1][1]:
-                    own[-1][:] = min(start, own[-1][0]), max(end, own[-1][1])
+                    own[-1] = min(start, own[-1][0]), max(end, own[-1][1]), own[-1][2] | {offset}
                 else:
-                    own.append([start, end])
+                    own.append((start, end, {offset}))
         found = []
         for number, own in windows.items():
             length, label, _, pattern = self.notices[number]
-            for start, end in own:
-                for m in pattern.finditer(text, start, end):
+            for start, end, seeds in own:
+                for m in pattern.finditer(text, start, end) if len(seeds) > 1 else ():
                     errors = sum(m.fuzzy_counts)
                     found.append((m.start(), m.end(), label, errors, 1 - errors / length))
         return sorted(found)
