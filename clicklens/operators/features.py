@@ -127,6 +127,65 @@ def item_rates(train: DataFrame, test: DataFrame, item: str = S.ITEM) -> DataFra
                     "book_probability", "click_probability"))
 
 
+def rates_without_own_group(train: DataFrame, item: str = S.ITEM, group: str = S.GROUP) -> DataFrame:
+    """One row per (group, item) with the item's rates over the rows of all other groups.
+
+    The rates are those of ``fit_item_rates``. Where the other groups leave one undefined, it is the plain mean
+    over the items for which they define it, or NULL if there is none. That mean comes from one sum over all
+    items, corrected by the few items of the group itself. It is summed as decimals, so that what is taken out
+    leaves no rounding behind and a group's outcomes never show in its own rates.
+    """
+    nonrandom = F.col("random_bool") == 0
+    counts = {"_rows": F.count(F.lit(1)), "_ordered": F.count_if(nonrandom),
+              "_booked": F.count_if(F.col("booking_bool") == 1),
+              "_clicked": F.count_if(nonrandom & (F.col("click_bool") == 1))}
+    cells = train.groupBy(group, item).agg(*[v.alias(k) for k, v in counts.items()])
+    totals = cells.groupBy(item).agg(*[F.sum(k).alias(f"_all{k}") for k in counts])
+
+    def rates(rows, ordered, booked, clicked):
+        return {"book": F.when(rows > 0, booked / rows), "click": F.when((rows > 0) & (ordered > 0), clicked / rows)}
+
+    def exact(rate):
+        return rate.cast("decimal(20,18)")
+
+    every = rates(*[F.col(f"_all{k}") for k in counts])
+    others = rates(*[F.col(f"_all{k}") - F.col(k) for k in counts])
+    means = totals.agg(*[f(exact(every[r])).alias(f"_{n}_{r}") for r in every for n, f in (("sum", F.sum), ("n", F.count))])
+    rows = (cells.join(totals, item).select(group, item, *[exact(v).alias(f"_every_{r}") for r, v in every.items()],
+                                            *[v.alias(f"_other_{r}") for r, v in others.items()])
+            .crossJoin(F.broadcast(means)))
+    of_group = Window.partitionBy(group)
+
+    def filled(r):
+        here, left = F.col(f"_every_{r}"), exact(F.col(f"_other_{r}"))
+        zero = F.lit(0).cast("decimal(20,18)")
+        total = F.col(f"_sum_{r}") - F.sum(F.coalesce(here, zero)).over(of_group) + F.sum(F.coalesce(left, zero)).over(of_group)
+        n = F.col(f"_n_{r}") - F.count(here).over(of_group) + F.count(left).over(of_group)
+        return F.coalesce(F.col(f"_other_{r}"), F.when(n > 0, total.cast("double") / n))
+
+    return rows.select(group, item, filled("book").alias("book_probability"), filled("click").alias("click_probability"))
+
+
+def position_corrected_rates(train: DataFrame, item: str = S.ITEM) -> DataFrame:
+    """Per item: clicks and bookings, what its slots usually get, and the ratio of the two.
+
+    A slot is an ordering type and a shown position. Rows are counted per item and slot first, so the join with
+    the slots' rates and the second aggregate work on counts, not on impressions.
+    """
+    slot = ["random_bool", "position"]
+    cells = train.groupBy(item, *slot).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("click_bool") == 1).alias("clicks"),
+                                           F.count_if(F.col("booking_bool") == 1).alias("bookings"))
+    slots = cells.groupBy(*[F.col(c).alias(f"_{c}") for c in slot]).agg(
+        (F.sum("clicks") / F.sum("rows")).alias("_click_rate"), (F.sum("bookings") / F.sum("rows")).alias("_booking_rate"))
+    same = F.col("random_bool").eqNullSafe(F.col("_random_bool")) & F.col("position").eqNullSafe(F.col("_position"))
+    sums = cells.join(slots, same).groupBy(item).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "clicks", "bookings")],
+        F.sum(F.col("rows") * F.col("_click_rate")).alias("expected_clicks"),
+        F.sum(F.col("rows") * F.col("_booking_rate")).alias("expected_bookings"))
+    return sums.select(item, "rows", "clicks", "expected_clicks", F.try_divide("clicks", "expected_clicks").alias("click_ratio"),
+                       "bookings", "expected_bookings", F.try_divide("bookings", "expected_bookings").alias("booking_ratio"))
+
+
 def feature_table(train: DataFrame, test: DataFrame, rates: bool = True, statistics: bool = True,
                   composites: bool = True, positions: bool = False, rate_rows: DataFrame | None = None) -> DataFrame:
     """The full feature table of both logs, tagged by ``log``, in a fixed feature order.

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from clicklens import schema as S
 from clicklens.operators.clean import null_or_nan
 from clicklens.operators.quantiles import interpolated_quantiles
+from clicklens.session import ensure_checkpoint_dir
 
 
 def long_values(df: DataFrame, columns: list[str], keys: list[str] | None = None,
@@ -117,6 +118,43 @@ def box_summaries(df: DataFrame, columns: list[str], keys: list[str] | None = No
     return summary, outliers
 
 
+def column_drift(train: DataFrame, test: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: the share of missing values in each log, and how far apart their values are distributed.
+
+    ``distance`` is the two-sample Kolmogorov-Smirnov distance, the largest difference between the shares of
+    values up to any number; NULL if a log has no value in the column. Equal values are counted first. The
+    counts are dealt by range, so the shares are running sums within a range on top of the ranges before it.
+    """
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+    both = (long_values(train.select(*columns, F.lit(0).alias("_log")), columns, ["_log"], coded=True)
+            .unionByName(long_values(test.select(*columns, F.lit(1).alias("_log")), columns, ["_log"], coded=True)))
+    value = F.when(~F.isnan("value"), F.col("value")).alias("value")
+    # Stored, as the borders of the ranges are drawn from a sample and must not change between uses.
+    counts = (both.select("_log", "column_name", value).groupBy("column_name", "value")
+              .agg(F.count_if(F.col("_log") == 0).alias("_a"), F.count_if(F.col("_log") == 1).alias("_b"))
+              .repartitionByRange("column_name", "value").withColumn("_part", F.spark_partition_id()).checkpoint())
+    present = F.col("value").isNotNull()
+    parts = counts.groupBy("column_name", "_part").agg(
+        *[F.coalesce(F.sum(F.when(known, F.col(c))), F.lit(0)).alias(f"{c}_{name}")
+          for c in ("_a", "_b") for name, known in (("known", present), ("missing", ~present))])
+    column, before = Window.partitionBy("column_name"), Window.partitionBy("column_name").orderBy("_part")
+    places = parts.select("column_name", "_part", *[x for c in ("_a", "_b") for x in (
+        (F.sum(f"{c}_known").over(before) - F.col(f"{c}_known")).alias(f"{c}_before"),
+        F.sum(f"{c}_known").over(column).alias(f"{c}_n"))])
+    within = Window.partitionBy("column_name", "_part").orderBy("value")
+    share = lambda c: F.try_divide(F.col(f"{c}_before") + F.col(f"{c}_run"), F.col(f"{c}_n"))
+    apart = (counts.where(present).join(places, ["column_name", "_part"])
+             .withColumns({f"{c}_run": F.sum(c).over(within) for c in ("_a", "_b")})
+             .groupBy("column_name").agg(F.max(F.abs(share("_a") - share("_b"))).alias("distance")))
+    missing = parts.groupBy("column_name").agg(*[
+        F.try_divide(F.sum(f"{c}_missing"), F.sum(F.col(f"{c}_missing") + F.col(f"{c}_known"))).alias(name)
+        for c, name in (("_a", "train_missing"), ("_b", "test_missing"))])
+    names = spark.createDataFrame([(i,) for i in range(len(columns))], "column_name int")
+    out = names.join(missing, "column_name", "left").join(apart, "column_name", "left")
+    return name_column(out, columns).select("column_name", "train_missing", "test_missing", "distance")
+
+
 def position_bias(df: DataFrame) -> DataFrame:
     """Click and booking rate per (ordering type, shown position) that occurs."""
     return df.groupBy("random_bool", "position").agg(

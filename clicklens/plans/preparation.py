@@ -314,6 +314,49 @@ FROM ids LEFT JOIN r ON ids.prop_id = r.prop_id CROSS JOIN f
 """
 
 
+def rates_without_own_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotel rates for each labelled (search, hotel), learnt from the other searches only.
+
+    Rates over all rows hold the row's own outcome, and a ranker trained on them reads its labels from its features.
+    """
+    return FE.rates_without_own_group(read_train(spark, data_dir))
+
+
+RATES_WITHOUT_OWN_SEARCH_SQL = """
+WITH c AS (SELECT srch_id, prop_id, count(*) AS r, count(*) FILTER (WHERE random_bool = 0) AS o,
+                  count(*) FILTER (WHERE booking_bool = 1) AS b,
+                  count(*) FILTER (WHERE random_bool = 0 AND click_bool = 1) AS k
+           FROM train_impressions GROUP BY srch_id, prop_id),
+t AS (SELECT prop_id, sum(r) AS r, sum(o) AS o, sum(b) AS b, sum(k) AS k FROM c GROUP BY prop_id),
+others AS (
+  SELECT s.srch_id, t.prop_id, c.prop_id IS NOT NULL AS shown,
+         CASE WHEN t.r > coalesce(c.r, 0) THEN (t.b - coalesce(c.b, 0)) / CAST(t.r - coalesce(c.r, 0) AS DOUBLE) END AS book,
+         CASE WHEN t.o > coalesce(c.o, 0) THEN (t.k - coalesce(c.k, 0)) / CAST(t.r - coalesce(c.r, 0) AS DOUBLE) END AS click
+  FROM (SELECT DISTINCT srch_id FROM c) s CROSS JOIN t LEFT JOIN c ON c.srch_id = s.srch_id AND c.prop_id = t.prop_id),
+m AS (SELECT srch_id, avg(book) AS book, avg(click) AS click FROM others GROUP BY srch_id)
+SELECT o.srch_id, o.prop_id, coalesce(o.book, m.book) AS book_probability, coalesce(o.click, m.click) AS click_probability
+FROM others o JOIN m ON o.srch_id = m.srch_id WHERE o.shown
+"""
+
+
+def position_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel, clicks and bookings against what its slots usually get: its appeal apart from its places."""
+    return FE.position_corrected_rates(read_train(spark, data_dir))
+
+
+POSITION_CORRECTED_RATES_SQL = """
+WITH s AS (SELECT random_bool, position, avg(CASE WHEN click_bool = 1 THEN 1.0 ELSE 0.0 END) AS c,
+                  avg(CASE WHEN booking_bool = 1 THEN 1.0 ELSE 0.0 END) AS b
+           FROM train_impressions GROUP BY random_bool, position),
+h AS (SELECT prop_id, count(*) AS n, count(*) FILTER (WHERE click_bool = 1) AS clicks, sum(s.c) AS ec,
+             count(*) FILTER (WHERE booking_bool = 1) AS bookings, sum(s.b) AS eb
+      FROM train_impressions t JOIN s ON t.random_bool IS NOT DISTINCT FROM s.random_bool
+       AND t.position IS NOT DISTINCT FROM s.position GROUP BY prop_id)
+SELECT prop_id, n AS rows, clicks, ec AS expected_clicks, clicks / nullif(ec, 0) AS click_ratio,
+       bookings, eb AS expected_bookings, bookings / nullif(eb, 0) AS booking_ratio FROM h
+"""
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 69-feature table of both logs (labels, cleaning, rates, statistics, composites)."""
     train, test = read_logs(spark, data_dir)

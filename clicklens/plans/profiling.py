@@ -6,12 +6,15 @@ a DataFrame. Reports see the logs as delivered (repeats included).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens import schema as S
 from clicklens.operators import profile as P
 from clicklens.operators.clean import complete_columns as _complete
+from clicklens.operators.clean import filter_log as filter_rows
 from clicklens.plans.sqltext import LOGS, quote, union_all
 from clicklens.session import run_folder
 from clicklens.sources.logs import read_logs, read_train, tagged_union
@@ -384,3 +387,54 @@ def approx_item_price_medians(spark: SparkSession, data_dir: str, accuracy: int
     return both.groupBy(S.ITEM).agg(
         F.count("price_usd").alias("rows"),
         F.percentile_approx("price_usd", 0.5, accuracy).cast("double").alias("median_price"))
+
+
+DRIFT_COLUMNS = [c for c in S.TEST_COLUMNS if c != S.TIME and c not in S.ID_COLUMNS]
+
+
+def log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the unlabelled log has moved from the labelled log that a ranker learns from."""
+    train, test = read_logs(spark, data_dir)
+    return P.column_drift(train, test, DRIFT_COLUMNS)
+
+
+def _drift_sql() -> str:
+    parts = [f"SELECT '{c}' AS column_name, {a} AS a, {1 - a} AS b, CAST({c} AS DOUBLE) AS v FROM {t}"
+             for c in DRIFT_COLUMNS for a, t in ((1, "train_impressions"), (0, "test_impressions"))]
+    return ("WITH r AS (\n" + union_all(parts) + "\n),\n"
+            "x AS (SELECT column_name, a, b, CASE WHEN NOT isnan(v) THEN v END AS v FROM r),\n"
+            "n AS (SELECT column_name, sum(a) FILTER (WHERE v IS NOT NULL) AS na, sum(b) FILTER (WHERE v IS NOT NULL) AS nb, "
+            "sum(a) AS ra, sum(b) AS rb FROM x GROUP BY column_name),\n"
+            "s AS (SELECT column_name, sum(a) OVER w AS a, sum(b) OVER w AS b FROM x WHERE v IS NOT NULL "
+            "WINDOW w AS (PARTITION BY column_name ORDER BY v)),\n"
+            "d AS (SELECT column_name, max(abs(s.a / nullif(na, 0) - s.b / nullif(nb, 0))) AS distance "
+            "FROM s JOIN n USING (column_name) GROUP BY column_name)\n"
+            "SELECT column_name, 1 - coalesce(na, 0) / ra AS train_missing, 1 - coalesce(nb, 0) / rb AS test_missing, distance "
+            "FROM n LEFT JOIN d USING (column_name)")
+
+
+LOG_DRIFT_SQL = _drift_sql()
+
+
+def filter_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four selections of the labelled log under one another, each row as stored.
+
+    ``normal`` has the normally ordered rows, ``clicked_and_booked`` and ``random_clicked_not_booked`` rows by
+    outcome, ``search`` the rows of the first search. Each is a filter that reaches the scan.
+    """
+    train = read_train(spark, data_dir)
+    first = train.agg(F.min(S.GROUP)).first()[0]
+    selections = {
+        "normal": filter_rows(train, random_order=False),
+        "clicked_and_booked": filter_rows(train, clicked=True, booked=True),
+        "random_clicked_not_booked": filter_rows(train, random_order=True, clicked=True, booked=False),
+        "search": train.limit(0) if first is None else filter_rows(train, group=first),
+    }
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("selection"), "*") for name, df in selections.items()])
+
+
+FILTER_LOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS selection, {', '.join(S.TRAIN_COLUMNS)} FROM train_impressions WHERE {condition}" for name, condition in (
+        ("normal", "random_bool = 0"), ("clicked_and_booked", "click_bool = 1 AND booking_bool = 1"),
+        ("random_clicked_not_booked", "random_bool = 1 AND click_bool = 1 AND booking_bool = 0"),
+        ("search", "srch_id = (SELECT min(srch_id) FROM train_impressions)")))

@@ -14,6 +14,8 @@ from clicklens.operators import datasets as D
 from clicklens.operators import features as FE
 from clicklens.operators import profile as P
 from clicklens.operators import ranking as R
+from clicklens.sources.logs import read_train
+
 from tables import data_dir
 
 
@@ -168,7 +170,6 @@ def test_correlation_constant_column_is_null(spark):
 
 
 def test_filter_log_pushes_equality_filters(spark):
-    from clicklens.sources.logs import read_train
     df = C.filter_log(read_train(spark, data_dir("sf0.001")), random_order=False, clicked=True)
     assert df.where("random_bool <> 0 OR click_bool <> 1").count() == 0
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -179,3 +180,36 @@ def test_drop_non_features_keeps_keys_and_features(spark):
     df = spark.createDataFrame([(1, 2, 3, 0, 1, 5.0)], "srch_id long, prop_id long, position int, click_bool int, "
                                                        "label int, price_usd double")
     assert C.drop_non_features(df).columns == ["srch_id", "prop_id", "price_usd"]
+
+
+def test_rates_leave_out_the_own_search(spark):
+    """Hotel 1 is in searches 1 (booked) and 2, hotel 2 in search 2 only; outcomes are made up for the test."""
+    log = "srch_id long, prop_id long, random_bool int, click_bool int, booking_bool int"
+    rows = [(1, 1, 0, 1, 1), (2, 1, 0, 0, 0), (2, 2, 0, 1, 0)]
+    rates = {(r[0], r[1]): (r[2], r[3]) for r in FE.rates_without_own_group(spark.createDataFrame(rows, log)).collect()}
+    assert rates == {(1, 1): (0.0, 0.0), (2, 1): (1.0, 1.0), (2, 2): (1.0, 1.0)}
+    alone = FE.rates_without_own_group(spark.createDataFrame(rows[:1], log)).collect()
+    assert [tuple(r) for r in alone] == [(1, 1, None, None)]
+
+
+def test_own_outcomes_never_show_in_own_rates(spark):
+    train = read_train(spark, data_dir("sf0.001")).select("srch_id", "prop_id", "random_bool", "click_bool", "booking_bool")
+    one = train.agg({"srch_id": "min"}).first()[0]
+    own = F.col("srch_id") == one
+    other = train.withColumns({c: F.when(own, 1 - F.col(c)).otherwise(F.col(c)) for c in ("click_bool", "booking_bool")})
+    before, after = (sorted(map(tuple, FE.rates_without_own_group(df).where(own).collect())) for df in (train, other))
+    assert before and before == after
+
+
+def test_drift_is_the_largest_difference_of_shares(spark):
+    columns = "x double, y int"
+    a = spark.createDataFrame([(1.0, 1), (2.0, None), (3.0, 1), (4.0, 1)], columns)
+    b = spark.createDataFrame([(3.0, None), (4.0, None), (5.0, None), (6.0, None), (float("nan"), None)], columns)
+    assert [tuple(r) for r in P.column_drift(a, b, ["x", "y"]).orderBy("column_name").collect()] == [("x", 0.0, 0.2, 0.5), ("y", 0.25, 1.0, None)]
+    assert [tuple(r) for r in P.column_drift(a.limit(0), b, ["x"]).collect()] == [("x", None, 0.2, None)]
+
+
+def test_slots_explain_clicks(spark):
+    """Two hotels share a slot and one is clicked (made up for the test): both expect half a click."""
+    rows = spark.createDataFrame([(1, 0, 1, 1, 0), (2, 0, 1, 0, 0)], "prop_id long, random_bool int, position int, click_bool int, booking_bool int")
+    assert sorted(map(tuple, FE.position_corrected_rates(rows).collect())) == [(1, 1, 1, 0.5, 2.0, 0, 0.0, None), (2, 1, 0, 0.5, 0.0, 0, 0.0, None)]
