@@ -62,3 +62,34 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, replay, job, sql):
     for t in ("test_impressions", "test_outcomes"):
         shutil.copy(os.path.join(data_dir("odd"), f"{t}.parquet"), full / f"{t}.parquet")
     assert_same_rows(result, getattr(J, sql), str(full))
+
+
+@pytest.fixture(scope="module")
+def backlog(tmp_path_factory, replay):
+    """Both logs as tables of four files each."""
+    folder = tmp_path_factory.mktemp("backlog")
+    for name in ("train_impressions", "test_impressions"):
+        (folder / f"{name}.parquet").mkdir()
+    test = pq.read_table(os.path.join(data_dir("odd"), "test_impressions.parquet"))
+    step = -(-test.num_rows // 4)
+    for i, f in enumerate(replay):
+        shutil.copy(f, folder / "train_impressions.parquet" / f.name)
+        pq.write_table(test.slice(i * step, step), folder / "test_impressions.parquet" / f.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [
+    "streaming_dedupe_impressions",
+])
+def test_backlog_of_small_files_is_one_batch(spark, tmp_path, monkeypatch, backlog, job):
+    monkeypatch.setattr(J, "run_folder", lambda spark, name: str(tmp_path))
+    assert getattr(J, job)(spark, backlog).count() > 0
+    assert [f for f in os.listdir(tmp_path / "checkpoint" / "offsets") if f.isdigit()] == ["0"]
+
+
+def test_rows_that_differ_only_in_which_value_is_missing_are_kept(spark, tmp_path):
+    row = pq.read_table(os.path.join(data_dir("odd"), "train_impressions.parquet")).slice(0, 1).to_pylist()[0]
+    rows = [row | {"comp1_rate": a, "comp1_inv": b} for a, b in ((1, None), (None, 1), (1, None))]
+    spark.createDataFrame(rows, J.S.TRAIN_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "log"))
+    result = J.dedupe_stream(spark, J.StreamSource(str(tmp_path / "log")), str(tmp_path / "job"))
+    assert sorted((r["comp1_rate"] or 0, r["comp1_inv"] or 0) for r in result.collect()) == [(0, 1), (1, 0)]
