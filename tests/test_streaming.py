@@ -86,6 +86,7 @@ def backlog(tmp_path_factory, replay):
     "streaming_rank_searches",
     "streaming_position_bias",
     "streaming_search_split",
+    "streaming_ingest_search_log",
 ])
 def test_backlog_of_small_files_is_one_batch(spark, tmp_path, monkeypatch, backlog, job):
     monkeypatch.setattr(J, "run_folder", lambda spark, name: str(tmp_path))
