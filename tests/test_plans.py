@@ -19,3 +19,11 @@ def optimized(df) -> str:
 def test_training_rows_get_their_split_without_a_join(spark):
     train, validation, _ = models.default_splits(spark, data_dir("odd"))
     assert "Aggregate [srch_id" not in optimized(train) + optimized(validation)
+
+
+@pytest.mark.parametrize("honest_rates", [False, True])
+def test_stored_rows_get_their_split_without_a_join(spark, tmp_path, monkeypatch, honest_rates):
+    stored = []
+    monkeypatch.setattr(store, "write_splits", lambda spark, folder, rows, *names: stored.append(rows))
+    models.store_splits(spark, data_dir("odd"), str(tmp_path), honest_rates=honest_rates)
+    assert "Aggregate [srch_id" not in optimized(stored[0])
