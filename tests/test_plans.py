@@ -27,3 +27,8 @@ def test_stored_rows_get_their_split_without_a_join(spark, tmp_path, monkeypatch
     monkeypatch.setattr(store, "write_splits", lambda spark, folder, rows, *names: stored.append(rows))
     models.store_splits(spark, data_dir("odd"), str(tmp_path), honest_rates=honest_rates)
     assert "Aggregate [srch_id" not in optimized(stored[0])
+
+
+def test_item_features_join_after_the_price_order(spark):
+    plan = optimized(feature_table(*read_logs(spark, data_dir("odd"))))
+    assert plan.index("Join") < plan.index("Window")
