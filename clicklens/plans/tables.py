@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklens import schema as S
 from clicklens.functions.columns import relevance
-from clicklens.session import job_folder, run_folder
+from clicklens.session import UNSORTED_WRITES, job_folder, run_folder, scoped_conf
 from clicklens.sources.keyed import BUCKET, KeyedTable
 from clicklens.sources.logs import check_schema, nan_to_null, read_outcomes, read_test, read_train, table_path
 from clicklens.sources.store import file_fingerprint, path_exists
@@ -43,7 +43,8 @@ def ingest_log(spark: SparkSession, source: str, declared, required: list[str],
         raw = spark.read.parquet(source)
         check_schema(raw, declared, source)
         typed = nan_to_null(raw.select(*declared.fieldNames()))
-        validate_log(typed, required, flags).write.mode("overwrite").partitionBy("status").parquet(out)
+        with scoped_conf(spark, UNSORTED_WRITES):
+            validate_log(typed, required, flags).write.mode("overwrite").partitionBy("status").parquet(out)
     return spark.read.parquet(out)
 
 

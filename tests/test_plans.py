@@ -32,3 +32,11 @@ def test_stored_rows_get_their_split_without_a_join(spark, tmp_path, monkeypatch
 def test_item_features_join_after_the_price_order(spark):
     plan = optimized(feature_table(*read_logs(spark, data_dir("odd"))))
     assert plan.index("Join") < plan.index("Window")
+
+
+def test_ingested_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    seen = []
+    validate = tables.validate_log
+    monkeypatch.setattr(tables, "validate_log", lambda *a: seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) or validate(*a))
+    assert tables.ingest_search_logs(spark, data_dir("odd"), str(tmp_path)).count() == 2
+    assert min(int(n) for n in seen) > 1 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
