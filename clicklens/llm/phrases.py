@@ -44,6 +44,22 @@ _BREAKS = [bytes([c]) for c in b".,;:!?\n\x0b\x0c\r"]
 BLOCKS = "block long, lang string, codes binary, words array<struct<word: string, n: long>>"
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes: the lowest byte of each, then the second of each, and so on.
+
+    Most numbers are small, so their upper bytes take next to no room.
+    """
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: pa.Scalar, kind: str) -> np.ndarray:
+    """The numbers of type ``kind`` that ``pack`` was given."""
+    data = packed.as_buffer()
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of one language as codes into the block's own list of words; -1 ends a piece."""
     number = 0
@@ -69,7 +85,7 @@ def _block(name: int, lang: str, texts: list[bytes]) -> pa.RecordBatch:
     codes = place[codes] if len(words) else np.zeros(0, np.int32)
     counts = np.bincount(codes[codes >= 0], minlength=int(is_word.sum())).tolist()
     own = [{"word": w.decode(), "n": n} for w, n in zip((w for w, keep in zip(words, is_word) if keep), counts)]
-    return pa.RecordBatch.from_pydict({"block": [name], "lang": [lang], "codes": [codes.tobytes()],
+    return pa.RecordBatch.from_pydict({"block": [name], "lang": [lang], "codes": [pack(codes)],
                                        "words": pa.array([own], pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())])))})
 
 
@@ -110,11 +126,17 @@ def _first(entries: pa.Table, block: pa.Table, kind: str) -> pa.Table:
     """Put the numbers of frequent words in the place of a block's own codes."""
     if not block.num_rows:
         return pa.table({"block": pa.array([], pa.int64()), "word": pa.array([], pa.binary()), "phrase": pa.array([], pa.binary())})
-    codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
+    codes = unpack(block["codes"][0], "i4")
     ids = np.full(block["size"][0].as_py() + 1, -1, kind)
     ids[entries["code"].to_numpy()] = entries["id"].to_numpy()
-    word = ids[codes].tobytes()
-    return pa.table({"block": block["block"], "word": [word], "phrase": [word]})
+    # A phrase of one word is that word, so it is not stored again.
+    return pa.table({"block": block["block"], "word": [pack(ids[codes])], "phrase": pa.array([None], pa.binary())})
+
+
+def _numbers(phrase: pa.Scalar, word: pa.Scalar, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The phrase that begins at each place of a block, and the word there; -1 if not frequent."""
+    words = unpack(word, kind).astype(np.int64)
+    return unpack(phrase, kind).astype(np.int64) if phrase.is_valid else words, words
 
 
 def _following(phrase: np.ndarray, word: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,8 +149,7 @@ def _pairs(batches, length: int, kind: str):
     """Distinct pairs of every block with their counts."""
     for batch in batches:
         for block, phrase, word in zip(batch["block"], batch["phrase"], batch["word"]):
-            places = (np.frombuffer(x.as_buffer(), kind).astype(np.int64) for x in (phrase, word))
-            yield block.as_py(), *tile_counts(*_following(*places, length)[1:])
+            yield block.as_py(), *tile_counts(*_following(*_numbers(phrase, word, kind), length)[1:])
 
 
 def _bucket(left, right):
@@ -144,7 +165,7 @@ def _send(length: int, parts: int, kind: str):
         left, right, n = left.astype(kind), right.astype(kind), n.astype("i4")
         order = np.argsort(part, kind="stable")
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        cut = lambda values: [x.tobytes() for x in np.split(values[order], starts[1:])] if len(starts) else []
+        cut = lambda values: [pack(x) for x in np.split(values[order], starts[1:])] if len(starts) else []
         return pa.RecordBatch.from_pydict({"part": pa.array(part[order][starts], pa.int64()), "left": pa.array(cut(left), pa.binary()),
                                            "right": pa.array(cut(right), pa.binary()), "n": pa.array(cut(n), pa.binary())})
 
@@ -164,7 +185,7 @@ def _send(length: int, parts: int, kind: str):
 def _add_up(least: int, kind: str):
     def total(table: pa.Table) -> pa.Table:
         """Pairs that occur ``least`` times or more in all blocks."""
-        left, right, n = (np.concatenate([np.frombuffer(x.as_buffer(), k) for x in table[c]]).astype(np.int64) for c, k in (("left", kind), ("right", kind), ("n", "i4")))
+        left, right, n = (np.concatenate([unpack(x, k) for x in table[c]]).astype(np.int64) for c, k in (("left", kind), ("right", kind), ("n", "i4")))
         order = np.lexsort((right, left))
         left, right = left[order], right[order]
         starts = np.flatnonzero((np.diff(left, prepend=-1) != 0) | (np.diff(right, prepend=-1) != 0))
@@ -199,7 +220,7 @@ def _next(length: int, kind: str):
         """Put the numbers of frequent longer phrases at the places where they begin."""
         if not block.num_rows:
             return block.select(["block", "word", "phrase"])
-        phrase, word = (np.frombuffer(block[c][0].as_buffer(), kind).astype(np.int64) for c in ("phrase", "word"))
+        phrase, word = _numbers(block["phrase"][0], block["word"][0], kind)
         at, left, right = _following(phrase, word, length)
         longer = np.full(len(phrase), -1, kind)
         if entries.num_rows:
@@ -210,7 +231,7 @@ def _next(length: int, kind: str):
             keys, ids, asked = keys[order], ids[order], left * width + right
             found = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
             longer[at] = np.where(keys[found] == asked, ids[found], -1)
-        return pa.table({"block": block["block"], "word": block["word"], "phrase": [longer.tobytes()]})
+        return pa.table({"block": block["block"], "word": block["word"], "phrase": [pack(longer)]})
     return advance
 
 

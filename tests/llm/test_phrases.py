@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from clicklens.llm import phrases as P
 
@@ -65,6 +66,16 @@ def test_dense_and_sparse_tiles_count_alike(monkeypatch):
         assert len(a) == len(want) and dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want
 
 
+def test_stored_numbers_take_little_room():
+    rng = np.random.default_rng(2)
+    for kind in ("i4", "i8"):
+        for numbers in (rng.zipf(1.3, 50_000).clip(max=60_000) - 2, np.array([-1, 2 ** 31 - 1]), np.zeros(0)):
+            numbers = numbers.astype(kind)
+            packed = P.pack(numbers)
+            assert (P.unpack(pa.scalar(packed, pa.binary()), kind) == numbers).all()
+            assert len(numbers) < 1000 or len(packed) < 2.5 * len(numbers)
+
+
 def test_texts_without_phrases_give_no_rows(odd_docs, no_docs):
     assert P.collocations(no_docs).count() == 0
     assert {r.lang for r in P.collocations(odd_docs).collect()} <= {"en", "fr", "de", "und"}
