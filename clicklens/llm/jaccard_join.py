@@ -9,9 +9,10 @@ reach the required overlap are probed in the long lists by binary search
 of thousands of near copies needs about one search each.
 
 A pool too large for one task is searched in parts. Groups found there are merged
-through one text of each, in rounds. Texts still apart meet only in pairs that
-share a rare n-gram (prefix filter) and a min-hash key, so many different pages
-on one template cost little more than their own length.
+through one text of each, in rounds, then by dealing all texts to new parts.
+Texts still apart meet only in pairs that share a rare n-gram (prefix filter)
+and a min-hash key, so many different pages on one template cost little more
+than their own length.
 
 Two texts whose index is just at the threshold share no key, and so are missed,
 with a probability below one in a million.
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
 from clicklens.llm.words import blocks, find_words, hash_windows, hash_words
-from clicklens.session import ensure_checkpoint_dir, ship_package
+from clicklens.session import ensure_checkpoint_dir, run_folder, ship_package
 
 KEYS, ROWS_PER_KEY = 48, 6
 #: Texts searched together in one task.
@@ -229,10 +230,17 @@ def _compare(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
 def _link_parts(docs: DataFrame, keys: DataFrame, large: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
     """``links`` and those between the parts of large pools; ``large`` has ``node`` and ``component``, ``keys`` the min-hash keys by ``id``."""
+    path = run_folder(docs.sparkSession, "large-pools")
+    docs.join(large.select(F.col("node").alias("id")), "id").select("id", "body").write.parquet(path)
+    docs = docs.sparkSession.read.parquet(path)
+
+    def labelled() -> DataFrame:
+        done = connected_components(links).withColumnRenamed("component", "label")
+        return large.join(done, "node", "left").select("node", "component", F.coalesce("label", "node").alias("label")).checkpoint()
+
     before = None
     while True:
-        done = connected_components(links).withColumnRenamed("component", "label")
-        now = large.join(done, "node", "left").select("node", "component", F.coalesce("label", "node").alias("label")).checkpoint()
+        now = labelled()
         groups = now.groupBy("component", "label").count().where("count > 1")
         heads = groups.join(groups.groupBy("component").agg(F.count("*").alias("heads")).where("heads > 1"), "component").checkpoint()
         count = heads.count()
@@ -241,11 +249,23 @@ def _link_parts(docs: DataFrame, keys: DataFrame, large: DataFrame, links: DataF
         part = F.pmod(F.xxhash64("label", F.lit(count)), F.ceil(F.col("heads") / POOL_ROWS).cast("long"))
         pools = heads.select(F.col("label").alias("id"), F.struct("component", part.alias("part")).alias("pool"))
         links, before = links.unionByName(_search(docs, pools, size, percent)).checkpoint(), count
-    apart = now.groupBy("component").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("component")
-    left = now.join(apart, "component").select(F.col("node").alias("id"), "label").checkpoint()
-    if not left.take(1):
-        return links
-    pairs = _candidates(docs.join(left, "id"), size, percent)
+    # Groups whose first texts differ may still have many links. Dealing all texts anew finds one of them in most cases,
+    # so that few are left for the comparison in pairs.
+    before, turn = None, 0
+    while True:
+        apart = now.groupBy("component").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        left = now.join(apart.select("component", "n"), "component").withColumnRenamed("node", "id").checkpoint()
+        count = left.select("label").distinct().count()
+        if not count:
+            return links
+        if before and 10 * count > 9 * before:
+            break
+        turn += 1
+        part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / POOL_ROWS).cast("long"))
+        pools = left.select("id", F.struct("component", part.alias("part")).alias("pool"))
+        links, before = links.unionByName(_search(docs, pools, size, percent)).checkpoint(), count
+        now = labelled()
+    pairs = _candidates(docs.join(left.select("id", "label"), "id"), size, percent)
     pairs = (pairs.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("x")), "a").join(keys.select(F.col("id").alias("b"), F.col("keys").alias("y")), "b")
              .where(F.arrays_overlap("x", "y")).select("a", "b").checkpoint())
     return links.unionByName(_compare(pairs, docs, size, percent)).checkpoint()

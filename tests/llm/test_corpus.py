@@ -89,6 +89,22 @@ def test_pages_on_one_template_are_searched_in_small_pools(spark, monkeypatch):
     assert max(largest) < 60
 
 
+def test_groups_with_many_links_are_joined_before_pairs_are_compared(spark, monkeypatch):
+    """Each text is like the 15 before and after it, so groups meet in many pairs though their first texts differ."""
+    monkeypatch.setattr(jaccard_join, "POOL_ROWS", 50)
+    compare, found = jaccard_join._compare, []
+
+    def counted(*args):
+        near = compare(*args)
+        found.append(near.count())
+        return near
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i, i + 200))) for i in range(400)], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_components(docs, 4, 85).collect()} == {0}
+    assert sum(found) < 400
+
+
 def test_repeated_passages(odd_docs, no_docs):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in odd_docs.collect()]
     for size in (5, 35):
