@@ -8,8 +8,9 @@ reach the required overlap are probed in the long lists by binary search
 (DivideSkip). Sets already in one component are not compared again, so a group
 of thousands of near copies needs about one search each.
 
-A pool too large for one task is searched in parts. Groups found there are merged
-through one text of each, in rounds, then by dealing all texts to new parts.
+A pool too large for one task is cut into parts, and every two parts are searched
+together. In a pool with very many parts, each is searched alone first. Groups found
+there are merged through one text of each, in rounds, then by dealing all texts to new parts.
 Texts still apart meet only in pairs that share a rare n-gram (prefix filter)
 and a min-hash key, so many different pages on one template cost little more
 than their own length.
@@ -30,16 +31,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.components import connected_components
+from clicklens.llm.components import connected_components, spanning_stars
 from clicklens.llm.words import blocks, find_words, hash_windows, hash_words
 from clicklens.session import ensure_checkpoint_dir, run_folder, ship_package
 
 KEYS, ROWS_PER_KEY = 48, 6
 #: Texts searched together in one task.
 POOL_ROWS = 1000
+#: Pools up to this many times larger are searched by pairs of parts, so a text is sent to fewer than twice as many tasks.
+PAIRED_PARTS = 4
 #: Texts of large pools whose n-grams are counted to tell common from rare ones, and how many common ones are kept.
 COUNTED_TEXTS, COMMON_GRAMS = 5000, 200_000
 #: Candidates of one search from which on all its lists are merged.
@@ -102,6 +105,29 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 ["id", "n_shingles", "digest", "keys"])
 
 
+def _near(classes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all classes with a common min-hash key; ``classes`` has ``id`` and ``keys``.
+
+    Every batch links its own classes first, so a very common key meets others once per batch and not once per class.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            ids = np.repeat(batch.column(0).to_numpy(), KEYS)
+            order = np.lexsort((ids, keys))
+            keys, ids = keys[order], ids[order]
+            first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+            lowest = ids[first][np.cumsum(first) - 1]
+            a, b = spanning_stars(ids[~first], lowest[~first])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([keys[first], a])), pa.array(np.concatenate([ids[first], a])),
+                pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(b, pa.int64())])], ["key", "a", "b"])
+
+    met = classes.select("id", "keys").mapInArrow(meet, "key long, a long, b long")
+    return met.select("a", F.coalesce("b", F.min("a").over(Window.partitionBy("key"))).alias("b")).where("a <> b")
+
+
 def search_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets of a pool whose Jaccard index is at least ``percent``/100 (a spanning forest)."""
     sizes = np.array([len(s) for s in sets])
@@ -228,6 +254,11 @@ def _compare(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _with(links: DataFrame, more: DataFrame) -> DataFrame:
+    """Both tables of links, in no more partitions than one shuffle makes."""
+    return links.unionByName(more).coalesce(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _link_parts(docs: DataFrame, keys: DataFrame, large: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
     """``links`` and those between the parts of large pools; ``large`` has ``node`` and ``component``, ``keys`` the min-hash keys by ``id``."""
     path = run_folder(docs.sparkSession, "large-pools")
@@ -248,7 +279,7 @@ def _link_parts(docs: DataFrame, keys: DataFrame, large: DataFrame, links: DataF
             break
         part = F.pmod(F.xxhash64("label", F.lit(count)), F.ceil(F.col("heads") / POOL_ROWS).cast("long"))
         pools = heads.select(F.col("label").alias("id"), F.struct("component", part.alias("part")).alias("pool"))
-        links, before = links.unionByName(_search(docs, pools, size, percent)).checkpoint(), count
+        links, before = _with(links, _search(docs, pools, size, percent)).checkpoint(), count
     # Groups whose first texts differ may still have many links. Dealing all texts anew finds one of them in most cases,
     # so that few are left for the comparison in pairs.
     before, turn = None, 0
@@ -263,12 +294,12 @@ def _link_parts(docs: DataFrame, keys: DataFrame, large: DataFrame, links: DataF
         turn += 1
         part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("n") / POOL_ROWS).cast("long"))
         pools = left.select("id", F.struct("component", part.alias("part")).alias("pool"))
-        links, before = links.unionByName(_search(docs, pools, size, percent)).checkpoint(), count
+        links, before = _with(links, _search(docs, pools, size, percent)).checkpoint(), count
         now = labelled()
     pairs = _candidates(docs.join(left.select("id", "label"), "id"), size, percent)
     pairs = (pairs.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("x")), "a").join(keys.select(F.col("id").alias("b"), F.col("keys").alias("y")), "b")
              .where(F.arrays_overlap("x", "y")).select("a", "b").checkpoint())
-    return links.unionByName(_compare(pairs, docs, size, percent)).checkpoint()
+    return _with(links, _compare(pairs, docs, size, percent)).checkpoint()
 
 
 def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -280,23 +311,24 @@ def similar_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     signed = docs.mapInArrow(lambda b: _sign(b, size), "id long, n_shingles long, digest binary, keys array<long>").checkpoint()
     known = signed.where("id IS NOT NULL AND n_shingles > 0")
     classes = known.groupBy("digest").agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys"))
-    keyed = classes.select("id", F.posexplode("keys").alias("place", "key"))
-    shared = keyed.groupBy("place", "key").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("b < top").drop("top")
-    near = keyed.join(shared, ["place", "key"]).where("id > b").select(F.col("id").alias("a"), "b")
-    member = connected_components(near)
+    member = connected_components(_near(classes))
 
     pool_size = member.groupBy("component").agg(F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / POOL_ROWS).cast("long")
-    placed = (member.join(pool_size, "component").withColumn("parts", parts)
-              .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).checkpoint())
+    placed = member.join(pool_size, "component").withColumn("parts", parts).withColumnRenamed("node", "id").checkpoint()
     slots = max(1, placed.count() // POOL_ROWS)
-    small = placed.where("parts = 1").select(F.col("node").alias("id"), F.struct(F.lit(-1).cast("long").alias("g"), F.pmod(F.xxhash64("component"), F.lit(slots)).alias("i"), F.lit(0).cast("long").alias("j")).alias("pool"))
-    large = placed.where("parts > 1")
-    links = _search(docs, small.unionByName(large.select(F.col("node").alias("id"), F.struct(F.col("component").alias("g"), F.col("part").alias("i"), F.lit(0).cast("long").alias("j")).alias("pool"))), size, percent).checkpoint()
+    pool = lambda g, i, j: F.struct(g.cast("long").alias("g"), i.cast("long").alias("i"), j.cast("long").alias("j")).alias("pool")
+    small = placed.where("parts = 1").select("id", pool(F.lit(-1), F.pmod(F.xxhash64("component"), F.lit(slots)), F.lit(0)))
+    halves = placed.where(F.col("parts").between(2, PAIRED_PARTS)).withColumn("halves", F.ceil(2 * F.col("n") / POOL_ROWS).cast("long"))
+    halves = halves.withColumn("own", F.pmod(F.xxhash64("id"), "halves")).withColumn("other", F.explode(F.expr("sequence(0L, halves - 1)"))).where("own <> other")
+    paired = halves.select("id", pool(F.col("component"), F.least("own", "other"), F.greatest("own", "other")))
+    large = placed.where(F.col("parts") > PAIRED_PARTS)
+    alone = large.select("id", pool(F.col("component"), F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+    links = _search(docs, small.unionByName(paired).unionByName(alone), size, percent).checkpoint()
     if large.take(1):
-        links = _link_parts(docs, classes, large.select("node", "component"), links, size, percent)
+        links = _link_parts(docs, classes, large.select(F.col("id").alias("node"), "component"), links, size, percent)
     same_id = known.select(F.col("id").alias("a"), "digest").join(classes.select("digest", F.col("id").alias("b")), "digest").select("a", "b")
-    found = connected_components(links.unionByName(same_id))
+    found = connected_components(_with(links, same_id))
     return (signed.join(found, signed["id"] == found["node"], "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")))
 

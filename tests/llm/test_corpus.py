@@ -105,6 +105,19 @@ def test_groups_with_many_links_are_joined_before_pairs_are_compared(spark, monk
     assert sum(found) < 400
 
 
+def test_pools_of_a_few_parts_need_one_search(spark, monkeypatch):
+    """All pairs of different pages on one template meet in that search, so none is compared again by itself."""
+    monkeypatch.setattr(jaccard_join, "POOL_ROWS", 40)
+    search, searches = jaccard_join._search, []
+    monkeypatch.setattr(jaccard_join, "_search", lambda *args: searches.append(1) or search(*args))
+    pages = [[f"t{k}" for k in range(120)] + [f"p{i}w{k}" for k in range(30)] for i in range(100)]
+    copies = [[*pages[i][:-2], "other", "end"] for i in range(0, 100, 10)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(pages + copies)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_components(docs, 4, 85).collect()}
+    assert found == {i: i if i < 100 else (i - 100) * 10 for i in range(110)}
+    assert len(searches) == 1
+
+
 def test_repeated_passages(odd_docs, no_docs):
     rows = [(r.doc_id, WORD.findall(r.text or "")) for r in odd_docs.collect()]
     for size in (5, 35):
