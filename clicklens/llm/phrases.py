@@ -10,7 +10,8 @@ the next round: phrases of three words, then of four.
 Texts are read once and kept as blocks of numbers. Tasks count their own blocks
 and send packed counts, spread evenly, to the tasks that add them up, so a very
 frequent phrase counts once per block there. Vocabularies are joined with the
-distinct entries of each block, never sent to all tasks.
+distinct entries of each block, never sent to all tasks. Frequent pairs are looked up
+the same way: a block's packed pairs go out to where their numbers are, and come back.
 
 Defined results: a NULL or empty text has no words; a NULL language is ``und``.
 Repeated rows count each time.
@@ -33,8 +34,8 @@ from clicklens.session import run_folder, ship_package
 BLOCK_BYTES = 2 << 20
 #: Side of a tile, and the share of its cells that must occur for it to be counted in a dense array.
 TILE, BUSY = 1024, 1 / 16
-#: Blocks per task that adds up pairs, and pairs that a task packs at a time.
-PART_BLOCKS, SEND_PAIRS = 4, 1 << 18
+#: Blocks per task that adds up pairs, pairs that a task packs at a time, and blocks per task that looks pairs up.
+PART_BLOCKS, SEND_PAIRS, ASK_BLOCKS = 4, 1 << 18, 16
 #: Buckets of the filter for frequent pairs; where it fills up, more pairs are looked up, with the same result.
 FILTER_BITS = 1 << 24
 
@@ -157,17 +158,43 @@ def _bucket(left, right):
     return (left * 1_000_003 + right * 7_919) % FILTER_BITS
 
 
+def _added(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in order, with the sums of their counts."""
+    order = np.lexsort((right, left))
+    left, right = left[order], right[order]
+    starts = np.flatnonzero((np.diff(left, prepend=-1) != 0) | (np.diff(right, prepend=-1) != 0))
+    return left[starts], right[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+
+
+def _steps(numbers: np.ndarray, kind: str) -> bytes:
+    """Numbers in order, packed as the steps between them."""
+    return pack(np.diff(numbers, prepend=0).astype(kind))
+
+
+def _by_part(left: np.ndarray, right: np.ndarray, parts: int, kind: str) -> tuple[np.ndarray, list[bytes], list[bytes], np.ndarray, np.ndarray]:
+    """Pairs in order, packed for each part that they belong to; also the order by part, and where each part starts in it."""
+    part = _bucket(left, right) % parts
+    order = np.argsort(part, kind="stable")
+    starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    return part[order][starts], [_steps(x, kind) for x in _cut(left[order], starts)], [pack(x.astype(kind)) for x in _cut(right[order], starts)], order, starts
+
+
+def _cut(values: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, starts[1:]) if len(starts) else []
+
+
+def _pairs_of(left: pa.Scalar, right: pa.Scalar, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Packed pairs as numbers again."""
+    return np.cumsum(unpack(left, kind), dtype=np.int64), unpack(right, kind).astype(np.int64)
+
+
 def _send(length: int, parts: int, kind: str):
     """The counts of several blocks at a time, packed for the tasks that add them up."""
     def packed(held: list) -> pa.RecordBatch:
-        left, right, n = (np.concatenate(x) for x in zip(*held))
-        part = _bucket(left, right) % parts
-        left, right, n = left.astype(kind), right.astype(kind), n.astype("i4")
-        order = np.argsort(part, kind="stable")
-        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        cut = lambda values: [pack(x) for x in np.split(values[order], starts[1:])] if len(starts) else []
-        return pa.RecordBatch.from_pydict({"part": pa.array(part[order][starts], pa.int64()), "left": pa.array(cut(left), pa.binary()),
-                                           "right": pa.array(cut(right), pa.binary()), "n": pa.array(cut(n), pa.binary())})
+        left, right, n = _added(*(np.concatenate(x) for x in zip(*held)))
+        part, left, right, order, starts = _by_part(left, right, parts, kind)
+        return pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int64()), "left": pa.array(left, pa.binary()), "right": pa.array(right, pa.binary()),
+                                           "n": pa.array([pack(x.astype("i4")) for x in _cut(n[order], starts)], pa.binary())})
 
     def send(batches):
         held, size = [], 0
@@ -185,13 +212,10 @@ def _send(length: int, parts: int, kind: str):
 def _add_up(least: int, kind: str):
     def total(table: pa.Table) -> pa.Table:
         """Pairs that occur ``least`` times or more in all blocks."""
-        left, right, n = (np.concatenate([unpack(x, k) for x in table[c]]).astype(np.int64) for c, k in (("left", kind), ("right", kind), ("n", "i4")))
-        order = np.lexsort((right, left))
-        left, right = left[order], right[order]
-        starts = np.flatnonzero((np.diff(left, prepend=-1) != 0) | (np.diff(right, prepend=-1) != 0))
-        n = np.add.reduceat(n[order], starts)
+        pairs = [_pairs_of(x, y, kind) for x, y in zip(table["left"], table["right"])]
+        left, right, n = _added(*(np.concatenate(x) for x in zip(*pairs)), np.concatenate([unpack(x, "i4") for x in table["n"]]).astype(np.int64))
         often = n >= least
-        return pa.table({"left": left[starts][often], "right": right[starts][often], "n": n[often]})
+        return pa.table({"left": left[often], "right": right[often], "n": n[often]})
     return total
 
 
@@ -205,16 +229,49 @@ def _frequent_bits(frequent: DataFrame) -> np.ndarray:
     return out
 
 
-def _look_up(length: int, bits: np.ndarray, kind: str):
-    """Every block's pairs that may be frequent."""
+def _ask(length: int, bits: np.ndarray, parts: int, kind: str):
+    """Every block's pairs that may be frequent, packed for the tasks that know their numbers."""
     def ask(batches):
         for block, left, right, _ in _pairs(batches, length, kind):
             bucket = _bucket(left, right)
             maybe = (bits[bucket >> 5] >> (bucket & 31).astype(np.uint32)) & 1 == 1
-            yield pa.RecordBatch.from_pydict({"block": np.full(int(maybe.sum()), block), "left": left[maybe], "right": right[maybe]})
+            left, right = left[maybe], right[maybe]
+            order = np.lexsort((right, left))
+            part, left, right, *_ = _by_part(left[order], right[order], parts, kind)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int64()), "block": np.full(len(part), block),
+                                              "left": pa.array(left, pa.binary()), "right": pa.array(right, pa.binary())})
     return ask
 
 
+def _finder(left: np.ndarray, right: np.ndarray, ids: np.ndarray):
+    """A function that gives the number of each pair among these; -1 if it is not there."""
+    width = int(right.max(initial=0)) + 1
+    keys = left * width + right
+    order = np.argsort(keys)
+    keys, ids = np.append(keys[order], -1), np.append(ids[order], -1)
+
+    def find(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        asked = left * width + right
+        at = np.searchsorted(keys[:-1], asked)
+        return np.where((keys[at] == asked) & (right < width), ids[at], -1)
+    return find
+
+
+def _answer(kind: str):
+    def answer(frequent: pa.Table, asked: pa.Table) -> pa.Table:
+        """The frequent ones among each block's pairs, with their numbers."""
+        find, rows = _finder(*(frequent[c].to_numpy() for c in ("left", "right", "id"))), []
+        for block, left, right in zip(asked["block"].to_pylist(), asked["left"], asked["right"]):
+            left, right = _pairs_of(left, right, kind)
+            ids = find(left, right)
+            often = ids >= 0
+            if often.any():
+                rows.append((block, _steps(left[often], kind), pack(right[often].astype(kind)), pack(ids[often].astype(kind))))
+        columns = zip(*rows) if rows else ((), (), (), ())
+        return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["block", "left", "right", "id"])
+    return answer
+
+
 def _next(length: int, kind: str):
     def advance(key, entries: pa.Table, block: pa.Table) -> pa.Table:
         """Put the numbers of frequent longer phrases at the places where they begin."""
@@ -224,14 +281,11 @@ def _next(length: int, kind: str):
         at, left, right = _following(phrase, word, length)
         longer = np.full(len(phrase), -1, kind)
         if entries.num_rows:
-            known_left, known_right, ids = (entries[c].to_numpy() for c in ("left", "right", "id"))
-            width = int(max(right.max(initial=0), known_right.max())) + 1
-            keys = known_left * width + known_right
-            order = np.argsort(keys)
-            keys, ids, asked = keys[order], ids[order], left * width + right
-            found = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-            longer[at] = np.where(keys[found] == asked, ids[found], -1)
-        return pa.table({"block": block["block"], "word": block["word"], "phrase": [pack(longer)]})
+            pairs = [(*_pairs_of(x, y, kind), unpack(i, kind).astype(np.int64)) for x, y, i in zip(entries["left"], entries["right"], entries["id"])]
+            longer[at] = _finder(*(np.concatenate(x) for x in zip(*pairs)))(left, right)
+        # A still longer phrase ends in a frequent one of this length, so only words that follow one are needed.
+        follows = np.append(np.zeros(length + 1, bool), longer >= 0)[:len(word)]
+        return pa.table({"block": block["block"], "word": [pack(np.where(follows, word, -1).astype(kind))], "phrase": [pack(longer)]})
     return advance
 
 
@@ -246,7 +300,7 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
     blocks = stored(texts.mapInArrow(_blocks, BLOCKS), "texts")
     words = blocks.select("block", "lang", F.posexplode("words").alias("code", "w")).select("block", "lang", "code", "w.word", "w.n")
     counted = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    totals = stored(counted.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    totals = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
     # There cannot be more frequent phrases of one length than this.
     most = (totals.agg(F.sum("n")).first()[0] or 0) // least
     kind = "i4" if most < 2 ** 31 else "i8"
@@ -255,7 +309,8 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
     state = "block long, word binary, phrase binary"
     codes = spark.read.parquet(place("texts")).select("block", "codes", F.size("words").alias("size"))
     blocks = stored(entries.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(lambda e, b: _first(e, b, kind), state), "places-1")
-    parts = blocks.count() // PART_BLOCKS + 1
+    number = blocks.count()
+    parts, lookups = number // PART_BLOCKS + 1, number // ASK_BLOCKS + 1
     known = vocabulary.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "n")
     single, found = known, [known]
     for length in range(1, longest):
@@ -267,8 +322,10 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, text_col:
         found.append(known)
         if length + 1 < longest:
             # Counting a block again takes less than storing all of its pairs.
-            asked = spark.read.parquet(place(f"places-{length}")).mapInArrow(_look_up(length, _frequent_bits(frequent), kind), "block long, left long, right long")
-            entries = asked.join(frequent.select("left", "right", "id"), ["left", "right"])
+            asked = spark.read.parquet(place(f"places-{length}")).mapInArrow(
+                _ask(length, _frequent_bits(frequent), lookups, kind), "part long, block long, left binary, right binary")
+            numbers = frequent.select((_bucket(F.col("left"), F.col("right")) % lookups).alias("part"), "left", "right", "id")
+            entries = numbers.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_answer(kind), "block long, left binary, right binary, id binary")
             blocks = stored(entries.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(_next(length, kind), state), f"places-{length + 1}")
     phrases = found[0]
     for more in found[1:]:

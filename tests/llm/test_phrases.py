@@ -76,6 +76,25 @@ def test_stored_numbers_take_little_room():
             assert len(numbers) < 1000 or len(packed) < 2.5 * len(numbers)
 
 
+def test_frequent_pairs_are_looked_up_in_few_small_rows():
+    rng = np.random.default_rng(4)
+    words, parts = rng.zipf(1.3, 100_000).clip(max=20_000).astype("i4"), 3
+    block = pa.RecordBatch.from_pydict({"block": [7], "word": [P.pack(words)], "phrase": pa.array([None], pa.binary())})
+    asked = pa.Table.from_batches(P._ask(1, np.full(P.FILTER_BITS // 32, 2 ** 32 - 1, np.uint32), parts, "i4")([block]))
+    pairs = sorted(set(zip(words[:-1].tolist(), words[1:].tolist())))
+    assert asked.num_rows == parts and asked.nbytes < 5 * len(pairs)
+    numbers = {pair: i for i, pair in enumerate(pairs[::2])}
+    found = {}
+    for part in range(parts):
+        left, right, ids = (np.array(x, np.int64) for x in zip(*[(*pair, i) for pair, i in numbers.items() if P._bucket(*pair) % parts == part]))
+        own = asked.filter(pa.array([x == part for x in asked["part"].to_pylist()]))
+        for row in P._answer("i4")(pa.table({"left": left, "right": right, "id": ids}), own).to_batches():
+            for block, left, right, ids in zip(*row.columns):
+                assert block.as_py() == 7
+                found |= dict(zip(zip(*(x.tolist() for x in P._pairs_of(left, right, "i4"))), P.unpack(ids, "i4").tolist()))
+    assert found == numbers
+
+
 def test_texts_without_phrases_give_no_rows(odd_docs, no_docs):
     assert P.collocations(no_docs).count() == 0
     assert {r.lang for r in P.collocations(odd_docs).collect()} <= {"en", "fr", "de", "und"}
