@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.plans import evaluation, models
+from clicklens.sources import store
 from clicklens.streaming import jobs as J
 
 from tables import data_dir
@@ -64,3 +65,20 @@ def test_feature_sets_are_ranked_one_by_one(spark):
     counts = ranked.groupBy("feature_set", "srch_id").agg(F.count("*").alias("n"), F.count_distinct("rank").alias("d"), F.max("rank").alias("top"))
     assert counts.where("n <> d OR n <> top").count() == 0
     assert {r.feature_set for r in counts.select("feature_set").distinct().collect()} == set(sets)
+
+
+def test_the_task_that_writes_a_ranking_file_sorts_nothing(spark, tmp_path, monkeypatch):
+    """Its memory would grow with the ranking, so it gets rows that others have sorted and stored."""
+    frame, plans = type(spark.range(1)), []
+    coalesce = frame.coalesce
+
+    def watched(rows, parts):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return coalesce(rows, parts)
+
+    monkeypatch.setattr(frame, "coalesce", watched)
+    ranked = spark.range(5000).selectExpr("id % 500 AS srch_id", "id AS prop_id", "id DIV 500 AS rank").repartition(7)
+    path = store.write_ranking_file(ranked, str(tmp_path), "made_up")
+    with open(path) as lines:
+        assert lines.read().split() == ["srch_id,prop_id"] + [f"{s},{s + 500 * r}" for s in range(500) for r in range(10)]
+    assert plans and not any("Sort" in plan for plan in plans)
