@@ -100,3 +100,12 @@ def test_rows_that_differ_only_in_which_value_is_missing_are_kept(spark, tmp_pat
     spark.createDataFrame(rows, J.S.TRAIN_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "log"))
     result = J.dedupe_stream(spark, J.StreamSource(str(tmp_path / "log")), str(tmp_path / "job"))
     assert sorted((r["comp1_rate"] or 0, r["comp1_inv"] or 0) for r in result.collect()) == [(0, 1), (1, 0)]
+
+
+def test_ranked_batches_hold_only_scores(spark, tmp_path, monkeypatch, backlog):
+    seen, score, merge = [], J.score_stored_ensemble, J.KeyedTable.merge
+    monkeypatch.setattr(J, "score_stored_ensemble", lambda s, rows, path: seen.append(rows.isStreaming) or score(s, rows, path))
+    monkeypatch.setattr(J.KeyedTable, "merge", lambda t, batch, *a, **k: seen.append(len(batch.columns)) or merge(t, batch, *a, **k))
+    monkeypatch.setattr(J, "run_folder", lambda spark, name: str(tmp_path))
+    assert J.streaming_rank_searches(spark, backlog).count() > 0
+    assert seen == [True, 3]
