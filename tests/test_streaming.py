@@ -11,6 +11,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.streaming import jobs as J
 
@@ -102,6 +103,14 @@ def test_rows_that_differ_only_in_which_value_is_missing_are_kept(spark, tmp_pat
     assert sorted((r["comp1_rate"] or 0, r["comp1_inv"] or 0) for r in result.collect()) == [(0, 1), (1, 0)]
 
 
+@pytest.mark.parametrize("job", ["search_split_stream"])
+def test_streamed_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch, backlog, job):
+    seen, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda q: wait(q) or seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+    assert getattr(J, job)(spark, J.log_source(backlog), str(tmp_path)).count() > 0
+    assert min(int(n) for n in seen) > 1
+
+
 def test_ranked_batches_hold_only_scores(spark, tmp_path, monkeypatch, backlog):
     seen, score, merge = [], J.score_stored_ensemble, J.KeyedTable.merge
     monkeypatch.setattr(J, "score_stored_ensemble", lambda s, rows, path: seen.append(rows.isStreaming) or score(s, rows, path))
