@@ -103,7 +103,7 @@ def test_rows_that_differ_only_in_which_value_is_missing_are_kept(spark, tmp_pat
     assert sorted((r["comp1_rate"] or 0, r["comp1_inv"] or 0) for r in result.collect()) == [(0, 1), (1, 0)]
 
 
-@pytest.mark.parametrize("job", ["search_split_stream"])
+@pytest.mark.parametrize("job", ["search_split_stream", "ingest_stream"])
 def test_streamed_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch, backlog, job):
     seen, wait = [], StreamingQuery.awaitTermination
     monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda q: wait(q) or seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
